@@ -347,7 +347,8 @@ def _sql_list(values) -> str:
     return ", ".join(f"'{v}'" for v in values)
 
 
-def _suite_sql(suite) -> str:
+def suite_sql(suite) -> str:
+    """SQL returning (model, test, column, failures, status) for each test of ``suite``."""
     parts = []
     for model, test, col, arg in suite:
         if test == "not_null":
@@ -382,7 +383,7 @@ BUILD_ALL_MODELS_SQL = with_ctes(
     ),
 )
 
-RUN_DATA_TESTS_SQL = with_ctes(ALL_MODEL_CTES, _suite_sql(DEFAULT_SUITE))
+RUN_DATA_TESTS_SQL = with_ctes(ALL_MODEL_CTES, suite_sql(DEFAULT_SUITE))
 
 _FRESHNESS_BODY = "\nUNION ALL\n".join(
     f"""SELECT '{source}' AS source, newest,
@@ -401,7 +402,7 @@ EXPORT_ENTITIES_SQL = "\nUNION ALL\n".join(
 )
 
 NIGHTLY_REFRESH_SQL = with_ctes(
-    ALL_MODEL_CTES + [("tests", _suite_sql(DEFAULT_SUITE)), ("freshness", _FRESHNESS_BODY)],
+    ALL_MODEL_CTES + [("tests", suite_sql(DEFAULT_SUITE)), ("freshness", _FRESHNESS_BODY)],
     """
 SELECT CAST(1 AS BIGINT) AS step, 'load' AS stage, CAST(0 AS BIGINT) AS problems, 'ok' AS outcome
 UNION ALL SELECT 2, 'build', 0, 'ok'
