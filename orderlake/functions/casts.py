@@ -30,7 +30,7 @@ def to_timestamp_ntz(c: Column, source: DataType) -> Column:
         return c
     if isinstance(source, IntegralType):
         # Nanoseconds since the epoch (Parquet nanosecond columns read as longs).
-        return F.timestampadd("MICROSECOND", F.floor(c / 1000), _epoch())
+        return F.timestamp_add("MICROSECOND", F.floor(c / 1000), _epoch())
     if isinstance(source, TimestampType):
         return F.to_timestamp_ntz(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
     return c.cast("timestamp_ntz")

@@ -17,7 +17,7 @@ from orderlake.operators import checks
 from orderlake.operators import pricing as pr
 from orderlake.plans.staged import STAGING_CTES, staged, staged_all, with_ctes
 from orderlake.sources.extracts import read_entity, read_extracts, read_rates
-from orderlake.session import shared_dir
+from orderlake.session import ensure_checkpoint_dir
 from orderlake.sources.tables import publish_table
 
 QUALITY_NAMESPACE = "QUALITY"
@@ -361,8 +361,7 @@ def quarantine_bad_orders(spark: SparkSession, source_dir: str, namespace: str =
     together are all rows.
     """
     s = staged_all(spark, source_dir, ["orders", "customers"])
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    ensure_checkpoint_dir(spark)
     flagged = flag_orders(s["orders"], s["customers"]).checkpoint(eager=True)
     clean = flagged.where(F.size("reasons") == 0).drop("reasons")
     publish_table(clean, "orders_clean", namespace)

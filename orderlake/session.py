@@ -54,3 +54,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder under the shared folder, for one run's outputs."""
     return f"{shared_dir(spark)}/{label}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared folder if the context has no folder yet."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    base = f"{shared_dir(spark)}/rdd-checkpoints"
+    spark.sparkContext.setCheckpointDir(base)
+    return base
