@@ -16,7 +16,7 @@ Scale notes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import day_of_week, days_between, month_and_year, truncate_date
@@ -185,25 +185,40 @@ def int_orders_enriched(orders: DataFrame, lines: DataFrame, customers: DataFram
     return enrich_orders(orders, order_totals(lines), customers).select(*_ENRICHED_COLUMNS)
 
 
-def int_customer_orders_summary(enriched: DataFrame) -> DataFrame:
-    """Per (customer_id, country, currency, city, customer_registered_at): counts, revenue, activity.
-
-    Grouped by the order's country and currency, so a customer ordering in two
-    countries gets two rows. Cancelled orders count as orders, not as revenue.
-    """
-    delivered = F.col("status") == DELIVERED
-    summary = enriched.groupBy(
-        "customer_id", "country", "currency", "city", "customer_registered_at"
-    ).agg(
+def customer_order_counts() -> list[Column]:
+    """total_orders over all statuses, delivered_orders and cancelled_orders (non-NULL order ids)."""
+    return [
         F.count("order_id").alias("total_orders"),
-        F.count(F.when(delivered, F.col("order_id"))).alias("delivered_orders"),
+        F.count(F.when(F.col("status") == DELIVERED, F.col("order_id"))).alias("delivered_orders"),
         F.count(F.when(F.col("status") == CANCELLED, F.col("order_id"))).alias("cancelled_orders"),
+    ]
+
+
+def customer_revenue() -> list[Column]:
+    """total_revenue (undelivered orders add 0) and avg_order_value over delivered orders only."""
+    delivered = F.col("status") == DELIVERED
+    return [
         F.sum(F.when(delivered, cents("order_total")).otherwise(F.lit(0).cast("decimal(18,2)")))
         .cast("double")
         .alias("total_revenue"),
         money_mean(F.when(delivered, F.col("order_total"))).alias("avg_order_value"),
-        F.min("placed_at").alias("first_order_at"),
-        F.max("placed_at").alias("last_order_at"),
+    ]
+
+
+def customer_activity() -> list[Column]:
+    """first_order_at and last_order_at; cancelled orders count."""
+    return [F.min("placed_at").alias("first_order_at"), F.max("placed_at").alias("last_order_at")]
+
+
+def int_customer_orders_summary(enriched: DataFrame) -> DataFrame:
+    """Per (customer_id, country, currency, city, customer_registered_at): counts, revenue, activity.
+
+    One partial/final aggregate with the three measure sets. Grouped by the
+    order's country and currency, so a customer ordering in two countries gets
+    two rows. Cancelled orders count as orders, not as revenue.
+    """
+    summary = enriched.groupBy("customer_id", "country", "currency", "city", "customer_registered_at").agg(
+        *customer_order_counts(), *customer_revenue(), *customer_activity()
     )
     return summary.select(
         "customer_id",

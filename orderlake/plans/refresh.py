@@ -25,7 +25,8 @@ from orderlake.plans.marts import ALL_MODEL_CTES
 from orderlake.plans.staged import with_ctes
 from orderlake.session import new_run_dir
 from orderlake.sources.extracts import normalize_raw, read_extracts
-from orderlake.sources.tables import export_parquet, publish_sql_view, qualified_name, write_table
+from orderlake.sources.tables import export_entities as write_entities
+from orderlake.sources.tables import publish_sql_view, qualified_name, write_table
 
 RAW_NAMESPACE = "RAW"
 STAGING_NAMESPACE = "STAGING"
@@ -278,6 +279,10 @@ def run_tests(models: dict[str, DataFrame], suite=DEFAULT_SUITE) -> DataFrame:
     )
 
 
+# The suite runner under its catalogue name.
+run_checks = run_tests
+
+
 def catalog_models(spark: SparkSession) -> dict[str, DataFrame]:
     """The ten built models, read by name."""
     return {name: model_table(spark, name) for name, _, _ in MODELS}
@@ -319,9 +324,7 @@ def export_entities(spark: SparkSession, source_dir: str, target_dir: str | None
 
     Without ``target_dir`` a fresh folder under the shared checkpoint folder is used.
     """
-    target = (target_dir or new_run_dir(spark, "exports")).rstrip("/")
-    written = [(entity, export_parquet(df, f"{target}/{entity}.parquet")) for entity, df in read_extracts(spark, source_dir).items()]
-    return _report(spark, written, "entity string, rows bigint")
+    return write_entities(read_extracts(spark, source_dir), target_dir or new_run_dir(spark, "exports"))
 
 
 def nightly_refresh(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -82,3 +82,11 @@ def export_parquet(df: DataFrame, path: str) -> int:
     counted = Observation(f"export_{abs(hash(path))}")
     df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(counted.get["rows"])
+
+
+def export_entities(frames: dict[str, DataFrame], target_dir: str) -> DataFrame:
+    """Write each frame to ``<target_dir>/<name>.parquet``; one row (entity, rows) per frame."""
+    target = target_dir.rstrip("/")
+    written = [(name, export_parquet(df, f"{target}/{name}.parquet")) for name, df in frames.items()]
+    spark = next(iter(frames.values())).sparkSession
+    return spark.createDataFrame(written, "entity string, rows bigint")
