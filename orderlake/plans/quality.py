@@ -281,6 +281,25 @@ def exact_repeat_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union(frames)
 
 
+def status_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose rows disagree on status (a later row corrected it), with each status seen.
+
+    One row per order id with more than one distinct staged status, NULL
+    counting as a status: statuses (sorted, non-NULL ones) and the number of rows.
+    """
+    orders = staged(spark, source_dir, "orders").where(F.col("order_id").isNotNull())
+    per_status = orders.groupBy("order_id", "status").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_status.groupBy("order_id")
+        .agg(
+            F.count(F.lit(1)).alias("distinct_statuses"),
+            F.array_sort(F.collect_list("status")).alias("statuses"),
+            F.sum("n").alias("rows"),
+        )
+        .where(F.col("distinct_statuses") > 1)
+    )
+
+
 # ---------------------------------------------------------------- business rules
 
 
@@ -602,3 +621,13 @@ SELECT * FROM (
     ON o.order_id = d.order_id)
 WHERE len(reasons) > 0""",
 )
+
+STATUS_CORRECTIONS_SQL = with_ctes(
+    STAGING_CTES,
+    """
+SELECT order_id, CAST(COUNT(*) AS BIGINT) AS distinct_statuses,
+       COALESCE(list_sort(list(status) FILTER (WHERE status IS NOT NULL)), []) AS statuses,
+       CAST(SUM(n) AS BIGINT) AS rows
+FROM (SELECT order_id, status, COUNT(*) AS n FROM stg_orders WHERE order_id IS NOT NULL GROUP BY order_id, status)
+GROUP BY order_id HAVING COUNT(*) > 1""",
+)

@@ -25,6 +25,7 @@ NAMES = [
     "price_order_lines",
     "line_price_mismatches",
     "derive_payments",
+    "status_corrections",
 ]
 
 
