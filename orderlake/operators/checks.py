@@ -193,3 +193,43 @@ def check_schema(df: DataFrame, expected: StructType) -> list[tuple[str, str, st
         if name not in wanted:
             out.append((name, "extra_column", dtype.simpleString()))
     return out
+
+
+def check_events(df: DataFrame, model: str, tests: list[tuple[str, str, object]]) -> DataFrame:
+    """(model, test, column, value) events of one table, from one scan.
+
+    For each row: one event per NULL in a ``not_null`` column (value NULL),
+    one per non-NULL value of a ``unique`` column, one per non-NULL value of an
+    ``accepted_values`` column outside its list. ``tests`` holds (test, column,
+    accepted list or None).
+    """
+    events = []
+    for test, col, arg in tests:
+        c = F.col(col)
+        if test == "not_null":
+            cond, value = c.isNull(), F.lit(None).cast("string")
+        elif test == "unique":
+            cond, value = c.isNotNull(), c.cast("string")
+        elif test == "accepted_values":
+            cond, value = c.isNotNull() & ~c.isin(list(arg)), c.cast("string")
+        else:
+            raise ValueError(f"not a row-level test: {test}")
+        events.append(F.when(cond, F.struct(F.lit(test).alias("test"), F.lit(col).alias("column"), value.alias("value"))))
+    flagged = F.filter(F.array(*events), lambda e: e.isNotNull())
+    return df.select(F.explode(flagged).alias("e")).select(F.lit(model).alias("model"), "e.test", "e.column", "e.value")
+
+
+def event_failures(events: DataFrame) -> DataFrame:
+    """Failures per (model, test, column) from test events, with one shuffle.
+
+    not_null: events; unique: distinct values with more than one event;
+    accepted_values: distinct values.
+    """
+    per_value = events.groupBy("model", "test", "column", "value").agg(F.count(F.lit(1)).alias("n"))
+    test = F.col("test")
+    contribution = (
+        F.when(test == "not_null", F.col("n"))
+        .when(test == "unique", F.when(F.col("n") > 1, F.lit(1)).otherwise(F.lit(0)))
+        .otherwise(F.lit(1))
+    )
+    return per_value.groupBy("model", "test", "column").agg(F.sum(contribution).cast("bigint").alias("failures"))

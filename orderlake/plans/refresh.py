@@ -146,10 +146,12 @@ def build_models(spark: SparkSession, raw_namespace: str = RAW_NAMESPACE) -> Dat
     _, written["dim_customers"] = write_table(dim, "dim_customers", MARTS_NAMESPACE)
     mart = m.mart_sales_daily(model_table(spark, "fct_orders"))
     _, written["mart_sales_daily"] = write_table(mart, "mart_sales_daily", MARTS_NAMESPACE)
-    rows = []
-    for model, kind, namespace in MODELS:
-        count = written[model] if kind == "table" else model_table(spark, model).count()
-        rows.append((model, kind, namespace, count))
+    views = [name for name, kind, _ in MODELS if kind == "view"]
+    view_counts = _union(
+        [model_table(spark, v).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(v).alias("model"), "rows") for v in views]
+    )
+    written.update({r["model"]: r["rows"] for r in view_counts.collect()})
+    rows = [(model, kind, namespace, written[model]) for model, kind, namespace in MODELS]
     return _report(spark, rows, "model string, kind string, namespace string, rows bigint")
 
 
@@ -221,41 +223,20 @@ def run_tests(models: dict[str, DataFrame], suite=DEFAULT_SUITE) -> DataFrame:
 
     failures: rows with NULL (not_null); distinct non-NULL values on more than
     one row (unique); distinct non-NULL values outside the list
-    (accepted_values); child rows whose non-NULL key has no parent (relationships).
+    (accepted_values); child rows whose non-NULL key has no parent
+    (relationships). Each model is read once for all its row-level tests and
+    one shuffle serves every model; each relationship is one anti join.
     """
     spark = next(iter(models.values())).sparkSession
     key = ["model", "test", "column"]
+    row_level: dict[str, list[tuple[str, str, object]]] = {}
+    for model, test, col, arg in suite:
+        if test != "relationships":
+            row_level.setdefault(model, []).append((test, col, arg))
     parts = []
-    not_null: dict[str, list[str]] = {}
-    for model, test, col, _ in suite:
-        if test == "not_null":
-            not_null.setdefault(model, []).append(col)
-    for model, cols in not_null.items():
-        counts = models[model].agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in cols])
-        rows = F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("failures")) for c in cols])
-        ).alias("r")
-        parts.append(counts.select(rows).select(F.lit(model).alias("model"), F.lit("not_null").alias("test"), "r.*"))
-
-    def tagged(model: str, col: str, test: str, where) -> DataFrame:
-        return (
-            models[model]
-            .where(where)
-            .select(F.lit(model).alias("model"), F.lit(test).alias("test"), F.lit(col).alias("column"), F.col(col).cast("string").alias("value"))
-        )
-
-    unique = [tagged(mo, c, "unique", F.col(c).isNotNull()) for mo, t, c, _ in suite if t == "unique"]
-    if unique:
-        repeated = _union(unique).groupBy(*key, "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        parts.append(repeated.groupBy(*key).agg(F.count(F.lit(1)).alias("failures")))
-    accepted = [
-        tagged(mo, c, "accepted_values", F.col(c).isNotNull() & ~F.col(c).isin(list(v)))
-        for mo, t, c, v in suite
-        if t == "accepted_values"
-    ]
-    if accepted:
-        outside = _union(accepted).distinct()
-        parts.append(outside.groupBy(*key).agg(F.count(F.lit(1)).alias("failures")))
+    if row_level:
+        events = _union([checks.check_events(models[mo], mo, tests) for mo, tests in row_level.items()])
+        parts.append(checks.event_failures(events))
     for model, test, col, ref in suite:
         if test == "relationships":
             parent, field = ref
@@ -270,10 +251,11 @@ def run_tests(models: dict[str, DataFrame], suite=DEFAULT_SUITE) -> DataFrame:
         [(i, mo, t, c) for i, (mo, t, c, _) in enumerate(suite)], "position int, model string, test string, column string"
     )
     failures = F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
+    status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))
     return (
         order.join(counts, key, "left")
         .select(*key, failures.alias("failures"), "position")
-        .select(*key, "failures", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"), "position")
+        .select(*key, "failures", status.alias("status"), "position")
         .orderBy("position")
         .drop("position")
     )

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from orderlake.operators import checks
 from orderlake.operators import staging as stg
 from orderlake.plans.quality import ACCEPTED_VALUES, NOT_NULL_COLUMNS, UNIQUE_COLUMNS
 from orderlake.plans.refresh import DEFAULT_SUITE, suite_sql
@@ -54,20 +55,7 @@ def tests_for(model: str) -> list[tuple[str, str, str]]:
 
 
 STREAMED_TESTS = [t for model in MODELS for t in tests_for(model)]
-
-
-def check_events(staged: DataFrame, model: str) -> DataFrame:
-    """(model, test, column, value) events of one staged stream."""
-    events = []
-    for c in NOT_NULL_COLUMNS.get(model, []):
-        events.append(F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("test"), F.lit(c).alias("column"), F.lit(None).cast("string").alias("value"))))
-    for c in UNIQUE_COLUMNS.get(model, []):
-        events.append(F.when(F.col(c).isNotNull(), F.struct(F.lit("unique").alias("test"), F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))))
-    for c, values in ACCEPTED_VALUES.get(model, {}).items():
-        outside = F.col(c).isNotNull() & ~F.col(c).isin(values)
-        events.append(F.when(outside, F.struct(F.lit("accepted_values").alias("test"), F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))))
-    exploded = staged.select(F.explode(F.filter(F.array(*events), lambda e: e.isNotNull())).alias("e"))
-    return exploded.select(F.lit(model).alias("model"), "e.test", "e.column", "e.value")
+_ACCEPTED = {(model, c): values for model, cols in ACCEPTED_VALUES.items() for c, values in cols.items()}
 
 
 def count_failures(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -115,7 +103,7 @@ def start_quality_counts(
     events = None
     for model, entity in MODELS.items():
         staged = stg.STAGERS[entity](entity_stream(spark, source_dir, entity, max_files_per_trigger))
-        e = check_events(staged, model)
+        e = checks.check_events(staged, model, [(t, c, _ACCEPTED.get((model, c))) for _, t, c in tests_for(model)])
         events = e if events is None else events.unionByName(e)
     changes = events.groupBy(*EVENT_KEY).applyInPandasWithState(
         count_failures,
