@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.functions.money import CENTS
+from orderlake.operators.joins import bounded_broadcast
+from orderlake.session import ensure_checkpoint_dir
 
 
 def _col(c: Column | str) -> Column:
@@ -233,3 +235,33 @@ def event_failures(events: DataFrame) -> DataFrame:
         .otherwise(F.lit(1))
     )
     return per_value.groupBy("model", "test", "column").agg(F.sum(contribution).cast("bigint").alias("failures"))
+
+
+# Most repeated-row digests copied to every executor before the filter falls back to a shuffle join.
+MAX_BROADCAST_DIGESTS = 2_000_000
+
+
+def exact_repeats(df: DataFrame, max_broadcast: int = MAX_BROADCAST_DIGESTS) -> DataFrame:
+    """Rows held more than once with identical values in every column, with ``copies``.
+
+    Two phases so that whole rows are shuffled only when they may repeat:
+    first a 64-bit digest of every row is counted (partial aggregation folds
+    copies map-side, and only digests cross the network); the digests seen
+    more than once are checkpointed to the shared folder. Then the table is
+    read again, rows whose digest repeats pass a semi join (broadcast while
+    the digests are few, a shuffle join beyond), and only those rows are
+    grouped on all columns, which settles digest collisions exactly.
+    """
+    cols = df.columns
+    digest = F.xxhash64(*[F.col(f"`{c}`") for c in cols]).alias("_digest")
+    ensure_checkpoint_dir(df.sparkSession)
+    repeated = (
+        df.select(digest)
+        .groupBy("_digest")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("_digest")
+        .checkpoint(eager=True)
+    )
+    candidates = df.select("*", digest).join(bounded_broadcast(repeated, max_broadcast), "_digest", "left_semi")
+    return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)

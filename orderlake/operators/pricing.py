@@ -1,7 +1,7 @@
 """Business rules that derive one table from others: currency, line prices and payments.
 
 The currency rate table is the only input ever broadcast, and only after its
-size is checked (``bounded_broadcast``). Product and order sides grow with the
+size is checked (``operators.joins.bounded_broadcast``). Product and order sides grow with the
 data and are left to the planner (AQE turns small ones into broadcasts at
 runtime and splits skewed partitions, such as the one very popular product).
 """
@@ -12,25 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import CENTS
+from orderlake.operators.joins import bounded_broadcast
 from orderlake.operators.models import order_totals
 
-# Largest table that may be copied to every executor.
-MAX_BROADCAST_ROWS = 10_000
-
 RATE = "decimal(18,6)"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` hinted for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows; beyond the bound the join
-    falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def with_expected_currency(df: DataFrame, rates: DataFrame, name: str = "expected_currency") -> DataFrame:
     """Add the currency that each row's country uses, NULL when the country has no rate.
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import days_between
 from orderlake.functions.money import cents
 from orderlake.operators import models as m
-from orderlake.operators.pricing import bounded_broadcast
+from orderlake.operators.joins import bounded_broadcast
 from orderlake.plans.staged import staged_all
 from orderlake.session import ensure_checkpoint_dir
 from orderlake.sources.extracts import read_rates

@@ -272,7 +272,7 @@ def exact_repeat_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the raw extracts that arrive more than once with identical values in every column."""
     frames = []
     for entity, df in read_extracts(spark, source_dir).items():
-        repeats = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+        repeats = checks.exact_repeats(df)
         frames.append(
             repeats.select(
                 F.lit(schemas.EXTRACT_NAMES[entity]).alias("table"), _text(df.columns[0]).alias("row_id"), "copies"

@@ -32,7 +32,7 @@ from pyspark.sql.types import (
 
 from orderlake.operators import models as m
 from orderlake.operators import staging as stg
-from orderlake.operators.pricing import bounded_broadcast
+from orderlake.operators.joins import bounded_broadcast
 from orderlake.schemas import ENTITY_SCHEMAS
 from orderlake.session import new_run_dir
 from orderlake.streaming.sources import entity_rows, entity_stream, read_state, save_batch, tagged_union
