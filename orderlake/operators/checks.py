@@ -241,27 +241,45 @@ def event_failures(events: DataFrame) -> DataFrame:
 MAX_BROADCAST_DIGESTS = 2_000_000
 
 
-def exact_repeats(df: DataFrame, max_broadcast: int = MAX_BROADCAST_DIGESTS) -> DataFrame:
-    """Rows held more than once with identical values in every column, with ``copies``.
+def _row_digest(df: DataFrame) -> Column:
+    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).alias("_digest")
+
+
+def exact_repeats_by_table(
+    frames: dict[str, DataFrame], max_broadcast: int = MAX_BROADCAST_DIGESTS
+) -> dict[str, DataFrame]:
+    """Per table, the rows held more than once with identical values in every column, with ``copies``.
 
     Two phases so that whole rows are shuffled only when they may repeat:
-    first a 64-bit digest of every row is counted (partial aggregation folds
-    copies map-side, and only digests cross the network); the digests seen
-    more than once are checkpointed to the shared folder. Then the table is
-    read again, rows whose digest repeats pass a semi join (broadcast while
-    the digests are few, a shuffle join beyond), and only those rows are
-    grouped on all columns, which settles digest collisions exactly.
+    first a 64-bit digest of every row of every table is counted in one job
+    (partial aggregation folds copies map-side, and only digests cross the
+    network); the digests seen more than once are checkpointed to the shared
+    folder. Then each table is read again, rows whose digest repeats pass a
+    semi join (broadcast while the digests are few, a shuffle join beyond),
+    and only those rows are grouped on all columns, which settles digest
+    collisions exactly.
     """
-    cols = df.columns
-    digest = F.xxhash64(*[F.col(f"`{c}`") for c in cols]).alias("_digest")
-    ensure_checkpoint_dir(df.sparkSession)
+    spark = next(iter(frames.values())).sparkSession
+    ensure_checkpoint_dir(spark)
+    digests = None
+    for name, df in frames.items():
+        d = df.select(F.lit(name).alias("_table"), _row_digest(df))
+        digests = d if digests is None else digests.unionByName(d)
     repeated = (
-        df.select(digest)
-        .groupBy("_digest")
+        digests.groupBy("_table", "_digest")
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
-        .select("_digest")
+        .select("_table", "_digest")
         .checkpoint(eager=True)
     )
-    candidates = df.select("*", digest).join(bounded_broadcast(repeated, max_broadcast), "_digest", "left_semi")
-    return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    out = {}
+    for name, df in frames.items():
+        keys = bounded_broadcast(repeated.where(F.col("_table") == name).select("_digest"), max_broadcast)
+        candidates = df.select("*", _row_digest(df)).join(keys, "_digest", "left_semi").drop("_digest")
+        out[name] = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return out
+
+
+def exact_repeats(df: DataFrame, max_broadcast: int = MAX_BROADCAST_DIGESTS) -> DataFrame:
+    """Rows of one table held more than once with identical values in every column, with ``copies``."""
+    return exact_repeats_by_table({"table": df}, max_broadcast)["table"]

@@ -17,7 +17,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +58,7 @@ def customer_features(orders: DataFrame, lines: DataFrame, customers: DataFrame,
     per_order = placed.join(totals, "order_id", "left")
     if rates is not None:
         rate = rates.select("currency", F.col("rate_from_usd").alias("_rate")).distinct()
-        per_order = per_order.join(bounded_broadcast(rate), "currency", "left")
+        per_order = per_order.join(rate, "currency", "left")
         value = cents("order_total").cast("double") / F.coalesce(F.col("_rate"), F.lit(1.0))
     else:
         value = cents("order_total").cast("double")
@@ -130,6 +129,23 @@ def fit_churn_model(train: DataFrame) -> PipelineModel:
     return pipeline.fit(train)
 
 
+def churn_probability(model: PipelineModel) -> Column:
+    """The fitted model's probability of churn as a plain Spark expression over the feature columns.
+
+    Standardisation and the logistic function are written out from the
+    model's means, deviations, coefficients and intercept, so scoring runs in
+    generated code and ships no model object to the executors.
+    """
+    scaler, logistic = model.stages[1], model.stages[2]
+    mean, std = scaler.mean.toArray(), scaler.std.toArray()
+    weights, intercept = logistic.coefficients.toArray(), float(logistic.intercept)
+    margin = F.lit(intercept)
+    for name, mu, sigma, w in zip(FEATURES, mean, std, weights):
+        if sigma > 0:
+            margin = margin + F.lit(float(w)) * (F.col(name) - F.lit(float(mu))) / F.lit(float(sigma))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
 def _inputs(spark: SparkSession, source_dir: str):
     s = staged_all(spark, source_dir, ["orders", "order_lines", "customers"])
     orders = s["orders"].where(F.col("customer_id").isNotNull())
@@ -146,7 +162,8 @@ def churn_model_quality(
     data = training_set(orders, lines, customers, rates, as_of, horizon_days).checkpoint()
     train, held = data.where(~_holdout()), data.where(_holdout())
     model = fit_churn_model(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(held))
+    scored = held.select("label", churn_probability(model).alias("rawPrediction"))
+    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
     return {"auc": auc, "train_rows": float(train.count()), "holdout_rows": float(held.count())}
 
 
@@ -164,7 +181,7 @@ def churn_propensity(
     train = training_set(orders, lines, customers, rates, as_of, horizon_days).checkpoint()
     model = fit_churn_model(train.where(~_holdout()))
     current = customer_features(orders, lines, customers, rates, as_of)
-    scored = model.transform(current).withColumn("churn_probability", vector_to_array("probability")[1])
+    scored = current.withColumn("churn_probability", churn_probability(model))
     p = F.col("churn_probability")
     return scored.select(
         "customer_id",

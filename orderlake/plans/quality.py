@@ -270,15 +270,14 @@ def diff_runs(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def exact_repeat_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the raw extracts that arrive more than once with identical values in every column."""
-    frames = []
-    for entity, df in read_extracts(spark, source_dir).items():
-        repeats = checks.exact_repeats(df)
-        frames.append(
-            repeats.select(
-                F.lit(schemas.EXTRACT_NAMES[entity]).alias("table"), _text(df.columns[0]).alias("row_id"), "copies"
-            )
-        )
-    return _union(frames)
+    frames = {schemas.EXTRACT_NAMES[e]: df for e, df in read_extracts(spark, source_dir).items()}
+    repeats = checks.exact_repeats_by_table(frames)
+    return _union(
+        [
+            repeats[table].select(F.lit(table).alias("table"), _text(frames[table].columns[0]).alias("row_id"), "copies")
+            for table in frames
+        ]
+    )
 
 
 def status_corrections(spark: SparkSession, source_dir: str) -> DataFrame:

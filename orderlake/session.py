@@ -12,12 +12,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the library relies on; applied to sessions it builds itself.
+# Shuffles start wide and adaptive execution coalesces them to about 256 MB per
+# task, splits skewed join partitions and turns joins with a small runtime
+# side into broadcasts. Streaming state lives in RocksDB, which spills to
+# local disk instead of holding every key in executor memory.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
