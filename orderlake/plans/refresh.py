@@ -15,6 +15,8 @@ stop ends with the same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from orderlake.plans.staged import with_ctes
 from orderlake.session import new_run_dir
 from orderlake.sources.extracts import normalize_raw, read_extracts
 from orderlake.sources.tables import export_entities as write_entities
-from orderlake.sources.tables import publish_sql_view, qualified_name, write_table
+from orderlake.sources.tables import ensure_namespace, publish_sql_view, qualified_name, write_table
 
 RAW_NAMESPACE = "RAW"
 STAGING_NAMESPACE = "STAGING"
@@ -59,14 +61,27 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 # ---------------------------------------------------------------- load
 
 
+def _write_all(tables: dict[str, tuple[DataFrame, str]], parallel: int = 4) -> dict[str, int]:
+    """Write independent tables as concurrent Spark jobs; {name: rows written}.
+
+    Each value is (DataFrame, namespace). The first failure is raised after
+    the running writes finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        futures = {name: pool.submit(write_table, df, name, ns) for name, (df, ns) in tables.items()}
+        return {name: f.result()[1] for name, f in futures.items()}
+
+
 def load_raw_tables(spark: SparkSession, source_dir: str, namespace: str = RAW_NAMESPACE) -> DataFrame:
-    """Replace the five raw tables from the extracts; one row (table, rows) per table."""
+    """Replace the five raw tables from the extracts; one row (table, rows) per table.
+
+    All five extracts are resolved first, so a missing file fails the job
+    before any table is written; the five writes then run concurrently.
+    """
     frames = read_extracts(spark, source_dir)
-    written = []
-    for entity, df in frames.items():
-        _, rows = write_table(normalize_raw(df), RAW_TABLES[entity], namespace)
-        written.append((RAW_TABLES[entity], rows))
-    return _report(spark, written, "table string, rows bigint")
+    ensure_namespace(spark, namespace)
+    written = _write_all({RAW_TABLES[e]: (normalize_raw(df), namespace) for e, df in frames.items()})
+    return _report(spark, [(RAW_TABLES[e], written[RAW_TABLES[e]]) for e in frames], "table string, rows bigint")
 
 
 # ---------------------------------------------------------------- build
@@ -139,11 +154,10 @@ def build_models(spark: SparkSession, raw_namespace: str = RAW_NAMESPACE) -> Dat
     for model, sql in VIEW_SQL.items():
         publish_sql_view(spark, model, MODEL_NAMESPACE[model], sql.format(**names))
     stg = {name: model_table(spark, name) for name in ("stg_customers", "stg_orders", "stg_order_lines")}
-    written = {}
     fct = m.fct_orders_from_staged(stg["stg_orders"], stg["stg_order_lines"], stg["stg_customers"])
-    _, written["fct_orders"] = write_table(fct, "fct_orders", MARTS_NAMESPACE)
     dim = m.dim_customers(stg["stg_customers"], model_table(spark, "int_customer_orders_summary"))
-    _, written["dim_customers"] = write_table(dim, "dim_customers", MARTS_NAMESPACE)
+    ensure_namespace(spark, MARTS_NAMESPACE)
+    written = _write_all({"fct_orders": (fct, MARTS_NAMESPACE), "dim_customers": (dim, MARTS_NAMESPACE)})
     mart = m.mart_sales_daily(model_table(spark, "fct_orders"))
     _, written["mart_sales_daily"] = write_table(mart, "mart_sales_daily", MARTS_NAMESPACE)
     views = [name for name, kind, _ in MODELS if kind == "view"]
