@@ -280,6 +280,25 @@ def fct_orders_from_staged(orders: DataFrame, lines: DataFrame, customers: DataF
     return _with_calendar(enrich_orders(orders, order_rollup(lines), customers))
 
 
+def order_models(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
+    """The enriched orders, customer summary, fact, dimension and daily mart from one plan.
+
+    All five share one rollup of the lines, so a job that needs several of
+    them aggregates the lines once.
+    """
+    enriched_all = enrich_orders(orders, order_rollup(lines), customers)
+    enriched = enriched_all.select(*_ENRICHED_COLUMNS)
+    summary = int_customer_orders_summary(enriched)
+    fct = _with_calendar(enriched_all)
+    return {
+        "int_orders_enriched": enriched,
+        "int_customer_orders_summary": summary,
+        "fct_orders": fct,
+        "dim_customers": dim_customers(customers, summary),
+        "mart_sales_daily": mart_sales_daily(fct),
+    }
+
+
 def attach_customer_summary(customers: DataFrame, summary: DataFrame) -> DataFrame:
     """Every customer row with each summary row of its id; customers without orders kept once."""
     s = summary.select(

@@ -64,9 +64,9 @@ def segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_consistency_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered revenue per currency in the fact, the dimension and the daily mart."""
-    fct = build_fct_orders(spark, source_dir)
-    dim = build_dim_customers(spark, source_dir)
-    mart = m.mart_sales_daily(fct)
+    s = staged_all(spark, source_dir, ["orders", "order_lines", "customers"])
+    built = m.order_models(s["orders"], s["order_lines"], s["customers"])
+    fct, dim, mart = built["fct_orders"], built["dim_customers"], built["mart_sales_daily"]
     none = F.lit(None).cast("decimal(18,2)")
     parts = (
         fct.select(
