@@ -24,7 +24,9 @@ from orderlake.plans.marts import (
     build_fct_orders,
     build_mart_sales_daily,
 )
+from orderlake.operators.joins import bounded_broadcast
 from orderlake.plans.staged import STAGING_CTES, staged, staged_all, with_ctes
+from orderlake.sources.extracts import read_rates
 
 DEFAULT_AS_OF = "2024-01-31 00:00:00"
 
@@ -298,6 +300,27 @@ def product_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def monthly_revenue_usd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered revenue per month placed and currency, with its value in USD.
+
+    revenue is the exact cent sum in local currency; revenue_usd divides it by
+    the currency's rate from USD (NULL for a currency without a rate), so
+    months can be compared across countries.
+    """
+    monthly = _delivered_fct(spark, source_dir).groupBy("placed_month", "currency").agg(
+        F.count("order_id").alias("orders"), money_sum("order_total").alias("revenue")
+    )
+    rates = read_rates(spark, source_dir).select("currency", "rate_from_usd").distinct()
+    return monthly.join(bounded_broadcast(rates), "currency", "left").select(
+        "placed_month",
+        "currency",
+        "orders",
+        "revenue",
+        "rate_from_usd",
+        (F.col("revenue") / F.col("rate_from_usd")).alias("revenue_usd"),
+    )
+
+
 # ---------------------------------------------------------------- payments
 
 
@@ -618,3 +641,13 @@ FROM (SELECT CAST(CAST(paid_at AS DATE) AS TIMESTAMP) AS day, currency, CAST(amo
       SELECT date, currency, NULL, CAST(total_revenue AS {_DEC}) FROM mart_sales_daily)
 GROUP BY day, currency""",
 )
+
+MONTHLY_REVENUE_USD_SQL = with_ctes(
+    FCT_CTES,
+    f"""
+SELECT m.placed_month, m.currency, m.orders, m.revenue, r.rate_from_usd, m.revenue / r.rate_from_usd AS revenue_usd
+FROM (SELECT placed_month, currency, CAST(COUNT(order_id) AS BIGINT) AS orders,
+             CAST(SUM(CAST(order_total AS {_DEC})) AS DOUBLE) AS revenue
+      FROM {_DELIVERED_FCT} GROUP BY placed_month, currency) m
+LEFT JOIN (SELECT DISTINCT currency, rate_from_usd FROM fx_rates) r ON m.currency = r.currency""",
+)

@@ -28,6 +28,7 @@ NAMES = [
     "refund_summary",
     "unpaid_delivered_orders",
     "daily_payments_vs_sales",
+    "monthly_revenue_usd",
 ]
 
 
