@@ -19,10 +19,6 @@ from orderlake.operators.joins import bounded_broadcast
 from orderlake.session import ensure_checkpoint_dir
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
     """Rows where ``col`` is NULL."""
     return df.where(F.col(col).isNull())
