@@ -159,12 +159,15 @@ def build_models(spark: SparkSession, raw_namespace: str = RAW_NAMESPACE) -> Dat
     ensure_namespace(spark, MARTS_NAMESPACE)
     written = _write_all({"fct_orders": (fct, MARTS_NAMESPACE), "dim_customers": (dim, MARTS_NAMESPACE)})
     mart = m.mart_sales_daily(model_table(spark, "fct_orders"))
-    _, written["mart_sales_daily"] = write_table(mart, "mart_sales_daily", MARTS_NAMESPACE)
     views = [name for name, kind, _ in MODELS if kind == "view"]
     view_counts = _union(
         [model_table(spark, v).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(v).alias("model"), "rows") for v in views]
     )
-    written.update({r["model"]: r["rows"] for r in view_counts.collect()})
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        mart_written = pool.submit(write_table, mart, "mart_sales_daily", MARTS_NAMESPACE)
+        counted = pool.submit(view_counts.collect)
+        written["mart_sales_daily"] = mart_written.result()[1]
+        written.update({r["model"]: r["rows"] for r in counted.result()})
     rows = [(model, kind, namespace, written[model]) for model, kind, namespace in MODELS]
     return _report(spark, rows, "model string, kind string, namespace string, rows bigint")
 
@@ -331,9 +334,11 @@ def nightly_refresh(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_A
     """
     load_raw_tables(spark, source_dir)
     build_models(spark)
-    failed_tests = run_tests(catalog_models(spark)).where(F.col("status") == "fail").count()
     raw = {entity: spark.table(qualified_name(RAW_TABLES[entity], RAW_NAMESPACE)) for _, entity, _ in FRESHNESS_SOURCES}
-    stale = freshness_report(raw, as_of).where(F.col("status") != "pass").count()
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        tests = pool.submit(run_tests(catalog_models(spark)).where(F.col("status") == "fail").count)
+        freshness = pool.submit(freshness_report(raw, as_of).where(F.col("status") != "pass").count)
+        failed_tests, stale = tests.result(), freshness.result()
     stages = [("load", 0), ("build", 0), ("test", failed_tests), ("freshness", stale)]
     rows = [(i + 1, stage, n, "ok" if n == 0 else "issues") for i, (stage, n) in enumerate(stages)]
     return _report(spark, rows, "step bigint, stage string, problems bigint, outcome string")
