@@ -194,12 +194,12 @@ def check_schema(df: DataFrame, expected: StructType) -> list[tuple[str, str, st
 
 
 def check_events(df: DataFrame, model: str, tests: list[tuple[str, str, object]]) -> DataFrame:
-    """(model, test, column, value) events of one table, from one scan.
+    """(model, test, column, value, is_parent) events of one table, from one scan.
 
     For each row: one event per NULL in a ``not_null`` column (value NULL),
     one per non-NULL value of a ``unique`` column, one per non-NULL value of an
     ``accepted_values`` column outside its list. ``tests`` holds (test, column,
-    accepted list or None).
+    accepted list or None). is_parent is false.
     """
     events = []
     for test, col, arg in tests:
@@ -214,20 +214,43 @@ def check_events(df: DataFrame, model: str, tests: list[tuple[str, str, object]]
             raise ValueError(f"not a row-level test: {test}")
         events.append(F.when(cond, F.struct(F.lit(test).alias("test"), F.lit(col).alias("column"), value.alias("value"))))
     flagged = F.filter(F.array(*events), lambda e: e.isNotNull())
-    return df.select(F.explode(flagged).alias("e")).select(F.lit(model).alias("model"), "e.test", "e.column", "e.value")
+    return df.select(F.explode(flagged).alias("e")).select(
+        F.lit(model).alias("model"), "e.test", "e.column", "e.value", F.lit(False).alias("is_parent")
+    )
+
+
+def relationship_events(child: DataFrame, model: str, col: str, parent: DataFrame, field: str) -> DataFrame:
+    """Events of one relationship test: each non-NULL child key, and each non-NULL parent key flagged as parent."""
+
+    def keys(df: DataFrame, name: str, is_parent: bool) -> DataFrame:
+        return df.where(F.col(name).isNotNull()).select(
+            F.lit(model).alias("model"),
+            F.lit("relationships").alias("test"),
+            F.lit(col).alias("column"),
+            F.col(name).cast("string").alias("value"),
+            F.lit(is_parent).alias("is_parent"),
+        )
+
+    return keys(child, col, False).unionByName(keys(parent, field, True))
 
 
 def event_failures(events: DataFrame) -> DataFrame:
     """Failures per (model, test, column) from test events, with one shuffle.
 
     not_null: events; unique: distinct values with more than one event;
-    accepted_values: distinct values.
+    accepted_values: distinct values; relationships: child events whose value
+    has no parent event. Repeated values are folded map-side first, so a hot
+    key costs one row per task.
     """
-    per_value = events.groupBy("model", "test", "column", "value").agg(F.count(F.lit(1)).alias("n"))
-    test = F.col("test")
+    per_value = events.groupBy("model", "test", "column", "value").agg(
+        F.count(F.when(~F.col("is_parent"), F.lit(1))).alias("n"),
+        F.max(F.col("is_parent").cast("int")).alias("has_parent"),
+    )
+    test, n = F.col("test"), F.col("n")
     contribution = (
-        F.when(test == "not_null", F.col("n"))
-        .when(test == "unique", F.when(F.col("n") > 1, F.lit(1)).otherwise(F.lit(0)))
+        F.when(test == "not_null", n)
+        .when(test == "unique", F.when(n > 1, F.lit(1)).otherwise(F.lit(0)))
+        .when(test == "relationships", F.when(F.col("has_parent") == 0, n).otherwise(F.lit(0)))
         .otherwise(F.lit(1))
     )
     return per_value.groupBy("model", "test", "column").agg(F.sum(contribution).cast("bigint").alias("failures"))

@@ -241,8 +241,9 @@ def run_tests(models: dict[str, DataFrame], suite=DEFAULT_SUITE) -> DataFrame:
     failures: rows with NULL (not_null); distinct non-NULL values on more than
     one row (unique); distinct non-NULL values outside the list
     (accepted_values); child rows whose non-NULL key has no parent
-    (relationships). Each model is read once for all its row-level tests and
-    one shuffle serves every model; each relationship is one anti join.
+    (relationships). Each model is read once for all its row-level tests;
+    one shuffle of test events (relationship keys included, folded map-side)
+    serves every test.
     """
     spark = next(iter(models.values())).sparkSession
     key = ["model", "test", "column"]
@@ -250,20 +251,13 @@ def run_tests(models: dict[str, DataFrame], suite=DEFAULT_SUITE) -> DataFrame:
     for model, test, col, arg in suite:
         if test != "relationships":
             row_level.setdefault(model, []).append((test, col, arg))
-    parts = []
-    if row_level:
-        events = _union([checks.check_events(models[mo], mo, tests) for mo, tests in row_level.items()])
-        parts.append(checks.event_failures(events))
-    for model, test, col, ref in suite:
-        if test == "relationships":
-            parent, field = ref
-            broken = checks.check_relationship(models[model], col, models[parent], field)
-            parts.append(
-                broken.agg(F.count(F.lit(1)).alias("failures")).select(
-                    F.lit(model).alias("model"), F.lit(test).alias("test"), F.lit(col).alias("column"), "failures"
-                )
-            )
-    counts = _union(parts)
+    events = [checks.check_events(models[mo], mo, tests) for mo, tests in row_level.items()]
+    events += [
+        checks.relationship_events(models[mo], mo, col, models[ref[0]], ref[1])
+        for mo, test, col, ref in suite
+        if test == "relationships"
+    ]
+    counts = checks.event_failures(_union(events))
     order = spark.createDataFrame(
         [(i, mo, t, c) for i, (mo, t, c, _) in enumerate(suite)], "position int, model string, test string, column string"
     )
