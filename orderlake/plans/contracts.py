@@ -8,7 +8,9 @@ still present), then counts the failures of each rule:
 * not_null, accepted_values, range and row rules: violating rows, all from
   one aggregate per entity (one scan);
 * unique: distinct non-NULL values held by more than one row;
-* references and cross-entity rules: violating child rows (anti or inner joins).
+* references: child rows whose key has no parent row; unique and reference
+  rules of all contracts share one shuffle of key events;
+* placed after registration: order rows earlier than a customer row (inner join).
 
 One report row per rule: entity, rule, column, failures, status.
 """
@@ -187,8 +189,8 @@ def _rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, "entity string, rule string, column string, failures bigint")
 
 
-def check_contract(contract: Contract, frames: dict[str, DataFrame]) -> DataFrame:
-    """Failures of one entity's contract: schema problems, then each rule."""
+def _schema_and_row_rules(contract: Contract, frames: dict[str, DataFrame]) -> DataFrame:
+    """Schema problems, row rules (one aggregate) and the placed-after-registration rule."""
     df = frames[contract.entity]
     spark = df.sparkSession
     e = contract.entity
@@ -218,14 +220,6 @@ def check_contract(contract: Contract, frames: dict[str, DataFrame]) -> DataFram
             )
         ).alias("r")
         parts.append(counts.select(cells).select(F.lit(e).alias("entity"), "r.*"))
-    for col in contract.unique:
-        if col in present:
-            repeated = checks.check_unique(df, col).agg(F.count(F.lit(1)).alias("failures"))
-            parts.append(repeated.select(F.lit(e).alias("entity"), F.lit("unique").alias("rule"), F.lit(col).alias("column"), "failures"))
-    for col, (parent, field_name) in contract.references.items():
-        if col in present and parent in frames:
-            broken = checks.check_relationship(df, col, frames[parent], field_name).agg(F.count(F.lit(1)).alias("failures"))
-            parts.append(broken.select(F.lit(e).alias("entity"), F.lit("references").alias("rule"), F.lit(col).alias("column"), "failures"))
     if e == "orders" and "customers" in frames and {"customer_id", "placed_at"} <= present:
         early = checks.check_parent_order(df, frames["customers"], "customer_id", "placed_at", "registered_at")
         parts.append(
@@ -236,9 +230,50 @@ def check_contract(contract: Contract, frames: dict[str, DataFrame]) -> DataFram
     return _union(parts)
 
 
+def _keyed_failures(events: list[DataFrame]) -> DataFrame:
+    return checks.event_failures(_union(events)).select(
+        F.col("model").alias("entity"),
+        F.when(F.col("test") == "relationships", F.lit("references")).otherwise(F.col("test")).alias("rule"),
+        "column",
+        "failures",
+    )
+
+
+def check_contract(contract: Contract, frames: dict[str, DataFrame]) -> DataFrame:
+    """Failures of one entity's contract: schema problems, then each rule."""
+    parts = [_schema_and_row_rules(contract, frames)]
+    events = keyed_events(contract, frames)
+    if events:
+        parts.append(_keyed_failures(events))
+    return _union(parts)
+
+
+def keyed_events(contract: Contract, frames: dict[str, DataFrame]) -> list[DataFrame]:
+    """Test events of a contract's unique and reference rules (see ``checks.event_failures``)."""
+    df = frames[contract.entity]
+    present = {c.lower() for c in df.columns}
+    events = []
+    unique = [("unique", col, None) for col in contract.unique if col in present]
+    if unique:
+        events.append(checks.check_events(df, contract.entity, unique))
+    for col, (parent, field_name) in contract.references.items():
+        if col in present and parent in frames:
+            events.append(checks.relationship_events(df, contract.entity, col, frames[parent], field_name))
+    return events
+
+
 def check_contracts(frames: dict[str, DataFrame], contracts: list[Contract] | None = None) -> DataFrame:
-    """All contracts' failures with a pass/fail status."""
-    report = _union([check_contract(c, frames) for c in (contracts or default_contracts())])
+    """All contracts' failures with a pass/fail status.
+
+    Row rules cost one aggregate per table; the unique and reference rules of
+    every contract share one shuffle of key events.
+    """
+    contracts = contracts or default_contracts()
+    parts = [_schema_and_row_rules(c, frames) for c in contracts]
+    events = [e for c in contracts for e in keyed_events(c, frames)]
+    if events:
+        parts.append(_keyed_failures(events))
+    report = _union(parts)
     return report.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
 
 
