@@ -13,9 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.session import new_run_dir
 from orderlake.sources.extracts import normalize_raw
+from orderlake.sources.tables import ensure_namespace, qualified_name
 from orderlake.streaming.sources import entity_stream
 
 
+STREAM_NAMESPACE = "RAW_STREAM"
+
+
 def start_ingest(
     spark: SparkSession,
     source_dir: str,
@@ -45,18 +49,31 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir)
 
 
-def stream_ingest_orders(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Ingest the orders extract as a stream into a raw ORDERS table; return its content.
+def register_table(spark: SparkSession, table_dir: str, name: str, namespace: str) -> str:
+    """Point the catalog table ``NAMESPACE.NAME`` at a streamed folder (the data stays where it is)."""
+    ensure_namespace(spark, namespace)
+    qualified = qualified_name(name, namespace)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.catalog.createTable(qualified, path=table_dir, source="parquet")
+    return qualified
+
+
+def stream_ingest_orders(
+    spark: SparkSession, source_dir: str, run_dir: str | None = None, namespace: str = STREAM_NAMESPACE
+) -> DataFrame:
+    """Ingest the orders extract as a stream into the raw ORDERS table; return its content.
 
-    ``run_dir`` holds the table and the checkpoint; running again with the same
-    folder resumes from the checkpoint. Without it a fresh folder under the
-    shared checkpoint folder is used.
+    ``run_dir`` holds the table's files and the checkpoint; running again with
+    the same folder resumes from the checkpoint. Without it a fresh folder
+    under the shared checkpoint folder is used. The table is registered as
+    ``NAMESPACE.ORDERS``, apart from the batch loader's RAW tables, whose full
+    overwrites would remove the stream's commit log.
     """
     run_dir = (run_dir or new_run_dir(spark, "stream_ingest_orders")).rstrip("/")
     table_dir, checkpoint = f"{run_dir}/ORDERS", f"{run_dir}/_checkpoint"
     query = start_ingest(spark, source_dir, table_dir, checkpoint)
     query.awaitTermination()
-    return read_ingested(spark, table_dir)
+    return spark.table(register_table(spark, table_dir, "ORDERS", namespace))
 
 
 # The ingested table's content, as SQL over the extract.

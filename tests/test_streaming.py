@@ -68,7 +68,9 @@ def test_ingest_orders_exactly_once(spark, split_source):
 
 def test_stream_ingest_job(spark, sf001):
     result = ingest.stream_ingest_orders(spark, sf001)
-    assert_same_rows(spark_rows(result), spark_rows(normalize_raw(read_entity(spark, sf001, "orders"))))
+    expected = spark_rows(normalize_raw(read_entity(spark, sf001, "orders")))
+    assert_same_rows(spark_rows(result), expected)
+    assert_same_rows(spark_rows(spark.table("RAW_STREAM.ORDERS")), expected)
 
 
 def test_sales_daily_stream_equals_batch_mart(spark, split_source):
@@ -94,3 +96,24 @@ def test_quality_counts_stream_equals_batch_tests(spark, split_source):
     assert len(suite) == 21
     expected = refresh.run_tests(staged, suite)
     assert_same_rows(spark_rows(result), spark_rows(expected))
+
+
+def test_replayed_micro_batch_changes_nothing(spark, sf001):
+    """A batch applied twice under the same id (a restart after a crash mid-batch) leaves the same result."""
+    from orderlake.sources.extracts import read_extracts
+    from orderlake.streaming.sources import tagged_union
+
+    frames = read_extracts(spark, sf001, ["orders", "order_lines", "customers"])
+    batch = tagged_union(frames)
+    once, twice = tempfile.mkdtemp(prefix="orderlake-once-"), tempfile.mkdtemp(prefix="orderlake-twice-")
+    sales.refresh_days(batch, 0, once)
+    sales.refresh_days(batch, 0, twice)
+    sales.refresh_days(batch, 0, twice)
+    assert_same_rows(spark_rows(sales.read_mart(spark, twice)), spark_rows(sales.read_mart(spark, once)))
+    assert_same_rows(spark_rows(sales.read_mart(spark, once)), spark_rows(marts.mart_sales_daily(spark, sf001, store=False)))
+
+    pay = tagged_union(read_extracts(spark, sf001, ["payments", "order_lines"]))
+    reconcile.refresh_buckets(pay, 0, once, 16)
+    reconcile.refresh_buckets(pay, 0, twice, 16)
+    reconcile.refresh_buckets(pay, 0, twice, 16)
+    assert_same_rows(spark_rows(reconcile.read_reconciliation(spark, twice)), spark_rows(quality.payment_reconciliation(spark, sf001)))
