@@ -6,7 +6,8 @@ stateful operator (``applyInPandasWithState``) keyed by (model, test,
 column, value) keeps a small count per key in Spark's state store and emits
 only changes of the failure count:
 
-* not_null: every event is a failure;
+* not_null: every event is a failure (these keys carry no state and are
+  split by input partition, so a column full of NULLs is not one hot key);
 * unique: a value fails once, when its count first reaches 2, so a value
   repeated across batches counts as a duplicate;
 * accepted_values: a value fails once, when first seen.
@@ -105,6 +106,10 @@ def start_quality_counts(
         staged = stg.STAGERS[entity](entity_stream(spark, source_dir, entity, max_files_per_trigger))
         e = checks.check_events(staged, model, [(t, c, _ACCEPTED.get((model, c))) for _, t, c in tests_for(model)])
         events = e if events is None else events.unionByName(e)
+    # Not-null events keep no state, so they are keyed by input partition: the
+    # NULLs of one column spread over many tasks instead of one.
+    salt = F.concat(F.lit("partition-"), F.spark_partition_id().cast("string"))
+    events = events.withColumn("value", F.when(F.col("test") == "not_null", salt).otherwise(F.col("value")))
     changes = events.groupBy(*EVENT_KEY).applyInPandasWithState(
         count_failures,
         outputStructType=TOTALS_SCHEMA,
