@@ -268,6 +268,11 @@ def diff_runs(a: DataFrame, b: DataFrame) -> DataFrame:
     return checks.diff_tables(a.select(*cols), b.select(*cols))
 
 
+def diff_order_extracts(spark: SparkSession, a_dir: str, b_dir: str) -> DataFrame:
+    """Row copies found in the orders extract of one folder but not the other."""
+    return diff_runs(read_entity(spark, a_dir, "orders"), read_entity(spark, b_dir, "orders"))
+
+
 def exact_repeat_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the raw extracts that arrive more than once with identical values in every column."""
     frames = {schemas.EXTRACT_NAMES[e]: df for e, df in read_extracts(spark, source_dir).items()}

@@ -76,3 +76,12 @@ def test_diff_runs_is_a_multiset_difference(spark, sf001):
     b = a.unionByName(first)
     diff = quality.diff_runs(a, b)
     assert diff.where("side = 'only_b'").count() == 3 and diff.where("side = 'only_a'").count() == 0
+
+
+def test_diff_between_folders(spark, sf001, sf01):
+    assert quality.diff_order_extracts(spark, sf001, sf001).count() == 0
+    diff = quality.diff_order_extracts(spark, sf001, sf01)
+    sizes = {r["side"]: r["count"] for r in diff.groupBy("side").count().collect()}
+    a = quality.read_entity(spark, sf001, "orders")
+    b = quality.read_entity(spark, sf01, "orders")
+    assert sizes.get("only_a", 0) - sizes.get("only_b", 0) == a.count() - b.count()
