@@ -154,7 +154,22 @@ def _inputs(spark: SparkSession, source_dir: str):
 
 def churn_model_quality(
     spark: SparkSession, source_dir: str, as_of: str | None = None, horizon_days: int = HORIZON_DAYS
-) -> dict[str, float]:
+) -> DataFrame:
+    """One row: the churn model's area under the ROC curve on held-out customers, and both set sizes.
+
+    A run whose area is near 0.5 scores no better than chance and should not
+    be used to target retention work.
+    """
+    q = churn_model_metrics(spark, source_dir, as_of, horizon_days)
+    return spark.createDataFrame(
+        [(q["as_of"], horizon_days, q["auc"], int(q["train_rows"]), int(q["holdout_rows"]))],
+        "as_of string, horizon_days int, holdout_auc double, train_customers bigint, holdout_customers bigint",
+    ).withColumn("as_of", F.col("as_of").cast("timestamp_ntz"))
+
+
+def churn_model_metrics(
+    spark: SparkSession, source_dir: str, as_of: str | None = None, horizon_days: int = HORIZON_DAYS
+) -> dict:
     """Area under the ROC curve on held-out customers, with the sizes of both sets."""
     ensure_checkpoint_dir(spark)
     orders, lines, customers, rates = _inputs(spark, source_dir)
@@ -164,7 +179,7 @@ def churn_model_quality(
     model = fit_churn_model(train)
     scored = held.select("label", churn_probability(model).alias("rawPrediction"))
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
-    return {"auc": auc, "train_rows": float(train.count()), "holdout_rows": float(held.count())}
+    return {"as_of": as_of, "auc": auc, "train_rows": float(train.count()), "holdout_rows": float(held.count())}
 
 
 def churn_propensity(

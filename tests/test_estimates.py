@@ -55,6 +55,6 @@ def test_churn_scores_every_ordering_customer(spark, sf01):
 
 
 def test_churn_model_beats_chance_on_held_out_customers(spark, sf01):
-    quality = churn.churn_model_quality(spark, sf01)
-    assert quality["holdout_rows"] > 50
-    assert quality["auc"] > 0.6, quality
+    quality = churn.churn_model_quality(spark, sf01).first()
+    assert quality["holdout_customers"] > 50
+    assert quality["holdout_auc"] > 0.6, quality
