@@ -8,8 +8,6 @@ batch overwrites its own partition, so a restart never counts rows twice.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -35,14 +33,17 @@ def entity_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     name = f"{EXTRACT_NAMES[entity]}.parquet"
     path = f"{source_dir.rstrip('/')}/{name}"
-    if _is_local_file(path):
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", name).parquet(source_dir)
     return reader.parquet(path)
 
 
-def _is_local_file(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return "://" not in local and os.path.isfile(local)
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, asked of the path's own file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
 
 
 def tagged_union(frames: dict[str, DataFrame]) -> DataFrame:
