@@ -72,22 +72,28 @@ def refresh_days(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     new_orders = stg.stg_orders(entity_rows(batch, "orders")).select(F.col("placed_at").cast("date").alias(DAY))
     new_line_orders = entity_rows(batch, "order_lines").select("order_id")
     new_customers = entity_rows(batch, "customers").select("customer_id")
+    # The day list is small but costs a pass over the stored orders: keep it for
+    # the size check and the join, and release it when the batch is written.
     touched = (
         new_orders.unionByName(orders.join(new_line_orders, "order_id", "left_semi").select(DAY))
         .unionByName(orders.join(new_customers, "customer_id", "left_semi").select(DAY))
         .distinct()
+        .cache()
     )
     day_orders = orders.join(bounded_broadcast(touched, MAX_BROADCAST_DAYS), DAY, "left_semi")
     lines = stg.stg_order_lines(state["order_lines"]).join(day_orders.select("order_id"), "order_id", "left_semi")
     customers = stg.stg_customers(state["customers"]).join(day_orders.select("customer_id"), "customer_id", "left_semi")
     fct = m.fct_orders_from_staged(day_orders.drop(DAY), lines, customers)
     mart = m.mart_sales_daily(fct).withColumn(DAY, F.col("date").cast("date"))
-    (
-        mart.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY)
-        .parquet(f"{state_dir}/mart")
-    )
+    try:
+        (
+            mart.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DAY)
+            .parquet(f"{state_dir}/mart")
+        )
+    finally:
+        touched.unpersist()
 
 
 def start_sales_daily(
