@@ -60,7 +60,7 @@ def reconcile(payments: DataFrame, lines: DataFrame) -> DataFrame:
 def refresh_buckets(batch: DataFrame, batch_id: int, state_dir: str, buckets: int) -> None:
     spark = batch.sparkSession
     for entity in ENTITIES:
-        save_batch(entity_rows(batch, entity), state_dir, entity, batch_id)
+        save_batch(entity_rows(batch, entity), state_dir, entity, batch_id, ENTITY_SCHEMAS[entity])
     touched = batch.select(order_bucket(F.col("order_id"), buckets).alias(BUCKET)).distinct()
     state = {e: read_state(spark, state_dir, e, ENTITY_SCHEMAS[e], batch_id) for e in ENTITIES}
 

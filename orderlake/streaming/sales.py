@@ -66,7 +66,7 @@ def refresh_days(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     """Store one micro-batch and rewrite the mart days it touches."""
     spark = batch.sparkSession
     for entity in ENTITIES:
-        save_batch(entity_rows(batch, entity), state_dir, entity, batch_id)
+        save_batch(entity_rows(batch, entity), state_dir, entity, batch_id, ENTITY_SCHEMAS[entity])
     state = {e: read_state(spark, state_dir, e, ENTITY_SCHEMAS[e], batch_id) for e in ENTITIES}
     orders = stg.stg_orders(state["orders"]).withColumn(DAY, F.col("placed_at").cast("date"))
     new_orders = stg.stg_orders(entity_rows(batch, "orders")).select(F.col("placed_at").cast("date").alias(DAY))

@@ -2,15 +2,18 @@
 
 A stream reads an entity's extract with its declared schema, file by file in
 arrival order. Jobs that keep state outside Spark's state store write it as
-Parquet under a state folder, one partition per micro-batch id; a replayed
-batch overwrites its own partition, so a restart never counts rows twice.
+Parquet under a state folder, one folder per micro-batch id; a replayed batch
+overwrites its own folder, so a restart never counts rows twice. Every
+``COMPACT_EVERY`` batches the stored rows are rewritten as one snapshot, and
+reads open the newest snapshot and the few batch folders after it by path,
+never listing the whole history.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from orderlake.schemas import ENTITY_SCHEMAS, EXTRACT_NAMES
 
@@ -60,16 +63,72 @@ def entity_rows(batch: DataFrame, entity: str) -> DataFrame:
     return batch.where(F.col("entity") == entity).select(*[f.name for f in ENTITY_SCHEMAS[entity].fields])
 
 
-def with_batch(schema: StructType) -> StructType:
-    return StructType(schema.fields + [StructField(BATCH, LongType(), True)])
+# Every this many micro-batches the stored rows are rewritten as one snapshot.
+COMPACT_EVERY = 20
 
 
-def save_batch(df: DataFrame, state_dir: str, name: str, batch_id: int) -> None:
-    """Store one batch's rows of ``name``; a replay of the batch replaces them."""
-    df.write.mode("overwrite").parquet(f"{state_dir}/{name}/{BATCH}={batch_id}")
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the path's own file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
+def _batch_path(state_dir: str, name: str, batch_id: int) -> str:
+    return f"{state_dir}/{name}/{BATCH}={batch_id}"
+
+
+def _snapshot_path(state_dir: str, name: str, batch_id: int) -> str:
+    return f"{state_dir}/{name}/compacted/upto={batch_id}"
+
 
+def save_batch(
+    df: DataFrame,
+    state_dir: str,
+    name: str,
+    batch_id: int,
+    schema: StructType | None = None,
+    compact_every: int | None = None,
+) -> None:
+    """Store one batch's rows of ``name``; a replay of the batch replaces them.
 
-def read_state(spark: SparkSession, state_dir: str, name: str, schema: StructType, up_to: int) -> DataFrame:
-    """All stored rows of ``name`` from batches up to ``up_to``."""
-    stored = spark.read.schema(with_batch(schema)).parquet(f"{state_dir}/{name}")
-    return stored.where(F.col(BATCH) <= up_to).drop(BATCH)
+    With ``schema`` given, every ``compact_every`` batches the rows stored so
+    far are rewritten as one snapshot, so later reads open one snapshot and a
+    few batch folders instead of every batch folder.
+    """
+    df.write.mode("overwrite").parquet(_batch_path(state_dir, name, batch_id))
+    every = compact_every or COMPACT_EVERY
+    if schema is not None and batch_id % every == every - 1:
+        rows = read_state(df.sparkSession, state_dir, name, schema, batch_id, every, snapshot_below=batch_id)
+        rows.write.mode("overwrite").parquet(_snapshot_path(state_dir, name, batch_id))
+
+
+def read_state(
+    spark: SparkSession,
+    state_dir: str,
+    name: str,
+    schema: StructType,
+    up_to: int,
+    compact_every: int | None = None,
+    snapshot_below: int | None = None,
+) -> DataFrame:
+    """All stored rows of ``name`` from batches up to ``up_to``.
+
+    Reads the newest snapshot at or before ``up_to`` (before ``snapshot_below``
+    when given) and the batch folders after it, by explicit path.
+    """
+    every = compact_every or COMPACT_EVERY
+    limit = up_to if snapshot_below is None else snapshot_below - 1
+    paths, start = [], 0
+    snapshot = ((limit + 1) // every) * every - 1
+    while snapshot >= 0:
+        candidate = _snapshot_path(state_dir, name, snapshot)
+        if exists(spark, candidate):
+            paths.append(candidate)
+            start = snapshot + 1
+            break
+        snapshot -= every
+    paths += [p for b in range(start, up_to + 1) if exists(spark, p := _batch_path(state_dir, name, b))]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

@@ -117,3 +117,13 @@ def test_replayed_micro_batch_changes_nothing(spark, sf001):
     reconcile.refresh_buckets(pay, 0, twice, 16)
     reconcile.refresh_buckets(pay, 0, twice, 16)
     assert_same_rows(spark_rows(reconcile.read_reconciliation(spark, twice)), spark_rows(quality.payment_reconciliation(spark, sf001)))
+
+
+def test_streams_stay_exact_with_frequent_compaction(spark, split_source, monkeypatch):
+    from orderlake.streaming import sources
+
+    monkeypatch.setattr(sources, "COMPACT_EVERY", 2)
+    result, live = _run_in_two_parts(spark, split_source, sales.start_sales_daily, sales.read_mart)
+    assert_same_rows(spark_rows(result), spark_rows(marts.mart_sales_daily(spark, live, store=False)))
+    rec, live = _run_in_two_parts(spark, split_source, reconcile.start_payment_reconciliation, reconcile.read_reconciliation)
+    assert_same_rows(spark_rows(rec), spark_rows(quality.payment_reconciliation(spark, live)))
