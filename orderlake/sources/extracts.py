@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
+from orderlake.functions.casts import typed_casts
 from orderlake.schemas import ENTITY_SCHEMAS, EXTRACT_NAMES, FX_RATES, RATES_NAME
 
 
@@ -26,9 +27,25 @@ def read_entity(
     source_dir: str,
     entity: str,
     names: dict[str, str] | None = None,
+    nanosecond_times: bool = False,
 ) -> DataFrame:
-    """One entity's extract with its declared schema; a missing file fails at once."""
-    return spark.read.schema(ENTITY_SCHEMAS[entity]).parquet(extract_path(source_dir, entity, names))
+    """One entity's extract with its declared schema; a missing file fails at once.
+
+    ``nanosecond_times``: the extract stores times in nanoseconds, which Spark
+    reads only as integers; they are read so (with the session setting
+    ``spark.sql.legacy.parquet.nanosAsLong``) and converted to the declared
+    zone-less timestamps.
+    """
+    path = extract_path(source_dir, entity, names)
+    schema = ENTITY_SCHEMAS[entity]
+    if not nanosecond_times:
+        return spark.read.schema(schema).parquet(path)
+    if spark.conf.get("spark.sql.legacy.parquet.nanosAsLong", "false").lower() != "true":
+        raise ValueError("set spark.sql.legacy.parquet.nanosAsLong=true to read nanosecond times")
+    raw = spark.read.parquet(path)
+    return typed_casts(raw, {f.name: f.dataType.typeName() for f in schema.fields}).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
 
 
 def read_extracts(

@@ -39,3 +39,22 @@ def test_missing_extract_fails_at_once(spark, tmp_path):
         assert "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e)
     else:
         raise AssertionError("reading a missing extract should fail")
+
+
+def test_nanosecond_extract_reads_as_declared_timestamps(spark, sf001, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{sf001}/shop_orders.parquet")
+    nanos = table.cast(
+        pa.schema([f.with_type(pa.timestamp("ns")) if pa.types.is_timestamp(f.type) else f for f in table.schema])
+    )
+    pq.write_table(nanos, str(tmp_path / "shop_orders.parquet"))
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    try:
+        got = extracts.read_entity(spark, str(tmp_path), "orders", nanosecond_times=True)
+        expected = extracts.read_entity(spark, sf001, "orders")
+        assert got.schema == expected.schema
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.legacy.parquet.nanosAsLong")
