@@ -32,10 +32,11 @@ def approx_daily_distinct_customers(spark: SparkSession, source_dir: str, rsd: f
 
 
 def approx_order_value_percentiles(
-    spark: SparkSession, source_dir: str, accuracy: int = PERCENTILE_ACCURACY
+    spark: SparkSession, source_dir: str, accuracy: int = PERCENTILE_ACCURACY, fct: DataFrame | None = None
 ) -> DataFrame:
     """Median, 90th and 99th percentile of delivered order totals per currency, each an actual total."""
-    fct = m.delivered_only(build_fct_orders(spark, source_dir)).where(F.col("order_total").isNotNull())
+    fct = fct if fct is not None else build_fct_orders(spark, source_dir)
+    fct = m.delivered_only(fct).where(F.col("order_total").isNotNull())
     q = F.percentile_approx("order_total", list(QUANTILES), accuracy)
     return (
         fct.groupBy("currency")

@@ -1,5 +1,10 @@
 """Sales, customer and payment reports over the marts and the staged tables.
 
+Reports over the marts take the stored mart as an optional argument (for
+example ``fct=spark.table("MARTS.FCT_ORDERS")``), so a schedule that builds the
+marts once reads them with pruned columns and pushed-down filters instead of
+rebuilding them per report. Without it they build the mart from the extracts.
+
 Every report is one Spark plan: filters run before joins, groupings are
 partial/final aggregates (so a hot key is combined map-side before the
 shuffle), and shares are windows over already-aggregated rows. Top-k
@@ -31,8 +36,13 @@ from orderlake.sources.extracts import read_rates
 DEFAULT_AS_OF = "2024-01-31 00:00:00"
 
 
-def _delivered_fct(spark: SparkSession, source_dir: str) -> DataFrame:
-    return m.delivered_only(build_fct_orders(spark, source_dir))
+def _fact(spark: SparkSession, source_dir: str, fct: DataFrame | None) -> DataFrame:
+    """The given order fact (for example the stored MARTS.FCT_ORDERS), else one built from the extracts."""
+    return fct if fct is not None else build_fct_orders(spark, source_dir)
+
+
+def _delivered_fct(spark: SparkSession, source_dir: str, fct: DataFrame | None = None) -> DataFrame:
+    return m.delivered_only(_fact(spark, source_dir, fct))
 
 
 def _share(amount: str, *partition: str) -> Column:
@@ -54,9 +64,9 @@ def multi_country_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customers and revenue per country, currency and segment."""
-    dim = build_dim_customers(spark, source_dir)
+def segment_summary(spark: SparkSession, source_dir: str, dim: DataFrame | None = None) -> DataFrame:
+    """Customers and revenue per country, currency and segment (``dim``: a stored dimension to read instead)."""
+    dim = dim if dim is not None else build_dim_customers(spark, source_dir)
     return dim.groupBy("country", "currency", "customer_segment").agg(
         F.count(F.lit(1)).alias("customer_rows"),
         F.countDistinct("customer_id").alias("customers"),
@@ -64,11 +74,18 @@ def segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def revenue_consistency_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivered revenue per currency in the fact, the dimension and the daily mart."""
-    s = staged_all(spark, source_dir, ["orders", "order_lines", "customers"])
-    built = m.order_models(s["orders"], s["order_lines"], s["customers"])
-    fct, dim, mart = built["fct_orders"], built["dim_customers"], built["mart_sales_daily"]
+def revenue_consistency_by_currency(
+    spark: SparkSession, source_dir: str, stored: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Delivered revenue per currency in the fact, the dimension and the daily mart.
+
+    ``stored``: the three marts as stored (keys fct_orders, dim_customers,
+    mart_sales_daily) to check instead of building them from the extracts.
+    """
+    if stored is None:
+        s = staged_all(spark, source_dir, ["orders", "order_lines", "customers"])
+        stored = m.order_models(s["orders"], s["order_lines"], s["customers"])
+    fct, dim, mart = stored["fct_orders"], stored["dim_customers"], stored["mart_sales_daily"]
     none = F.lit(None).cast("decimal(18,2)")
     parts = (
         fct.select(
@@ -198,9 +215,9 @@ def top_customers_by_country(spark: SparkSession, source_dir: str, k: int = 5) -
 # ---------------------------------------------------------------- sales
 
 
-def monthly_sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_sales_by_country(spark: SparkSession, source_dir: str, fct: DataFrame | None = None) -> DataFrame:
     """Delivered orders, revenue, items and average order value per month, country and currency."""
-    return _delivered_fct(spark, source_dir).groupBy("placed_month", "country", "currency").agg(
+    return _delivered_fct(spark, source_dir, fct).groupBy("placed_month", "country", "currency").agg(
         F.count("order_id").alias("orders"),
         money_sum("order_total").alias("revenue"),
         F.sum("total_items").cast("bigint").alias("items"),
@@ -208,9 +225,9 @@ def monthly_sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def weekly_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def weekly_sales_by_category(spark: SparkSession, source_dir: str, fct: DataFrame | None = None) -> DataFrame:
     """Delivered revenue per week, currency and primary category, with its share of the week."""
-    weekly = _delivered_fct(spark, source_dir).groupBy("placed_week", "currency", "primary_category").agg(
+    weekly = _delivered_fct(spark, source_dir, fct).groupBy("placed_week", "currency", "primary_category").agg(
         F.count("order_id").alias("orders"), cents_sum("order_total").alias("revenue")
     )
     return weekly.select(
@@ -223,10 +240,10 @@ def weekly_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def delivery_performance_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+def delivery_performance_monthly(spark: SparkSession, source_dir: str, fct: DataFrame | None = None) -> DataFrame:
     """Delivery times of delivered orders per month placed and country."""
     days = F.col("days_to_deliver")
-    return _delivered_fct(spark, source_dir).groupBy("placed_month", "country").agg(
+    return _delivered_fct(spark, source_dir, fct).groupBy("placed_month", "country").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count(F.when(days.isNull(), F.lit(1))).alias("missing_time"),
         F.avg(days).alias("avg_days_to_deliver"),
@@ -235,18 +252,18 @@ def delivery_performance_monthly(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
-def sales_by_day_of_week(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_by_day_of_week(spark: SparkSession, source_dir: str, fct: DataFrame | None = None) -> DataFrame:
     """Delivered orders and revenue per country, currency and weekday placed (0 = Sunday)."""
-    return _delivered_fct(spark, source_dir).groupBy("country", "currency", "placed_day_of_week").agg(
+    return _delivered_fct(spark, source_dir, fct).groupBy("country", "currency", "placed_day_of_week").agg(
         F.count("order_id").alias("orders"),
         money_sum("order_total").alias("revenue"),
         money_mean("order_total").alias("avg_order_value"),
     )
 
 
-def order_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_size_distribution(spark: SparkSession, source_dir: str, fct: DataFrame | None = None) -> DataFrame:
     """Orders and items per status and number of lines (NULL lines for orders without lines)."""
-    return build_fct_orders(spark, source_dir).groupBy("status", "total_lines").agg(
+    return _fact(spark, source_dir, fct).groupBy("status", "total_lines").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_items").cast("bigint").alias("items")
     )
 
@@ -300,14 +317,14 @@ def product_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def monthly_revenue_usd(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_revenue_usd(spark: SparkSession, source_dir: str, fct: DataFrame | None = None) -> DataFrame:
     """Delivered revenue per month placed and currency, with its value in USD.
 
     revenue is the exact cent sum in local currency; revenue_usd divides it by
     the currency's rate from USD (NULL for a currency without a rate), so
     months can be compared across countries.
     """
-    monthly = _delivered_fct(spark, source_dir).groupBy("placed_month", "currency").agg(
+    monthly = _delivered_fct(spark, source_dir, fct).groupBy("placed_month", "currency").agg(
         F.count("order_id").alias("orders"), money_sum("order_total").alias("revenue")
     )
     rates = read_rates(spark, source_dir).select("currency", "rate_from_usd").distinct()
@@ -367,10 +384,10 @@ def unpaid_delivered_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivered.join(paid, "order_id", "left_anti")
 
 
-def daily_payments_vs_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_payments_vs_sales(spark: SparkSession, source_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Completed payments per day and currency against the daily mart's delivered revenue."""
     payments = staged(spark, source_dir, "payments").where(F.col("status") == "completed")
-    mart = build_mart_sales_daily(spark, source_dir)
+    mart = mart if mart is not None else build_mart_sales_daily(spark, source_dir)
     none = F.lit(None).cast("decimal(18,2)")
     parts = payments.select(
         truncate_date("paid_at", "day").alias("day"), "currency", cents("amount").alias("paid"), none.alias("sales")

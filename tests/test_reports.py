@@ -44,3 +44,25 @@ def test_report_matches_sql(spark, name, folder, odd, sf01):
 def test_revenue_is_consistent_on_clean_currencies(spark, sf01):
     rows = {r["currency"]: r for r in reports.revenue_consistency_by_currency(spark, sf01).collect()}
     assert rows["USD"]["fct_revenue"] == rows["USD"]["mart_revenue"]
+
+
+def test_reports_read_stored_marts_with_pushdown(spark, sf01):
+    from orderlake.plans import marts
+
+    fct = marts.fct_orders(spark, sf01)
+    dim = marts.dim_customers(spark, sf01)
+    mart = marts.mart_sales_daily(spark, sf01)
+    for name in ["monthly_sales_by_country", "weekly_sales_by_category", "sales_by_day_of_week", "order_size_distribution"]:
+        job = getattr(reports, name)
+        assert_same_rows(spark_rows(job(spark, sf01, fct=fct)), spark_rows(job(spark, sf01)))
+    assert_same_rows(spark_rows(reports.segment_summary(spark, sf01, dim=dim)), spark_rows(reports.segment_summary(spark, sf01)))
+    assert_same_rows(
+        spark_rows(reports.daily_payments_vs_sales(spark, sf01, mart=mart)), spark_rows(reports.daily_payments_vs_sales(spark, sf01))
+    )
+    stored = {"fct_orders": fct, "dim_customers": dim, "mart_sales_daily": mart}
+    assert_same_rows(
+        spark_rows(reports.revenue_consistency_by_currency(spark, sf01, stored)),
+        spark_rows(reports.revenue_consistency_by_currency(spark, sf01)),
+    )
+    plan = reports.monthly_sales_by_country(spark, sf01, fct=fct)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(status,delivered)" in plan
