@@ -1,13 +1,15 @@
 """The nightly refresh: load raw tables, build the ten models, run the data tests, check freshness.
 
 * ``load_raw_tables`` replaces RAW.CUSTOMERS ... RAW.PAYMENTS from the extracts.
-  All five inputs are resolved (and checked to exist) before the first write.
+  All five inputs are resolved (and checked to exist) before the first write;
+  the five writes then run as concurrent jobs.
 * ``build_models`` publishes the five staging and two intermediate models as
   catalog views (STAGING, INTERMEDIATE) and stores the three marts (MARTS).
-  The daily mart is computed from the stored fact table, which cuts lineage.
-* ``run_data_tests`` runs the 64 declared tests with one aggregate per model
-  for the not-null tests, one shuffle for all unique tests, one for all
-  accepted-values tests and one anti join per relationship.
+  The fact and the dimension are written concurrently; the daily mart is
+  computed from the stored fact table, which cuts lineage.
+* ``run_data_tests`` runs the 64 declared tests reading each model once: rows
+  emit test events (NULLs, key values, values outside a list, child and parent
+  keys) and one shuffle over all events yields every failure count.
 
 Every stage rewrites its outputs in full, so a rerun or a restart after a
 stop ends with the same tables.
