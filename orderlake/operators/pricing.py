@@ -110,3 +110,22 @@ def derive_payments(orders: DataFrame, lines: DataFrame, payment_method: Column
         F.col("placed_at").alias("paid_at"),
         F.lit("completed").alias("status"),
     )
+
+
+def price_drift(lines: DataFrame, orders: DataFrame, products: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per product and month the order was placed: priced lines, lines whose recorded unit price
+    differs from the recomputed one (to the cent; a NULL on one side counts), and the largest gap.
+
+    A line is dated by the earliest placed_at among its order's rows.
+    """
+    priced = _priced(lines, orders, products, rates)
+    month = orders.groupBy(F.col("order_id").alias("_month_order_id")).agg(
+        F.trunc(F.min("placed_at").cast("date"), "month").cast("timestamp_ntz").alias("month")
+    )
+    dated = priced.join(month, priced["order_id"] == F.col("_month_order_id"))
+    recorded, expected = F.col("unit_price").cast(CENTS), F.col("_unit").cast(CENTS)
+    return dated.groupBy("product_id", "month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(~recorded.eqNullSafe(expected), F.lit(1))).alias("drifted_lines"),
+        F.max(F.abs(recorded - expected)).cast("double").alias("max_abs_drift"),
+    )

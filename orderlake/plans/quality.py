@@ -325,6 +325,12 @@ def line_price_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     return pr.line_price_mismatches(e["order_lines"], e["orders"], e["products"], read_rates(spark, source_dir))
 
 
+def product_price_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product and month: priced lines and those whose unit price drifted from price times rate."""
+    e = read_extracts(spark, source_dir, ["order_lines", "orders", "products"])
+    return pr.price_drift(e["order_lines"], e["orders"], e["products"], read_rates(spark, source_dir))
+
+
 def derive_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """The expected payment of every order that is not cancelled."""
     s = staged_all(spark, source_dir, ["orders", "order_lines"])
@@ -635,3 +641,16 @@ SELECT order_id, CAST(COUNT(*) AS BIGINT) AS distinct_statuses,
 FROM (SELECT order_id, status, COUNT(*) AS n FROM stg_orders WHERE order_id IS NOT NULL GROUP BY order_id, status)
 GROUP BY order_id HAVING COUNT(*) > 1""",
 )
+
+PRODUCT_PRICE_DRIFT_SQL = with_ctes(
+    [("priced", _PRICED_BODY)],
+    """
+SELECT p.product_id, m.month, CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(COUNT(*) FILTER (WHERE CAST(p.recorded_unit_price AS DECIMAL(18,2)) IS DISTINCT FROM CAST(p.unit AS DECIMAL(18,2))) AS BIGINT)
+         AS drifted_lines,
+       CAST(MAX(ABS(CAST(p.recorded_unit_price AS DECIMAL(18,2)) - CAST(p.unit AS DECIMAL(18,2)))) AS DOUBLE) AS max_abs_drift
+FROM priced p
+JOIN (SELECT order_id, CAST(date_trunc('month', CAST(MIN(placed_at) AS DATE)) AS TIMESTAMP) AS month
+      FROM shop_orders GROUP BY order_id) m ON p.order_id = m.order_id
+GROUP BY p.product_id, m.month""",
+)

@@ -26,6 +26,7 @@ NAMES = [
     "line_price_mismatches",
     "derive_payments",
     "status_corrections",
+    "product_price_drift",
 ]
 
 
