@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from orderlake.operators import checks
+from orderlake.operators import checks, pricing
 
 T = datetime.fromisoformat
 
@@ -70,3 +71,13 @@ def test_row_count_and_diff(spark):
     assert [tuple(r) for r in checks.check_row_count(a, 5).collect()] == [(3, 5)]
     diff = {(r["k"], r["side"]) for r in checks.diff_tables(a, b).collect()}
     assert diff == {("x", "only_a"), ("z", "only_b")}
+
+
+def test_currency_rule_fails_on_a_country_without_rate(spark):
+    rates = spark.createDataFrame([("AU", "AUD", 1.52), ("US", "USD", 1.0), ("UK", "GBP", 0.79)], "country string, currency string, rate_from_usd double")
+    ok = spark.createDataFrame([("o1", "UK"), ("o2", "AU")], "order_id string, country string")
+    assert {r["order_id"]: r["expected_currency"] for r in pricing.with_currency(ok, rates).collect()} == {"o1": "GBP", "o2": "AUD"}
+    for country in ["GB", None, "uk"]:
+        bad = spark.createDataFrame([("o3", country)], "order_id string, country string")
+        with pytest.raises(Exception, match="no currency rate"):
+            pricing.with_currency(bad, rates).collect()
