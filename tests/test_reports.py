@@ -66,3 +66,10 @@ def test_reports_read_stored_marts_with_pushdown(spark, sf01):
     )
     plan = reports.monthly_sales_by_country(spark, sf01, fct=fct)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(status,delivered)" in plan
+
+
+def test_churn_candidates_follow_their_parameters(spark, sf01):
+    sql = reports.CHURN_CANDIDATES_SQL.replace(reports.DEFAULT_AS_OF, "2023-10-01 00:00:00").replace("> 90", "> 30")
+    got = reports.churn_candidates(spark, sf01, as_of="2023-10-01 00:00:00", inactive_days=30)
+    assert_same_rows(spark_rows(got), duck_rows(sf01, sql))
+    assert got.count() != reports.churn_candidates(spark, sf01).count()
