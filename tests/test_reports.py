@@ -73,3 +73,11 @@ def test_churn_candidates_follow_their_parameters(spark, sf01):
     got = reports.churn_candidates(spark, sf01, as_of="2023-10-01 00:00:00", inactive_days=30)
     assert_same_rows(spark_rows(got), duck_rows(sf01, sql))
     assert got.count() != reports.churn_candidates(spark, sf01).count()
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_top_k_reports_follow_k(spark, sf01, k):
+    products = reports.TOP_PRODUCTS_BY_UNITS_SQL.replace("WHERE rnk <= 10", f"WHERE rnk <= {k}")
+    assert_same_rows(spark_rows(reports.top_products_by_units(spark, sf01, k=k)), duck_rows(sf01, products))
+    customers = reports.TOP_CUSTOMERS_BY_COUNTRY_SQL.replace("WHERE rnk <= 5", f"WHERE rnk <= {k}")
+    assert_same_rows(spark_rows(reports.top_customers_by_country(spark, sf01, k=k)), duck_rows(sf01, customers))
