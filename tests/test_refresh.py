@@ -96,3 +96,15 @@ def test_export_entities_round_trip(spark, sf001):
 
 def test_nightly_refresh(spark, sf01):
     assert_same_rows(spark_rows(refresh.nightly_refresh(spark, sf01)), duck_rows(sf01, refresh.NIGHTLY_REFRESH_SQL))
+
+
+@pytest.mark.parametrize("as_of", ["2024-01-30 12:00:00", "2024-02-01 00:00:00", "2023-06-01 00:00:00"])
+def test_source_freshness_at_other_times(spark, sf01, as_of):
+    sql = refresh.SOURCE_FRESHNESS_SQL.replace(refresh.DEFAULT_AS_OF, as_of)
+    assert_same_rows(spark_rows(refresh.source_freshness(spark, sf01, as_of=as_of)), duck_rows(sf01, sql))
+
+
+def test_export_defaults_to_a_fresh_shared_folder(spark, sf001):
+    first = refresh.export_entities(spark, sf001)
+    second = refresh.export_entities(spark, sf001)
+    assert sorted(spark_rows(first)) == sorted(spark_rows(second))
