@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.functions.money import CENTS
-from orderlake.operators.joins import bounded_broadcast
 from orderlake.session import ensure_checkpoint_dir
 
 
@@ -256,17 +255,11 @@ def event_failures(events: DataFrame) -> DataFrame:
     return per_value.groupBy("model", "test", "column").agg(F.sum(contribution).cast("bigint").alias("failures"))
 
 
-# Most repeated-row digests copied to every executor before the filter falls back to a shuffle join.
-MAX_BROADCAST_DIGESTS = 2_000_000
-
-
 def _row_digest(df: DataFrame) -> Column:
     return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).alias("_digest")
 
 
-def exact_repeats_by_table(
-    frames: dict[str, DataFrame], max_broadcast: int = MAX_BROADCAST_DIGESTS
-) -> dict[str, DataFrame]:
+def exact_repeats_by_table(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Per table, the rows held more than once with identical values in every column, with ``copies``.
 
     Two phases so that whole rows are shuffled only when they may repeat:
@@ -274,7 +267,7 @@ def exact_repeats_by_table(
     (partial aggregation folds copies map-side, and only digests cross the
     network); the digests seen more than once are checkpointed to the shared
     folder. Then each table is read again, rows whose digest repeats pass a
-    semi join (broadcast while the digests are few, a shuffle join beyond),
+    semi join,
     and only those rows are grouped on all columns, which settles digest
     collisions exactly.
     """
@@ -293,12 +286,12 @@ def exact_repeats_by_table(
     )
     out = {}
     for name, df in frames.items():
-        keys = bounded_broadcast(repeated.where(F.col("_table") == name).select("_digest"), max_broadcast)
+        keys = repeated.where(F.col("_table") == name).select("_digest")
         candidates = df.select("*", _row_digest(df)).join(keys, "_digest", "left_semi").drop("_digest")
         out[name] = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     return out
 
 
-def exact_repeats(df: DataFrame, max_broadcast: int = MAX_BROADCAST_DIGESTS) -> DataFrame:
+def exact_repeats(df: DataFrame) -> DataFrame:
     """Rows of one table held more than once with identical values in every column, with ``copies``."""
-    return exact_repeats_by_table({"table": df}, max_broadcast)["table"]
+    return exact_repeats_by_table({"table": df})["table"]

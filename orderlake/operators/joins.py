@@ -1,9 +1,7 @@
-"""Join helpers: broadcast only what has a proven size bound.
+"""Join helper for the currency-rate table, the only one that is copied to every executor.
 
-A side is copied to every executor only after counting shows it is within
-a row bound; beyond the bound the join stays a shuffle join, which adaptive
-execution may still turn into a broadcast from runtime sizes or split when
-one key is skewed.
+All other joins are left to Spark, which broadcasts a side by its own size
+figures and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -11,15 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest table that may be copied to every executor.
-MAX_BROADCAST_ROWS = 10_000
+# One row per country; more than this is not a rate table.
+MAX_RATES = 1_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` hinted for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def broadcast_rates(rates: DataFrame, max_rows: int = MAX_RATES) -> DataFrame:
+    """``rates`` hinted for broadcast; a table of more than ``max_rows`` rows is an error."""
+    if rates.limit(max_rows + 1).count() > max_rows:
+        raise ValueError(f"the currency-rate table has more than {max_rows} rows")
+    return F.broadcast(rates)

@@ -19,14 +19,47 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import day_of_week, days_between, month_and_year, truncate_date
-from orderlake.functions.money import cents, cents_sum, money_mean, money_sum
+from orderlake.functions.dates import day_of_week, month_and_year, truncate_date
+from orderlake.functions.money import cents_sum, money_mean, money_sum
 from orderlake.functions.segments import customer_segment
 from orderlake.schemas import HIGH_VALUE_THRESHOLD
 
 DELIVERED = "delivered"
 CANCELLED = "cancelled"
 
+# Each measure is defined once, as an SQL expression that the functions below and the catalog views share.
+ORDER_MEASURES = {
+    "order_total": "CAST(sum(CAST(line_total AS DECIMAL(18,2))) AS DOUBLE)",
+    "total_items": "CAST(sum(quantity) AS BIGINT)",
+    "total_lines": "count(order_line_id)",
+}
+ORDER_DAYS = {
+    "days_to_deliver": "CAST(datediff(delivered_at, placed_at) AS BIGINT)",
+    "days_since_registration": "CAST(datediff(placed_at, customer_registered_at) AS BIGINT)",
+}
+CUSTOMER_COUNTS = {
+    "total_orders": "count(order_id)",
+    "delivered_orders": f"count(order_id) FILTER (WHERE status = '{DELIVERED}')",
+    "cancelled_orders": f"count(order_id) FILTER (WHERE status = '{CANCELLED}')",
+}
+CUSTOMER_REVENUE = {
+    "total_revenue": f"CAST(sum(IF(status = '{DELIVERED}', CAST(order_total AS DECIMAL(18,2)), 0)) AS DOUBLE)",
+    "avg_order_value": f"try_divide(CAST(sum(CAST(order_total AS DECIMAL(18,2))) FILTER (WHERE status = '{DELIVERED}')"
+    f" AS DOUBLE), count(order_total) FILTER (WHERE status = '{DELIVERED}'))",
+}
+CUSTOMER_ACTIVITY = {"first_order_at": "min(placed_at)", "last_order_at": "max(placed_at)"}
+REPEAT_BUYING = {
+    "is_repeat_buyer": "total_orders > 1",
+    "days_between_first_and_last_order": (
+        "IF(total_orders > 1, CAST(datediff(last_order_at, first_order_at) AS BIGINT), NULL)"
+    ),
+}
+CUSTOMER_KEYS = ["customer_id", "country", "currency", "city", "customer_registered_at"]
+
+
+def measures(*groups: dict[str, str]) -> list[Column]:
+    return [F.expr(sql).alias(name) for group in groups for name, sql in group.items()]
+
 
 # ---------------------------------------------------------------- filters
 
@@ -44,11 +77,7 @@ def order_totals(lines: DataFrame) -> DataFrame:
 
     Repeated line rows count again; a NULL order_id forms one group.
     """
-    return lines.groupBy("order_id").agg(
-        money_sum("line_total").alias("order_total"),
-        F.sum("quantity").cast("bigint").alias("total_items"),
-        F.count("order_line_id").alias("total_lines"),
-    )
+    return lines.groupBy("order_id").agg(*measures(ORDER_MEASURES))
 
 
 def category_revenue(lines: DataFrame) -> DataFrame:
@@ -152,7 +181,7 @@ def attach_primary_category(orders: DataFrame, top: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- models
 
-_ENRICHED_COLUMNS = [
+ENRICHED_COLUMNS = [
     "order_id",
     "customer_id",
     "country",
@@ -175,39 +204,27 @@ _ENRICHED_COLUMNS = [
 def enrich_orders(orders: DataFrame, totals: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders with their line measures (any extra ``totals`` columns kept) and customer context."""
     joined = attach_customer(attach_order_totals(orders, totals), customers)
-    return joined.withColumn("days_to_deliver", days_between("placed_at", "delivered_at")).withColumn(
-        "days_since_registration", days_between("customer_registered_at", "placed_at")
-    )
+    return joined.select("*", *measures(ORDER_DAYS))
 
 
 def int_orders_enriched(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per staged order row and matching customer row, with its line totals."""
-    return enrich_orders(orders, order_totals(lines), customers).select(*_ENRICHED_COLUMNS)
+    return enrich_orders(orders, order_totals(lines), customers).select(*ENRICHED_COLUMNS)
 
 
 def customer_order_counts() -> list[Column]:
     """total_orders over all statuses, delivered_orders and cancelled_orders (non-NULL order ids)."""
-    return [
-        F.count("order_id").alias("total_orders"),
-        F.count(F.when(F.col("status") == DELIVERED, F.col("order_id"))).alias("delivered_orders"),
-        F.count(F.when(F.col("status") == CANCELLED, F.col("order_id"))).alias("cancelled_orders"),
-    ]
+    return measures(CUSTOMER_COUNTS)
 
 
 def customer_revenue() -> list[Column]:
     """total_revenue (undelivered orders add 0) and avg_order_value over delivered orders only."""
-    delivered = F.col("status") == DELIVERED
-    return [
-        F.sum(F.when(delivered, cents("order_total")).otherwise(F.lit(0).cast("decimal(18,2)")))
-        .cast("double")
-        .alias("total_revenue"),
-        money_mean(F.when(delivered, F.col("order_total"))).alias("avg_order_value"),
-    ]
+    return measures(CUSTOMER_REVENUE)
 
 
 def customer_activity() -> list[Column]:
     """first_order_at and last_order_at; cancelled orders count."""
-    return [F.min("placed_at").alias("first_order_at"), F.max("placed_at").alias("last_order_at")]
+    return measures(CUSTOMER_ACTIVITY)
 
 
 def int_customer_orders_summary(enriched: DataFrame) -> DataFrame:
@@ -217,27 +234,10 @@ def int_customer_orders_summary(enriched: DataFrame) -> DataFrame:
     order's country and currency, so a customer ordering in two countries gets
     two rows. Cancelled orders count as orders, not as revenue.
     """
-    summary = enriched.groupBy("customer_id", "country", "currency", "city", "customer_registered_at").agg(
+    summary = enriched.groupBy(*CUSTOMER_KEYS).agg(
         *customer_order_counts(), *customer_revenue(), *customer_activity()
     )
-    return summary.select(
-        "customer_id",
-        "country",
-        "currency",
-        "city",
-        "customer_registered_at",
-        "total_orders",
-        "delivered_orders",
-        "cancelled_orders",
-        "total_revenue",
-        "avg_order_value",
-        "first_order_at",
-        "last_order_at",
-        (F.col("total_orders") > 1).alias("is_repeat_buyer"),
-        F.when(F.col("total_orders") > 1, days_between("first_order_at", "last_order_at")).alias(
-            "days_between_first_and_last_order"
-        ),
-    )
+    return summary.select("*", *measures(REPEAT_BUYING))
 
 
 _FACT_COLUMNS = [
@@ -287,7 +287,7 @@ def order_models(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> d
     them aggregates the lines once.
     """
     enriched_all = enrich_orders(orders, order_rollup(lines), customers)
-    enriched = enriched_all.select(*_ENRICHED_COLUMNS)
+    enriched = enriched_all.select(*ENRICHED_COLUMNS)
     summary = int_customer_orders_summary(enriched)
     fct = _with_calendar(enriched_all)
     return {

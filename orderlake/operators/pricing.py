@@ -1,7 +1,7 @@
 """Business rules that derive one table from others: currency, line prices and payments.
 
 The currency rate table is the only input ever broadcast, and only after its
-size is checked (``operators.joins.bounded_broadcast``). Product and order sides grow with the
+size is checked (``operators.joins.broadcast_rates``). Product and order sides grow with the
 data and are left to the planner (AQE turns small ones into broadcasts at
 runtime and splits skewed partitions, such as the one very popular product).
 """
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import CENTS
-from orderlake.operators.joins import bounded_broadcast
+from orderlake.operators.joins import broadcast_rates
 from orderlake.operators.models import order_totals
 
 RATE = "decimal(18,6)"
@@ -24,14 +24,15 @@ def with_expected_currency(df: DataFrame, rates: DataFrame, name: str = "expecte
     Country matching is exact (case and blanks count; the UK's code is UK).
     """
     r = rates.select(F.col("country").alias("_rate_country"), F.col("currency").alias(name))
-    return df.join(bounded_broadcast(r), df["country"] == F.col("_rate_country"), "left").drop("_rate_country")
+    return df.join(broadcast_rates(r), df["country"] == F.col("_rate_country"), "left").drop("_rate_country")
 
 
 def with_currency(df: DataFrame, rates: DataFrame, name: str = "expected_currency") -> DataFrame:
     """Add the country's currency; a country without a rate (NULL included) fails the job."""
     joined = with_expected_currency(df, rates, name)
-    missing = F.raise_error(F.concat(F.lit("no currency rate for country "), F.coalesce(F.col("country"), F.lit("NULL"))))
-    return joined.withColumn(name, F.when(F.col(name).isNull(), missing).otherwise(F.col(name)))
+    message = F.concat(F.lit("no currency rate for country "), F.coalesce(F.col("country"), F.lit("NULL")))
+    # A row filter, since a column that nobody reads would be dropped together with its check.
+    return joined.where(F.assert_true(F.col(name).isNotNull(), message).isNull())
 
 
 def _priced(lines: DataFrame, orders: DataFrame, products: DataFrame, rates: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def _priced(lines: DataFrame, orders: DataFrame, products: DataFrame, rates: Dat
         F.col("category").alias("_category"),
         "base_price_usd",
     ).distinct()
-    rate = bounded_broadcast(rates.select("currency", F.col("rate_from_usd").cast(RATE).alias("rate")).distinct())
+    rate = broadcast_rates(rates.select("currency", F.col("rate_from_usd").cast(RATE).alias("rate")).distinct())
     joined = (
         lines.join(order_currency, "order_id")
         .join(rate, "currency")

@@ -1,34 +1,29 @@
 """Late arrivals: rows whose business time is earlier than that of a row that arrived before them.
 
-Rows of an extract arrive in file order (file path, then row position). A
-row is late when its time is earlier than the newest time among all rows
+Rows of an extract arrive in the order their files were written (files of one
+moment by path), then by position in the file. A row is late when its time is earlier than the newest time among all rows
 that arrived before it; its lateness is that gap. Knowing how many rows
 arrive late, and how late, per day sizes how far back incremental refreshes
 must revise.
 
-The running maximum over arrival order is a prefix scan, computed in two
-levels so that no task holds more than one block of rows: rows are cut into
-blocks of ``block_rows`` consecutive positions of a file; each block's
-newest time is aggregated; a running maximum over the small table of block
-maxima gives each block the newest time before it; within each block a
-window ordered by position finishes the scan.
+The running maximum over arrival order is a prefix scan in four levels, so that
+no task holds more than its share: hours in which files were written, files of
+an hour, blocks of ``block_rows`` consecutive rows of a file, and rows of a
+block. Each level's newest times are aggregated and carried on to the next.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import truncate_date
-from orderlake.operators.joins import bounded_broadcast
 from orderlake.sources.extracts import read_entity
 from orderlake.schemas import EXTRACT_NAMES
 
 # Business time of each extract that carries one.
 TIME_COLUMNS = {"customers": "registered_at", "orders": "placed_at", "payments": "paid_at"}
 BLOCK_ROWS = 1_000_000
-# Most blocks whose carried maxima are copied to every executor.
-MAX_BROADCAST_BLOCKS = 1_000_000
 
 
 def late_rows(df: DataFrame, time_col: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -36,21 +31,36 @@ def late_rows(df: DataFrame, time_col: str, block_rows: int = BLOCK_ROWS) -> Dat
 
     ``df`` must be a file scan (its ``_metadata`` gives arrival positions).
     """
+    written = F.col("_metadata.file_modification_time")
     pos = df.select(
         F.col(time_col).alias("t"),
+        F.date_trunc("hour", written).alias("_hour"),
+        written.alias("_written"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     ).withColumn("_block", F.floor(F.col("_row") / F.lit(block_rows)))
-    blocks = pos.groupBy("_file", "_block").agg(F.max("t").alias("_block_max"))
-    earlier_blocks = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = blocks.select("_file", "_block", F.max("_block_max").over(earlier_blocks).alias("_carry"))
+    blocks = _newest_before(pos.groupBy("_hour", "_written", "_file", "_block"), "t", ["_hour", "_written", "_file"], ["_block"])
+    files = _newest_before(pos.groupBy("_hour", "_written", "_file"), "t", ["_hour"], ["_written", "_file"])
+    hours = _newest_before(pos.groupBy("_hour"), "t", [], ["_hour"])
+    carry = (
+        blocks.join(files.withColumnRenamed("_before", "_before_file"), ["_hour", "_written", "_file"])
+        .join(hours.withColumnRenamed("_before", "_before_hour"), "_hour")
+        .select("_file", "_block", F.greatest("_before", "_before_file", "_before_hour").alias("_carry"))
+    )
     in_block = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = pos.join(bounded_broadcast(carry, MAX_BROADCAST_BLOCKS), ["_file", "_block"]).withColumn(
+    scanned = pos.join(carry, ["_file", "_block"]).withColumn(
         "before", F.greatest(F.col("_carry"), F.max("t").over(in_block))
     )
     return scanned.select("t", "before", (F.col("t") < F.col("before")).alias("late"))
 
 
+def _newest_before(groups: GroupedData, time_col: str, within: list[str], order: list[str]) -> DataFrame:
+    """Each group with ``_before``, the newest time of the groups ahead of it that share ``within``."""
+    ahead = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    newest = groups.agg(F.max(time_col).alias("_newest"))
+    return newest.withColumn("_before", F.max("_newest").over(ahead)).drop("_newest")
+
+
 def late_arrivals(df: DataFrame, table: str, time_col: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per day of the row's time: rows, late rows and the largest lateness in hours."""
     rows = late_rows(df, time_col, block_rows)

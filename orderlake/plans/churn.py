@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import days_between
 from orderlake.functions.money import cents
 from orderlake.operators import models as m
-from orderlake.operators.joins import bounded_broadcast
+from orderlake.operators.joins import broadcast_rates
 from orderlake.plans.staged import staged_all
 from orderlake.session import ensure_checkpoint_dir
 from orderlake.sources.extracts import read_rates
@@ -50,16 +50,17 @@ def customer_features(orders: DataFrame, lines: DataFrame, customers: DataFrame,
     """One row per known customer with an order at or before ``cutoff``: the model's features.
 
     Revenue is converted to USD with the rate table when given, so customers
-    of different countries are comparable.
+    of different countries are comparable; a currency without a rate has no
+    value. Exact repeats of an order row count once.
     """
     t = _ts(cutoff)
-    placed = orders.where(F.col("placed_at") <= t)
+    placed = orders.where(F.col("placed_at") <= t).distinct()  # a repeated row is the same order
     totals = m.order_totals(lines).select("order_id", "order_total")
     per_order = placed.join(totals, "order_id", "left")
     if rates is not None:
         rate = rates.select("currency", F.col("rate_from_usd").alias("_rate")).distinct()
-        per_order = per_order.join(bounded_broadcast(rate), "currency", "left")
-        value = cents("order_total").cast("double") / F.coalesce(F.col("_rate"), F.lit(1.0))
+        per_order = per_order.join(broadcast_rates(rate), "currency", "left")
+        value = cents("order_total").cast("double") / F.col("_rate")
     else:
         value = cents("order_total").cast("double")
     delivered = F.col("status") == m.DELIVERED

@@ -20,16 +20,12 @@ from orderlake.functions.dates import days_between, months_between_starts, trunc
 from orderlake.functions.money import cents, cents_sum, money_mean, money_ratio, money_sum
 from orderlake.operators import models as m
 from orderlake.plans.marts import (
-    ALL_MODEL_CTES,
-    DIM_CTES,
-    FCT_CTES,
-    MART_CTES,
-    SUMMARY_CTES,
+    LINE_CTES,
     build_dim_customers,
     build_fct_orders,
     build_mart_sales_daily,
 )
-from orderlake.operators.joins import bounded_broadcast
+from orderlake.operators.joins import broadcast_rates
 from orderlake.plans.staged import STAGING_CTES, staged, staged_all, with_ctes
 from orderlake.sources.extracts import read_rates
 
@@ -328,7 +324,7 @@ def monthly_revenue_usd(spark: SparkSession, source_dir: str, fct: DataFrame | N
         F.count("order_id").alias("orders"), money_sum("order_total").alias("revenue")
     )
     rates = read_rates(spark, source_dir).select("currency", "rate_from_usd").distinct()
-    return monthly.join(bounded_broadcast(rates), "currency", "left").select(
+    return monthly.join(broadcast_rates(rates), "currency", "left").select(
         "placed_month",
         "currency",
         "orders",
@@ -422,7 +418,7 @@ GROUP BY customer_id HAVING COUNT(*) > 1""",
 )
 
 SEGMENT_SUMMARY_SQL = with_ctes(
-    DIM_CTES,
+    LINE_CTES,
     f"""
 SELECT country, currency, customer_segment, CAST(COUNT(*) AS BIGINT) AS customer_rows,
        CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS customers,
@@ -431,7 +427,7 @@ FROM dim_customers GROUP BY country, currency, customer_segment""",
 )
 
 REVENUE_CONSISTENCY_BY_CURRENCY_SQL = with_ctes(
-    ALL_MODEL_CTES,
+    LINE_CTES,
     f"""
 SELECT currency,
        CAST(SUM(f) AS DOUBLE) AS fct_revenue, CAST(SUM(d) AS DOUBLE) AS dim_revenue,
@@ -517,7 +513,7 @@ JOIN (SELECT customer_id, MIN(placed_at) AS first_order_at FROM stg_orders GROUP
 )
 
 TOP_CUSTOMERS_BY_COUNTRY_SQL = with_ctes(
-    SUMMARY_CTES,
+    LINE_CTES,
     """
 SELECT country, rnk AS rank, customer_id, currency, total_revenue
 FROM (SELECT country, customer_id, currency, total_revenue,
@@ -528,7 +524,7 @@ WHERE rnk <= 5""",
 )
 
 MONTHLY_SALES_BY_COUNTRY_SQL = with_ctes(
-    FCT_CTES,
+    LINE_CTES,
     f"""
 SELECT placed_month, country, currency, CAST(COUNT(order_id) AS BIGINT) AS orders,
        CAST(SUM(CAST(order_total AS {_DEC})) AS DOUBLE) AS revenue,
@@ -538,7 +534,7 @@ FROM {_DELIVERED_FCT} GROUP BY placed_month, country, currency""",
 )
 
 WEEKLY_SALES_BY_CATEGORY_SQL = with_ctes(
-    FCT_CTES,
+    LINE_CTES,
     f"""
 SELECT placed_week, currency, primary_category, orders, CAST(revenue AS DOUBLE) AS revenue,
        CASE WHEN SUM(revenue) OVER (PARTITION BY placed_week, currency) <> 0
@@ -550,7 +546,7 @@ FROM (SELECT placed_week, currency, primary_category, CAST(COUNT(order_id) AS BI
 )
 
 DELIVERY_PERFORMANCE_MONTHLY_SQL = with_ctes(
-    FCT_CTES,
+    LINE_CTES,
     f"""
 SELECT placed_month, country, CAST(COUNT(*) AS BIGINT) AS deliveries,
        CAST(COUNT(*) FILTER (WHERE days_to_deliver IS NULL) AS BIGINT) AS missing_time,
@@ -561,7 +557,7 @@ FROM {_DELIVERED_FCT} GROUP BY placed_month, country""",
 )
 
 SALES_BY_DAY_OF_WEEK_SQL = with_ctes(
-    FCT_CTES,
+    LINE_CTES,
     f"""
 SELECT country, currency, placed_day_of_week, CAST(COUNT(order_id) AS BIGINT) AS orders,
        CAST(SUM(CAST(order_total AS {_DEC})) AS DOUBLE) AS revenue,
@@ -570,7 +566,7 @@ FROM {_DELIVERED_FCT} GROUP BY country, currency, placed_day_of_week""",
 )
 
 ORDER_SIZE_DISTRIBUTION_SQL = with_ctes(
-    FCT_CTES,
+    LINE_CTES,
     """
 SELECT status, total_lines, CAST(COUNT(*) AS BIGINT) AS orders, CAST(SUM(total_items) AS BIGINT) AS items
 FROM fct_orders GROUP BY status, total_lines""",
@@ -646,7 +642,7 @@ GROUP BY order_id""",
 )
 
 DAILY_PAYMENTS_VS_SALES_SQL = with_ctes(
-    MART_CTES,
+    LINE_CTES,
     f"""
 SELECT day, currency, CAST(COALESCE(SUM(p), 0) AS DOUBLE) AS paid_amount,
        CAST(COALESCE(SUM(s), 0) AS DOUBLE) AS sales_revenue,
@@ -660,7 +656,7 @@ GROUP BY day, currency""",
 )
 
 MONTHLY_REVENUE_USD_SQL = with_ctes(
-    FCT_CTES,
+    LINE_CTES,
     f"""
 SELECT m.placed_month, m.currency, m.orders, m.revenue, r.rate_from_usd, m.revenue / r.rate_from_usd AS revenue_usd
 FROM (SELECT placed_month, currency, CAST(COUNT(order_id) AS BIGINT) AS orders,

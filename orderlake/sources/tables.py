@@ -1,14 +1,17 @@
 """Publishing to the catalog: namespaces, stored tables, views and Parquet exports.
 
-Stored tables are written with an explicit path inside their namespace's
-location, so a folder left by an earlier session never blocks a rewrite.
-Each write replaces the whole table; rerunning gives the same content.
+Each write goes to a new folder inside the table's own, and only then does the
+catalog point at it. Readers that began earlier keep their files, so builds,
+loads and kept results never break each other. Old versions stay until the
+storage's own expiry rule removes them.
 Row counts come from ``DataFrame.observe`` during the write, not from a
 second scan.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +19,21 @@ DEFAULT_NAMESPACE = "PUBLIC"
 
 
 def ensure_namespace(spark: SparkSession, namespace: str) -> str:
-    """Create the namespace if absent; return its storage location."""
+    """Create the namespace if absent; return its storage location, which every executor must reach."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    return spark.catalog.getDatabase(namespace).locationUri.rstrip("/")
+    location = spark.catalog.getDatabase(namespace).locationUri.rstrip("/")
+    check_shared(location, spark.sparkContext.master, spark.conf.get("spark.checkpoint.dir", None))
+    return location
+
+
+def check_shared(location: str, master: str, shared_folder: str | None) -> None:
+    """Refuse a machine-local warehouse on a cluster, where tables would land on single machines.
+
+    A ``file:`` location passes only if the cluster's shared folder is a mounted one as well.
+    """
+    mounted = shared_folder is not None and shared_folder.startswith(("file:", "/"))
+    if location.startswith(("file:", "/")) and not master.startswith("local") and not mounted:
+        raise RuntimeError(f"{location} is local to one machine; set spark.sql.warehouse.dir to shared storage")
 
 
 def qualified_name(name: str, namespace: str | None = None, default_namespace: str = DEFAULT_NAMESPACE) -> str:
@@ -31,18 +46,21 @@ def write_table(
     name: str,
     namespace: str | None = None,
     default_namespace: str = DEFAULT_NAMESPACE,
-    partition_by: list[str] | None = None,
 ) -> tuple[str, int]:
     """Replace table ``NAMESPACE.NAME`` with ``df``; return its name and the rows written."""
     spark = df.sparkSession
     qualified = qualified_name(name, namespace, default_namespace)
     ns, table = qualified.split(".")
     location = ensure_namespace(spark, ns)
-    counted = Observation(f"rows_{ns}_{table}")
-    writer = df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.option("path", f"{location}/{table.lower()}").saveAsTable(qualified)
+    version = uuid.uuid4().hex
+    counted = Observation(f"rows_{ns}_{table}_{version}")
+    path = f"{location}/{table.lower()}/{version}"
+    df.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    if spark.catalog.tableExists(qualified) and spark.table(qualified).schema == spark.read.parquet(path).schema:
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.catalog.createTable(qualified, path, "parquet")
     return qualified, int(counted.get["rows"])
 
 
@@ -51,10 +69,9 @@ def publish_table(
     name: str,
     namespace: str | None = None,
     default_namespace: str = DEFAULT_NAMESPACE,
-    partition_by: list[str] | None = None,
 ) -> DataFrame:
     """Store ``df`` as ``NAMESPACE.NAME`` (replaced in full) and return the stored table."""
-    qualified, _ = write_table(df, name, namespace, default_namespace, partition_by)
+    qualified, _ = write_table(df, name, namespace, default_namespace)
     return df.sparkSession.table(qualified)
 
 

@@ -32,7 +32,6 @@ from pyspark.sql.types import (
 
 from orderlake.operators import models as m
 from orderlake.operators import staging as stg
-from orderlake.operators.joins import bounded_broadcast
 from orderlake.schemas import ENTITY_SCHEMAS
 from orderlake.session import new_run_dir
 from orderlake.streaming.sources import entity_rows, entity_stream, read_state, save_batch, tagged_union
@@ -52,8 +51,6 @@ MART_SCHEMA = StructType(
         StructField("avg_days_to_deliver", DoubleType()),
     ]
 )
-# Most days one refresh may name before the day list stops being broadcast.
-MAX_BROADCAST_DAYS = 100_000
 
 
 def read_mart(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -72,15 +69,14 @@ def refresh_days(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     new_orders = stg.stg_orders(entity_rows(batch, "orders")).select(F.col("placed_at").cast("date").alias(DAY))
     new_line_orders = entity_rows(batch, "order_lines").select("order_id")
     new_customers = entity_rows(batch, "customers").select("customer_id")
-    # The day list is small but costs a pass over the stored orders: keep it for
-    # the size check and the join, and release it when the batch is written.
+    # The day list costs a pass over the stored orders: keep it until the batch is written.
     touched = (
         new_orders.unionByName(orders.join(new_line_orders, "order_id", "left_semi").select(DAY))
         .unionByName(orders.join(new_customers, "customer_id", "left_semi").select(DAY))
         .distinct()
         .cache()
     )
-    day_orders = orders.join(bounded_broadcast(touched, MAX_BROADCAST_DAYS), DAY, "left_semi")
+    day_orders = orders.join(touched, DAY, "left_semi")
     lines = stg.stg_order_lines(state["order_lines"]).join(day_orders.select("order_id"), "order_id", "left_semi")
     customers = stg.stg_customers(state["customers"]).join(day_orders.select("customer_id"), "customer_id", "left_semi")
     fct = m.fct_orders_from_staged(day_orders.drop(DAY), lines, customers)

@@ -9,11 +9,15 @@ import math
 import os
 import tempfile
 from datetime import date, datetime
+from functools import cache
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from orderlake.plans import marts
+
+MODELS = ["int_orders_enriched", "int_customer_orders_summary", "fct_orders", "dim_customers", "mart_sales_daily"]
 TABLES = ["fx_rates", "shop_customers", "shop_products", "shop_orders", "shop_order_lines", "shop_payments"]
 
 
@@ -64,9 +68,19 @@ def duck_rows(source_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+    for model in filter(sql.__contains__, MODELS):
+        con.register(model, model_rows(model, source_dir))
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 
+@cache
+def model_rows(model: str, source_dir: str):
+    """A model as the library builds it (hand-worked rows test the models themselves)."""
+    job = getattr(marts, model)
+    stored = {} if model.startswith("int_") else {"store": False}
+    return job(SparkSession.getActiveSession(), source_dir, **stored).toArrow()
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):

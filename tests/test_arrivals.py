@@ -37,3 +37,16 @@ def test_late_arrivals_match_a_single_scan(spark, folder, block_rows, odd, sf01)
 def test_some_orders_arrive_late(spark, sf01):
     late = {r["table"]: r["n"] for r in arrivals.late_arrivals_by_source(spark, sf01).groupBy("table").agg({"late_rows": "sum"}).withColumnRenamed("sum(late_rows)", "n").collect()}
     assert late["shop_orders"] > 0 and late["shop_payments"] > 0
+
+
+def test_arrival_follows_writing_time_not_file_names(spark, tmp_path):
+    import os
+    from datetime import datetime
+
+    for name, written, days in (("b", 1_700_000_000, (1, 9)), ("a", 1_700_000_100, (5,)), ("c", 1_700_090_000, (10, 8))):
+        frame = spark.createDataFrame([(datetime(2023, 1, d),) for d in days], "t timestamp_ntz").coalesce(1)
+        file = tmp_path / f"{name}.parquet"
+        frame.toPandas().to_parquet(file, coerce_timestamps="us")
+        os.utime(file, (written, written))
+    rows = arrivals.late_rows(spark.read.parquet(str(tmp_path)), "t").collect()
+    assert sorted((r["t"].day, r["before"] and r["before"].day) for r in rows if r["late"]) == [(5, 9), (8, 10)]

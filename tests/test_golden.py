@@ -137,3 +137,13 @@ def test_prices_round_half_up_in_local_currency(shop):
     assert got["L4"] == (76.0, 76.0)
     assert got["L7"] == (152.0, 456.0)
     assert got["L9"] == (39.5, 39.5)
+
+
+def test_unknown_country_fails_whatever_is_read(spark):
+    rates = spark.createDataFrame([("UK", "GBP", 0.79)], "country string, currency string, rate_from_usd double")
+    orders = spark.createDataFrame([("O1", "UK"), ("O2", "GB")], "order_id string, country string")
+    assert pricing.with_currency(orders.where("country = 'UK'"), rates).collect()[0]["expected_currency"] == "GBP"
+    with pytest.raises(Exception, match="no currency rate for country GB"):
+        pricing.with_currency(orders, rates).count()
+    with pytest.raises(Exception, match="no currency rate for country GB"):
+        pricing.with_currency(orders, rates).select("order_id").collect()

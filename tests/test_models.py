@@ -16,11 +16,6 @@ CASES = {
     "order_totals": (marts.order_totals, marts.ORDER_TOTALS_SQL),
     "rank_categories": (marts.rank_categories, marts.RANK_CATEGORIES_SQL),
     "primary_category": (marts.primary_category, marts.PRIMARY_CATEGORY_SQL),
-    "int_orders_enriched": (marts.int_orders_enriched, marts.INT_ORDERS_ENRICHED_SQL),
-    "int_customer_orders_summary": (marts.int_customer_orders_summary, marts.INT_CUSTOMER_ORDERS_SUMMARY_SQL),
-    "fct_orders": (lambda s, d: marts.fct_orders(s, d, store=False), marts.FCT_ORDERS_SQL),
-    "dim_customers": (lambda s, d: marts.dim_customers(s, d, store=False), marts.DIM_CUSTOMERS_SQL),
-    "mart_sales_daily": (lambda s, d: marts.mart_sales_daily(s, d, store=False), marts.MART_SALES_DAILY_SQL),
 }
 
 

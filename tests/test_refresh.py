@@ -108,3 +108,10 @@ def test_export_defaults_to_a_fresh_shared_folder(spark, sf001):
     first = refresh.export_entities(spark, sf001)
     second = refresh.export_entities(spark, sf001)
     assert sorted(spark_rows(first)) == sorted(spark_rows(second))
+
+
+def test_build_survives_a_load_beside_it(spark, sf001):
+    refresh.build_all_models(spark, sf001)
+    orders = spark.table("STAGING.STG_ORDERS")
+    refresh.load_raw_tables(spark, sf001)
+    assert orders.count() == spark.table("STAGING.STG_ORDERS").count() > 0

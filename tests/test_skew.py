@@ -39,9 +39,6 @@ def skewed(spark, sf01):
 
 
 CASES = {
-    "fct_orders": (lambda s, d: marts.fct_orders(s, d, store=False), marts.FCT_ORDERS_SQL),
-    "dim_customers": (lambda s, d: marts.dim_customers(s, d, store=False), marts.DIM_CUSTOMERS_SQL),
-    "mart_sales_daily": (lambda s, d: marts.mart_sales_daily(s, d, store=False), marts.MART_SALES_DAILY_SQL),
     "top_customers_by_country": (reports.top_customers_by_country, reports.TOP_CUSTOMERS_BY_COUNTRY_SQL),
     "category_mix_by_country": (reports.category_mix_by_country, reports.CATEGORY_MIX_BY_COUNTRY_SQL),
     "orders_before_registration": (quality.orders_before_registration, quality.ORDERS_BEFORE_REGISTRATION_SQL),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from orderlake.sources import extracts, tables
 
 
@@ -58,3 +60,19 @@ def test_nanosecond_extract_reads_as_declared_timestamps(spark, sf001, tmp_path)
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     finally:
         spark.conf.unset("spark.sql.legacy.parquet.nanosAsLong")
+
+
+def test_kept_results_survive_a_replacement(spark):
+    kept = tables.publish_table(spark.range(5).toDF("x"), "versions", "SCRATCH_TESTS")
+    assert tables.publish_table(spark.range(7).toDF("x"), "versions", "SCRATCH_TESTS").count() == 7
+    assert tables.publish_table(spark.range(3).selectExpr("id AS y", "'a' AS z"), "versions", "SCRATCH_TESTS").columns == ["y", "z"]
+    assert kept.count() == 5
+
+
+def test_machine_local_warehouse_is_refused_on_a_cluster():
+    tables.check_shared("file:/warehouse", "local[8]", None)
+    tables.check_shared("file:/shared/warehouse", "spark://host:7077", "file:/shared/checkpoints")
+    tables.check_shared("hdfs://store/warehouse", "yarn", "hdfs://store/checkpoints")
+    for folder in (None, "hdfs://store/checkpoints"):
+        with pytest.raises(RuntimeError, match="local to one machine"):
+            tables.check_shared("file:/warehouse", "yarn", folder)
