@@ -44,14 +44,12 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 def _grams(text: Column, mark: str) -> Column:
     """Character n-grams of ``text``, with its ends marked, apart from those of other parts by ``mark``."""
     marked = F.concat(F.lit("^"), text, F.lit("$"))
-    by_size = [
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(marked) - n + 1, F.lit(1))),
-            lambda i, n=n: F.concat(F.lit(mark), F.substring(marked, i, F.lit(n))),
-        )
-        for n in GRAM_SIZES
-    ]
-    return F.concat(*by_size)
+
+    def of_size(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(marked) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.concat(F.lit(mark), F.substring(marked, i, F.lit(n))))
+
+    return F.concat(*map(of_size, GRAM_SIZES))
 
 
 def _with_features(parts: DataFrame) -> DataFrame:

@@ -33,8 +33,8 @@ def test_urls(spark):
     urls = {
         "HTTP://WWW.Example.NET/en/1?x=/de/": ("www.example.net", "/en/1", "example.net/en/", "allow"),
         "https://a.b.net/de": ("a.b.net", "/de", "net/", "block"),
-        "https://b.net#/x": ("b.net", "", None, "allow"),
-        "https://notexample.com/de/": ("notexample.com", "/de/", None, "allow"),
+        "https://b.net#/x": ("b.net", "", None, None),
+        "https://notexample.com/de/": ("notexample.com", "/de/", None, None),
         "https://example.com/de/x\ny": ("example.com", "/de/x\ny", "example.com/de/", "block"),
         "http://www.casino-77.example.com/DE": ("www.casino-77.example.com", "/DE", None, "block"),
         "http://old-garden.org/": ("old-garden.org", "/", None, "allow"),
