@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import truncate_date
+from orderlake.plans.staged import STAGING_CTES, staged, with_ctes
 from orderlake.sources.extracts import read_entity
 from orderlake.schemas import EXTRACT_NAMES
 
@@ -82,3 +83,55 @@ def late_arrivals_by_source(spark: SparkSession, source_dir: str, block_rows: in
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def unusual_days(orders: DataFrame, window: int = 28, factor: float = 2.0) -> DataFrame:
+    """Days on which a country has over ``factor`` times more or fewer order rows than usual.
+
+    Usual is the median of the ``window`` days before; days without orders count
+    as 0 up to the last day of the whole table, so a missing load shows. The
+    first ``window`` days of a country are not judged.
+    """
+    daily = orders.groupBy("country", F.col("placed_at").cast("date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    last = F.lit(daily.agg(F.max("day")).first()[0]).cast("date")
+    first = daily.groupBy("country").agg(F.min("day").alias("first"))
+    calendar = first.select("country", F.explode(F.sequence("first", last)).alias("day"))
+    before = Window.partitionBy("country").orderBy("day").rowsBetween(-window, -1)
+    rows, usual = F.col("order_rows"), F.col("usual_rows")
+    return (
+        calendar.join(daily, ["country", "day"], "left")
+        .select("day", "country", F.coalesce("n", F.lit(0)).cast("bigint").alias("order_rows"))
+        .withColumn("usual_rows", F.percentile("order_rows", F.lit(0.5)).over(before))
+        .withColumn("_days", F.count(F.lit(1)).over(before))
+        .where(F.col("_days") == window)
+        .withColumn("kind", F.when(rows < usual / factor, "low").when(rows > usual * factor, "high"))
+        .where("kind IS NOT NULL")
+        .drop("_days")
+    )
+
+
+def unusual_order_days(spark: SparkSession, source_dir: str, window: int = 28, factor: float = 2.0) -> DataFrame:
+    """Days on which partial or doubled loads of orders are likely, per country."""
+    return unusual_days(staged(spark, source_dir, "orders"), window, factor)
+
+
+UNUSUAL_ORDER_DAYS_SQL = with_ctes(
+    STAGING_CTES
+    + [
+        ("daily", "SELECT country, CAST(placed_at AS DATE) AS day, COUNT(*) AS n FROM stg_orders GROUP BY ALL"),
+        (
+            "calendar",
+            """SELECT country, CAST(UNNEST(generate_series(first, (SELECT MAX(day) FROM daily), INTERVAL 1 DAY)) AS DATE) AS day
+FROM (SELECT country, MIN(day) AS first FROM daily GROUP BY country)""",
+        ),
+        (
+            "judged",
+            """SELECT day, country, COALESCE(n, 0) AS order_rows, MEDIAN(COALESCE(n, 0)) OVER w AS usual_rows, COUNT(*) OVER w AS days
+FROM calendar LEFT JOIN daily USING (country, day)
+WINDOW w AS (PARTITION BY country ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)""",
+        ),
+    ],
+    """
+SELECT day, country, order_rows, usual_rows, CASE WHEN order_rows < usual_rows / 2 THEN 'low' ELSE 'high' END AS kind
+FROM judged WHERE days = 28 AND (order_rows < usual_rows / 2 OR order_rows > usual_rows * 2)""",
+)

@@ -80,10 +80,14 @@ def load_raw_tables(spark: SparkSession, source_dir: str, namespace: str = RAW_N
     All five extracts are resolved first, so a missing file fails the job
     before any table is written; the five writes then run concurrently.
     """
-    frames = read_extracts(spark, source_dir)
+    written = store_raw(spark, read_extracts(spark, source_dir), namespace)
+    return _report(spark, list(written.items()), "table string, rows bigint")
+
+
+def store_raw(spark: SparkSession, frames: dict[str, DataFrame], namespace: str = RAW_NAMESPACE) -> dict[str, int]:
+    """Store each entity's rows as its raw table; {table: rows written}."""
     ensure_namespace(spark, namespace)
-    written = _write_all({RAW_TABLES[e]: (normalize_raw(df), namespace) for e, df in frames.items()})
-    return _report(spark, [(RAW_TABLES[e], written[RAW_TABLES[e]]) for e in frames], "table string, rows bigint")
+    return _write_all({RAW_TABLES[e]: (normalize_raw(df), namespace) for e, df in frames.items()})
 
 
 # ---------------------------------------------------------------- build
@@ -133,32 +137,36 @@ FROM (SELECT {", ".join(m.CUSTOMER_KEYS)}, {named(m.CUSTOMER_COUNTS, m.CUSTOMER_
 }
 
 
-def model_table(spark: SparkSession, model: str) -> DataFrame:
-    """A built model, read by name from the catalog."""
-    return spark.table(qualified_name(model, MODEL_NAMESPACE[model]))
+def model_table(spark: SparkSession, model: str, prefix: str = "") -> DataFrame:
+    """A built model, read by name from the catalog; ``prefix`` as in ``build_models``."""
+    return spark.table(qualified_name(model, prefix + MODEL_NAMESPACE[model]))
 
 
-def build_models(spark: SparkSession, raw_namespace: str = RAW_NAMESPACE) -> DataFrame:
-    """Publish the seven views, store the three marts; one row (model, kind, namespace, rows) per model."""
-    names = {"raw": raw_namespace.upper(), "staging": STAGING_NAMESPACE, "intermediate": INTERMEDIATE_NAMESPACE}
+def build_models(spark: SparkSession, raw_namespace: str = RAW_NAMESPACE, prefix: str = "") -> DataFrame:
+    """Publish the seven views, store the three marts; one row (model, kind, namespace, rows) per model.
+
+    ``prefix`` goes before the models' namespaces, to keep a second set beside the first.
+    """
+    marts_namespace = prefix + MARTS_NAMESPACE
+    names = {"raw": raw_namespace.upper(), "staging": prefix + STAGING_NAMESPACE, "intermediate": prefix + INTERMEDIATE_NAMESPACE}
     for model, sql in VIEW_SQL.items():
-        publish_sql_view(spark, model, MODEL_NAMESPACE[model], sql.format(**names))
-    stg = {name: model_table(spark, name) for name in ("stg_customers", "stg_orders", "stg_order_lines")}
+        publish_sql_view(spark, model, prefix + MODEL_NAMESPACE[model], sql.format(**names))
+    stg = {name: model_table(spark, name, prefix) for name in ("stg_customers", "stg_orders", "stg_order_lines")}
     fct = m.fct_orders_from_staged(stg["stg_orders"], stg["stg_order_lines"], stg["stg_customers"])
-    dim = m.dim_customers(stg["stg_customers"], model_table(spark, "int_customer_orders_summary"))
-    ensure_namespace(spark, MARTS_NAMESPACE)
-    written = _write_all({"fct_orders": (fct, MARTS_NAMESPACE), "dim_customers": (dim, MARTS_NAMESPACE)})
-    mart = m.mart_sales_daily(model_table(spark, "fct_orders"))
+    dim = m.dim_customers(stg["stg_customers"], model_table(spark, "int_customer_orders_summary", prefix))
+    ensure_namespace(spark, marts_namespace)
+    written = _write_all({"fct_orders": (fct, marts_namespace), "dim_customers": (dim, marts_namespace)})
+    mart = m.mart_sales_daily(model_table(spark, "fct_orders", prefix))
     views = [name for name, kind, _ in MODELS if kind == "view"]
     view_counts = _union(
-        [model_table(spark, v).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(v).alias("model"), "rows") for v in views]
+        [model_table(spark, v, prefix).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(v).alias("model"), "rows") for v in views]
     )
     with ThreadPoolExecutor(max_workers=2) as pool:
-        mart_written = pool.submit(write_table, mart, "mart_sales_daily", MARTS_NAMESPACE)
+        mart_written = pool.submit(write_table, mart, "mart_sales_daily", marts_namespace)
         counted = pool.submit(view_counts.collect)
         written["mart_sales_daily"] = mart_written.result()[1]
         written.update({r["model"]: r["rows"] for r in counted.result()})
-    rows = [(model, kind, namespace, written[model]) for model, kind, namespace in MODELS]
+    rows = [(model, kind, prefix + namespace, written[model]) for model, kind, namespace in MODELS]
     return _report(spark, rows, "model string, kind string, namespace string, rows bigint")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 import duckdb
 import pytest
 from conftest import assert_same_rows, spark_rows
@@ -50,3 +52,18 @@ def test_arrival_follows_writing_time_not_file_names(spark, tmp_path):
         os.utime(file, (written, written))
     rows = arrivals.late_rows(spark.read.parquet(str(tmp_path)), "t").collect()
     assert sorted((r["t"].day, r["before"] and r["before"].day) for r in rows if r["late"]) == [(5, 9), (8, 10)]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf01"])
+def test_unusual_days_match_sql(spark, folder, request):
+    source = request.getfixturevalue(folder)
+    result = arrivals.unusual_order_days(spark, source)
+    assert_same_rows(spark_rows(result), duck_rows(source, arrivals.UNUSUAL_ORDER_DAYS_SQL))
+
+
+def test_missing_and_doubled_loads_are_unusual(spark):
+    """Two orders a day; then a day without any, one at the bound (4) and one beyond it (5)."""
+    counts = [2, 2, 2, 2, 0, 4, 5]
+    rows = [("UK", datetime(2023, 1, day + 1, 9)) for day, n in enumerate(counts) for _ in range(n)]
+    found = arrivals.unusual_days(spark.createDataFrame(rows, "country string, placed_at timestamp_ntz"), window=4)
+    assert sorted(spark_rows(found)) == [(date(2023, 1, 5), "UK", 0, 2.0, "low"), (date(2023, 1, 7), "UK", 5, 2.0, "high")]
