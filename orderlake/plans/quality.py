@@ -17,8 +17,7 @@ from orderlake.operators import checks
 from orderlake.operators import pricing as pr
 from orderlake.plans.staged import STAGING_CTES, staged, staged_all, with_ctes
 from orderlake.sources.extracts import read_entity, read_extracts, read_rates
-from orderlake.session import ensure_checkpoint_dir
-from orderlake.sources.tables import publish_table
+from orderlake.sources.tables import publish_table, stored
 
 QUALITY_NAMESPACE = "QUALITY"
 
@@ -352,13 +351,18 @@ ORDER_RULES = [
 
 
 def flag_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Staged orders with ``reasons``: the sorted names of the rules each row breaks."""
+    """Staged orders with ``reasons``: the sorted names of the rules each row breaks.
+
+    The customers' times and the repeated order ids are stored before they are
+    joined: Spark splits a customer with very many orders only between plain inputs.
+    """
     known = customers.where(F.col("customer_id").isNotNull()).groupBy(F.col("customer_id").alias("_cid")).agg(
         F.max("registered_at").alias("_latest_registration")
     )
     copies = orders.where(F.col("order_id").isNotNull()).groupBy(F.col("order_id").alias("_oid")).agg(
         F.count(F.lit(1)).alias("_copies")
     )
+    known, copies = stored(known, "known-customers"), stored(copies.where("_copies > 1"), "repeated-orders")
     joined = orders.join(known, orders["customer_id"] == F.col("_cid"), "left").join(
         copies, orders["order_id"] == F.col("_oid"), "left"
     )
@@ -371,7 +375,7 @@ def flag_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "unexpected_delivery": (status == "cancelled") & delivered_at.isNotNull(),
         "delivery_not_after_placement": delivered_at <= placed_at,
         "before_registration": placed_at < F.col("_latest_registration"),
-        "duplicate_order": F.col("_copies") > 1,
+        "duplicate_order": F.col("_oid").isNotNull(),
     }
     reasons = F.array_sort(
         F.filter(
@@ -385,13 +389,12 @@ def flag_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def quarantine_bad_orders(spark: SparkSession, source_dir: str, namespace: str = QUALITY_NAMESPACE) -> DataFrame:
     """Write clean orders to ``ORDERS_CLEAN`` and failing ones to ``ORDERS_QUARANTINE``; return the quarantine.
 
-    The rule flags are computed once and checkpointed to the shared folder, so
+    The rule flags are computed once and stored in the shared folder, so
     the two writes do not recompute the joins; clean and quarantined rows
     together are all rows.
     """
     s = staged_all(spark, source_dir, ["orders", "customers"])
-    ensure_checkpoint_dir(spark)
-    flagged = flag_orders(s["orders"], s["customers"]).checkpoint(eager=True)
+    flagged = stored(flag_orders(s["orders"], s["customers"]), "flagged-orders")
     clean = flagged.where(F.size("reasons") == 0).drop("reasons")
     publish_table(clean, "orders_clean", namespace)
     return publish_table(flagged.where(F.size("reasons") > 0), "orders_quarantine", namespace)

@@ -7,6 +7,7 @@ back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -65,6 +66,12 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """The shared folder where ``job`` keeps its state for ``source_dir``; the same one in every session."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/{job}/{source}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``DataFrame.checkpoint`` at the shared folder if the context has no folder yet."""
     current = spark.sparkContext.getCheckpointDir()

@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.session import new_run_dir
+from orderlake.session import job_dir
 from orderlake.sources.extracts import normalize_raw
 from orderlake.sources.tables import ensure_namespace, qualified_name
 from orderlake.streaming.sources import entity_stream
 
-
-STREAM_NAMESPACE = "RAW_STREAM"
+RAW_NAMESPACE = "RAW"
 
 
 def start_ingest(
@@ -59,17 +58,17 @@ def register_table(spark: SparkSession, table_dir: str, name: str, namespace: st
 
 
 def stream_ingest_orders(
-    spark: SparkSession, source_dir: str, run_dir: str | None = None, namespace: str = STREAM_NAMESPACE
+    spark: SparkSession, source_dir: str, run_dir: str | None = None, namespace: str = RAW_NAMESPACE
 ) -> DataFrame:
     """Ingest the orders extract as a stream into the raw ORDERS table; return its content.
 
     ``run_dir`` holds the table's files and the checkpoint; running again with
-    the same folder resumes from the checkpoint. Without it a fresh folder
-    under the shared checkpoint folder is used. The table is registered as
-    ``NAMESPACE.ORDERS``, apart from the batch loader's RAW tables, whose full
-    overwrites would remove the stream's commit log.
+    the same folder goes on from the last run. Without it the source has a
+    folder of its own under the shared checkpoint folder. ``RAW.ORDERS``, which
+    the models read, then points at the streamed table; a batch load points it
+    at its own files again and leaves the stream's alone.
     """
-    run_dir = (run_dir or new_run_dir(spark, "stream_ingest_orders")).rstrip("/")
+    run_dir = (run_dir or job_dir(spark, "stream_ingest_orders", source_dir)).rstrip("/")
     table_dir, checkpoint = f"{run_dir}/ORDERS", f"{run_dir}/_checkpoint"
     query = start_ingest(spark, source_dir, table_dir, checkpoint)
     query.awaitTermination()

@@ -2,29 +2,18 @@
 
 Each staged row becomes test events: one per NULL in a not-null column, one
 per value of a unique column, one per value outside an accepted list. A
-stateful operator (``applyInPandasWithState``) keyed by (model, test,
-column, value) keeps a small count per key in Spark's state store and emits
-only changes of the failure count:
-
-* not_null: every event is a failure (these keys carry no state and are
-  split by input partition, so a column full of NULLs is not one hot key);
-* unique: a value fails once, when its count first reaches 2, so a value
-  repeated across batches counts as a duplicate;
-* accepted_values: a value fails once, when first seen.
-
-A micro-batch sink adds the changes to a running totals snapshot stored per
-batch id, so a replayed batch replaces its own snapshot.
+streaming aggregate counts the events of each (model, test, column, value) in
+Spark's state store; tasks count first, so a hot value is one small number per
+task. Each micro-batch stores the changed counts that are failures (values of
+unique columns seen twice or more, and all other events) under its batch id, so
+a replayed batch replaces its own. A report takes each value's newest count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderlake.operators import checks
@@ -32,19 +21,12 @@ from orderlake.operators import staging as stg
 from orderlake.plans.quality import ACCEPTED_VALUES, NOT_NULL_COLUMNS, UNIQUE_COLUMNS
 from orderlake.plans.refresh import DEFAULT_SUITE, suite_sql
 from orderlake.plans.staged import STAGING_CTES, with_ctes
-from orderlake.session import new_run_dir
+from orderlake.session import job_dir
 from orderlake.streaming.sources import BATCH, entity_stream
 
 MODELS = {"stg_orders": "orders", "stg_order_lines": "order_lines", "stg_payments": "payments"}
-TOTALS_SCHEMA = StructType(
-    [
-        StructField("model", StringType()),
-        StructField("test", StringType()),
-        StructField("column", StringType()),
-        StructField("failures", LongType()),
-    ]
-)
 EVENT_KEY = ["model", "test", "column", "value"]
+COUNT_SCHEMA = StructType([*[StructField(c, StringType()) for c in EVENT_KEY], StructField("rows", LongType())])
 
 
 def tests_for(model: str) -> list[tuple[str, str, str]]:
@@ -59,37 +41,20 @@ STREAMED_TESTS = [t for model in MODELS for t in tests_for(model)]
 _ACCEPTED = {(model, c): values for model, cols in ACCEPTED_VALUES.items() for c, values in cols.items()}
 
 
-def count_failures(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the change in failures caused by this key's new events."""
-    model, test, column, _ = key
-    seen = state.get[0] if state.exists else 0
-    arrived = sum(len(pdf) for pdf in batches)
-    if test == "not_null":
-        delta = arrived
-    elif test == "unique":
-        delta = 1 if seen < 2 <= seen + arrived else 0
-        state.update((min(seen + arrived, 2),))
-    else:
-        delta = 1 if seen == 0 and arrived > 0 else 0
-        state.update((1,))
-    if delta:
-        yield pd.DataFrame({"model": [model], "test": [test], "column": [column], "failures": [delta]})
+def failing(counts: DataFrame) -> DataFrame:
+    """The event counts that are failures: a value of a unique column fails from its second row on."""
+    return counts.where((F.col("test") != "unique") | (F.col("rows") > 1))
 
 
-def read_totals(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
-    """The latest totals snapshot (of batches before ``before`` if given)."""
-    schema = StructType(TOTALS_SCHEMA.fields + [StructField(BATCH, LongType())])
-    snaps = spark.read.schema(schema).parquet(f"{state_dir}/totals")
-    if before is not None:
-        snaps = snaps.where(F.col(BATCH) < before)
-    latest = snaps.agg(F.max(BATCH).alias("_latest"))
-    return snaps.join(latest, snaps[BATCH] == latest["_latest"]).select(*TOTALS_SCHEMA.fieldNames())
+def save_failing(counts: DataFrame, batch_id: int, state_dir: str) -> None:
+    failing(counts).write.mode("overwrite").parquet(f"{state_dir}/failing/{BATCH}={batch_id}")
 
 
-def add_changes(changes: DataFrame, batch_id: int, state_dir: str) -> None:
-    previous = read_totals(changes.sparkSession, state_dir, before=batch_id)
-    totals = previous.unionByName(changes).groupBy("model", "test", "column").agg(F.sum("failures").alias("failures"))
-    totals.coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/totals/{BATCH}={batch_id}")
+def read_failures(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Failures per test: rows for not_null, distinct values for the others."""
+    newest = spark.read.schema(COUNT_SCHEMA).parquet(f"{state_dir}/failing").groupBy(*EVENT_KEY).agg(F.max("rows").alias("rows"))
+    failures = F.sum(F.when(F.col("test") == "not_null", F.col("rows")).otherwise(F.lit(1)))
+    return newest.groupBy("model", "test", "column").agg(failures.alias("failures"))
 
 
 def start_quality_counts(
@@ -100,26 +65,16 @@ def start_quality_counts(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start (or resume, with the same ``state_dir``) the running test counts."""
-    spark.createDataFrame([], TOTALS_SCHEMA).write.mode("append").parquet(f"{state_dir}/totals/{BATCH}=-1")
+    spark.createDataFrame([], COUNT_SCHEMA).write.mode("overwrite").parquet(f"{state_dir}/failing/{BATCH}=-1")
     events = None
     for model, entity in MODELS.items():
         staged = stg.STAGERS[entity](entity_stream(spark, source_dir, entity, max_files_per_trigger))
         e = checks.check_events(staged, model, [(t, c, _ACCEPTED.get((model, c))) for _, t, c in tests_for(model)])
         events = e if events is None else events.unionByName(e)
-    # Not-null events keep no state, so they are keyed by input partition: the
-    # NULLs of one column spread over many tasks instead of one.
-    salt = F.concat(F.lit("partition-"), F.spark_partition_id().cast("string"))
-    events = events.withColumn("value", F.when(F.col("test") == "not_null", salt).otherwise(F.col("value")))
-    changes = events.groupBy(*EVENT_KEY).applyInPandasWithState(
-        count_failures,
-        outputStructType=TOTALS_SCHEMA,
-        stateStructType=StructType([StructField("seen", LongType())]),
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    counts = events.groupBy(*EVENT_KEY).agg(F.count(F.lit(1)).alias("rows"))
     writer = (
-        changes.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: add_changes(df, batch_id, state_dir))
+        counts.writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: save_failing(df, batch_id, state_dir))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -131,7 +86,7 @@ def quality_report(spark: SparkSession, state_dir: str) -> DataFrame:
     tests = spark.createDataFrame(
         [(i, *t) for i, t in enumerate(STREAMED_TESTS)], "position int, model string, test string, column string"
     )
-    totals = read_totals(spark, state_dir)
+    totals = read_failures(spark, state_dir)
     failures = F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
     return (
         tests.join(totals, ["model", "test", "column"], "left")
@@ -150,8 +105,11 @@ def quality_report(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def stream_quality_counts(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Run the test-count stream over everything that has arrived; return the counts."""
-    state_dir = (state_dir or new_run_dir(spark, "stream_quality_counts")).rstrip("/")
+    """Run the test-count stream over everything that has arrived; return the counts.
+
+    Goes on from the last run over the same source, unless given another ``state_dir``.
+    """
+    state_dir = (state_dir or job_dir(spark, "stream_quality_counts", source_dir)).rstrip("/")
     start_quality_counts(spark, source_dir, state_dir).awaitTermination()
     return quality_report(spark, state_dir)
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType,
 from orderlake.functions.money import CENTS
 from orderlake.operators import staging as stg
 from orderlake.schemas import ENTITY_SCHEMAS
-from orderlake.session import new_run_dir
+from orderlake.session import job_dir
 from orderlake.streaming.sources import entity_rows, entity_stream, read_state, save_batch, tagged_union
 
 ENTITIES = ("payments", "order_lines")
@@ -103,7 +103,10 @@ def start_payment_reconciliation(
 
 
 def stream_payment_reconciliation(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Run the reconciliation stream over everything that has arrived; return the flagged payments."""
-    state_dir = (state_dir or new_run_dir(spark, "stream_payment_reconciliation")).rstrip("/")
+    """Run the reconciliation stream over everything that has arrived; return the flagged payments.
+
+    Goes on from the last run over the same source, unless given another ``state_dir``.
+    """
+    state_dir = (state_dir or job_dir(spark, "stream_payment_reconciliation", source_dir)).rstrip("/")
     start_payment_reconciliation(spark, source_dir, state_dir).awaitTermination()
     return read_reconciliation(spark, state_dir)

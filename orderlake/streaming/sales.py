@@ -33,7 +33,7 @@ from pyspark.sql.types import (
 from orderlake.operators import models as m
 from orderlake.operators import staging as stg
 from orderlake.schemas import ENTITY_SCHEMAS
-from orderlake.session import new_run_dir
+from orderlake.session import job_dir
 from orderlake.streaming.sources import entity_rows, entity_stream, read_state, save_batch, tagged_union
 
 ENTITIES = ("orders", "order_lines", "customers")
@@ -113,7 +113,10 @@ def start_sales_daily(
 
 
 def stream_sales_daily(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Run the daily-mart stream over everything that has arrived; return the mart."""
-    state_dir = (state_dir or new_run_dir(spark, "stream_sales_daily")).rstrip("/")
+    """Run the daily-mart stream over everything that has arrived; return the mart.
+
+    Goes on from the last run over the same source, unless given another ``state_dir``.
+    """
+    state_dir = (state_dir or job_dir(spark, "stream_sales_daily", source_dir)).rstrip("/")
     start_sales_daily(spark, source_dir, state_dir).awaitTermination()
     return read_mart(spark, state_dir)

@@ -64,3 +64,32 @@ def test_hot_order_is_folded_before_the_shuffle(spark, skewed):
     exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(order_id" in line]
     # Printed top-down: the partial aggregate of the lines is below (after) an exchange on order_id.
     assert partial and exchanges and max(partial) > min(exchanges)
+
+
+def test_orders_of_a_hot_customer_are_split(spark, sf01):
+    """Half of all orders, read from several files, belong to one customer."""
+    folder = tempfile.mkdtemp(prefix="orderlake-hot-customer-") + "/orders"
+    half = F.pmod(F.xxhash64(F.col("order_id")), F.lit(2)) == 0
+    orders = quality.staged(spark, sf01, "orders").withColumn("customer_id", F.when(half, F.lit("hot")).otherwise(F.col("customer_id")))
+    orders.repartition(8).write.parquet(folder)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.files.openCostInBytes": "64m",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        flagged = quality.flag_orders(spark.read.parquet(folder), quality.staged(spark, sf01, "customers"))
+        rows = flagged.collect()
+        plan = flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert "SortMergeJoin(skew=true)" in plan
+    assert len(rows) == orders.count()

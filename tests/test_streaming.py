@@ -7,11 +7,13 @@ import os
 import shutil
 import tempfile
 
+import duckdb
 import pytest
 from conftest import assert_same_rows, spark_rows
 
 from orderlake.plans import marts, quality, refresh
 from orderlake.schemas import EXTRACT_NAMES
+from orderlake.session import job_dir
 from orderlake.sources.extracts import normalize_raw, read_entity
 from orderlake.streaming import ingest, reconcile, sales
 from orderlake.streaming import quality as stream_quality
@@ -70,7 +72,7 @@ def test_stream_ingest_job(spark, sf001):
     result = ingest.stream_ingest_orders(spark, sf001)
     expected = spark_rows(normalize_raw(read_entity(spark, sf001, "orders")))
     assert_same_rows(spark_rows(result), expected)
-    assert_same_rows(spark_rows(spark.table("RAW_STREAM.ORDERS")), expected)
+    assert_same_rows(spark_rows(spark.table("RAW.ORDERS")), expected)
 
 
 def test_sales_daily_stream_equals_batch_mart(spark, split_source):
@@ -127,3 +129,23 @@ def test_streams_stay_exact_with_frequent_compaction(spark, split_source, monkey
     assert_same_rows(spark_rows(result), spark_rows(marts.mart_sales_daily(spark, live, store=False)))
     rec, live = _run_in_two_parts(spark, split_source, reconcile.start_payment_reconciliation, reconcile.read_reconciliation)
     assert_same_rows(spark_rows(rec), spark_rows(quality.payment_reconciliation(spark, live)))
+
+
+def test_a_second_run_goes_on_from_the_first(spark, split_source):
+    live = tempfile.mkdtemp(prefix="orderlake-live-")
+    for files in (1, PIECES):
+        _arrive(split_source, live, files)
+        ingested = ingest.stream_ingest_orders(spark, live)
+        counts = stream_quality.stream_quality_counts(spark, live)
+    assert_same_rows(spark_rows(ingested), spark_rows(normalize_raw(read_entity(spark, live, "orders"))))
+    assert_same_rows(spark_rows(counts), duck_counts(split_source))
+    state = job_dir(spark, "stream_quality_counts", live)
+    assert len(glob.glob(f"{state.removeprefix('file:')}/failing/batch=*")) == 3  # one to begin with, one per run
+
+
+def duck_counts(folder: str) -> list[tuple]:
+    sql = stream_quality.STREAM_QUALITY_COUNTS_SQL
+    con = duckdb.connect()
+    for name in EXTRACT_NAMES.values():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet/*.parquet')")
+    return con.execute(sql).fetchall()
