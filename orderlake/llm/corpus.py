@@ -1,12 +1,10 @@
-"""Reading a corpus and keeping intermediate tables."""
+"""Reading a corpus."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.session import new_run_dir
-
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
@@ -18,14 +16,3 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.col(id_col).cast("long").alias("doc_id"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
     )
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new folder of the cluster's shared storage and read it back.
-
-    Cuts lineage so that a lost executor costs only its own tasks, and gives
-    later joins plain inputs that adaptive execution can split when skewed.
-    """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
