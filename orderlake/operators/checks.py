@@ -9,6 +9,7 @@ semi joins, which AQE can split when one key is skewed.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -193,12 +194,12 @@ def check_schema(df: DataFrame, expected: StructType) -> list[tuple[str, str, st
 
 
 def check_events(df: DataFrame, model: str, tests: list[tuple[str, str, object]]) -> DataFrame:
-    """(model, test, column, value, is_parent) events of one table, from one scan.
+    """(model, test, column, value) events of one table, from one scan.
 
     For each row: one event per NULL in a ``not_null`` column (value NULL),
     one per non-NULL value of a ``unique`` column, one per non-NULL value of an
     ``accepted_values`` column outside its list. ``tests`` holds (test, column,
-    accepted list or None). is_parent is false.
+    accepted list or None).
     """
     events = []
     for test, col, arg in tests:
@@ -213,46 +214,74 @@ def check_events(df: DataFrame, model: str, tests: list[tuple[str, str, object]]
             raise ValueError(f"not a row-level test: {test}")
         events.append(F.when(cond, F.struct(F.lit(test).alias("test"), F.lit(col).alias("column"), value.alias("value"))))
     flagged = F.filter(F.array(*events), lambda e: e.isNotNull())
-    return df.select(F.explode(flagged).alias("e")).select(
-        F.lit(model).alias("model"), "e.test", "e.column", "e.value", F.lit(False).alias("is_parent")
-    )
-
-
-def relationship_events(child: DataFrame, model: str, col: str, parent: DataFrame, field: str) -> DataFrame:
-    """Events of one relationship test: each non-NULL child key, and each non-NULL parent key flagged as parent."""
-
-    def keys(df: DataFrame, name: str, is_parent: bool) -> DataFrame:
-        return df.where(F.col(name).isNotNull()).select(
-            F.lit(model).alias("model"),
-            F.lit("relationships").alias("test"),
-            F.lit(col).alias("column"),
-            F.col(name).cast("string").alias("value"),
-            F.lit(is_parent).alias("is_parent"),
-        )
+    return df.select(F.explode(flagged).alias("e")).select(F.lit(model).alias("model"), "e.*")
 
-    return keys(child, col, False).unionByName(keys(parent, field, True))
 
+def count_failures(tables: dict[str, DataFrame], tests: list[tuple[str, str, str, object]]) -> DataFrame:
+    """Failures of each test ``(model, test, column, argument)``: ``model, test, column, failures`` in the given order.
 
-def event_failures(events: DataFrame) -> DataFrame:
-    """Failures per (model, test, column) from test events, with one shuffle.
+    not_null: rows with NULL; unique: distinct non-NULL values on more than one
+    row; accepted_values (argument: the list): distinct non-NULL values outside
+    it; relationships (argument: parent model and column): rows whose non-NULL
+    value no parent row has.
 
-    not_null: events; unique: distinct values with more than one event;
-    accepted_values: distinct values; relationships: child events whose value
-    has no parent event. Repeated values are folded map-side first, so a hot
-    key costs one row per task.
+    Each table is read once. A key travels once, as a small number and its
+    value, for all tests on it: its own uniqueness and every reference to it
+    meet in one group. Equal values are counted per task before the shuffle.
     """
-    per_value = events.groupBy("model", "test", "column", "value").agg(
-        F.count(F.when(~F.col("is_parent"), F.lit(1))).alias("n"),
-        F.max(F.col("is_parent").cast("int")).alias("has_parent"),
+    keys: dict[tuple[str, str], list[tuple[str, str]]] = {}  # key column -> columns that refer to it
+    for model, test, col, arg in tests:
+        if test == "unique":
+            keys.setdefault((model, col), [])
+        elif test == "relationships":
+            keys.setdefault(arg, []).append((model, col))
+    numbers = {key: i for i, key in enumerate(keys)}
+
+    sent: dict[str, list[Column]] = {}
+
+    def send(model: str, col: str, when: Column, subject: int, role: int = 0) -> None:
+        event = F.struct(F.lit(subject).alias("subject"), F.lit(role).alias("role"), F.col(col).cast("string").alias("value"))
+        sent.setdefault(model, []).append(F.when(when, event))
+
+    for key, children in keys.items():
+        for role, (model, col) in enumerate([key, *children]):
+            send(model, col, F.col(col).isNotNull(), numbers[key], role)
+    report = []
+    for i, (model, test, col, arg) in enumerate(tests):
+        subject = len(keys) + i
+        if test == "unique":
+            subject, measure = numbers[model, col], "repeated"
+        elif test == "relationships":
+            subject, measure = numbers[arg], f"orphans_{keys[arg].index((model, col)) + 1}"
+        elif test == "not_null":
+            measure = "rows"
+            send(model, col, F.col(col).isNull(), subject)
+        elif test == "accepted_values":
+            measure = "values"
+            send(model, col, ~F.col(col).isin(list(arg)), subject)
+        else:
+            raise ValueError(f"unknown test: {test}")
+        report.append((i, model, test, col, subject, measure))
+
+    events = [
+        tables[model].select(F.explode(F.array_compact(F.array(*columns))).alias("e")).select("e.*")
+        for model, columns in sent.items()
+    ]
+    roles = range(1, 1 + max(map(len, keys.values()), default=0))
+    per_value = reduce(DataFrame.unionByName, events).groupBy("subject", "value").agg(
+        *[F.count_if(F.col("role") == r).alias(f"rows_{r}") for r in [0, *roles]]
     )
-    test, n = F.col("test"), F.col("n")
-    contribution = (
-        F.when(test == "not_null", n)
-        .when(test == "unique", F.when(n > 1, F.lit(1)).otherwise(F.lit(0)))
-        .when(test == "relationships", F.when(F.col("has_parent") == 0, n).otherwise(F.lit(0)))
-        .otherwise(F.lit(1))
+    own = F.col("rows_0")
+    measures = {"rows": F.sum(own), "values": F.count_if(own > 0), "repeated": F.count_if(own > 1)}
+    measures |= {f"orphans_{r}": F.sum(F.when(own == 0, F.col(f"rows_{r}"))) for r in roles}
+    totals = per_value.groupBy("subject").agg(*[value.alias(name) for name, value in measures.items()])
+    spark = next(iter(tables.values())).sparkSession
+    return (
+        spark.createDataFrame(report, "position int, model string, test string, column string, subject int, measure string")
+        .join(totals.unpivot("subject", list(measures), "measure", "failures"), ["subject", "measure"], "left")
+        .orderBy("position")
+        .select("model", "test", "column", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
     )
-    return per_value.groupBy("model", "test", "column").agg(F.sum(contribution).cast("bigint").alias("failures"))
 
 
 def _row_digest(df: DataFrame) -> Column:

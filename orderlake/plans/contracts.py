@@ -230,36 +230,25 @@ def _schema_and_row_rules(contract: Contract, frames: dict[str, DataFrame]) -> D
     return _union(parts)
 
 
-def _keyed_failures(events: list[DataFrame]) -> DataFrame:
-    return checks.event_failures(_union(events)).select(
-        F.col("model").alias("entity"),
-        F.when(F.col("test") == "relationships", F.lit("references")).otherwise(F.col("test")).alias("rule"),
-        "column",
-        "failures",
-    )
+def _keyed_failures(contracts: list[Contract], frames: dict[str, DataFrame]) -> list[DataFrame]:
+    """Failures of the unique and reference rules whose columns the extracts have (no frame without such rules)."""
+    present = {entity: {c.lower() for c in df.columns} for entity, df in frames.items()}
+    tests = [(c.entity, "unique", col, None) for c in contracts for col in c.unique if col in present[c.entity]]
+    tests += [
+        (c.entity, "relationships", col, parent)
+        for c in contracts
+        for col, parent in c.references.items()
+        if col in present[c.entity] and parent[1] in present.get(parent[0], ())
+    ]
+    if not tests:
+        return []
+    rule = F.when(F.col("test") == "relationships", F.lit("references")).otherwise(F.col("test"))
+    return [checks.count_failures(frames, tests).select(F.col("model").alias("entity"), rule.alias("rule"), "column", "failures")]
 
 
 def check_contract(contract: Contract, frames: dict[str, DataFrame]) -> DataFrame:
     """Failures of one entity's contract: schema problems, then each rule."""
-    parts = [_schema_and_row_rules(contract, frames)]
-    events = keyed_events(contract, frames)
-    if events:
-        parts.append(_keyed_failures(events))
-    return _union(parts)
-
-
-def keyed_events(contract: Contract, frames: dict[str, DataFrame]) -> list[DataFrame]:
-    """Test events of a contract's unique and reference rules (see ``checks.event_failures``)."""
-    df = frames[contract.entity]
-    present = {c.lower() for c in df.columns}
-    events = []
-    unique = [("unique", col, None) for col in contract.unique if col in present]
-    if unique:
-        events.append(checks.check_events(df, contract.entity, unique))
-    for col, (parent, field_name) in contract.references.items():
-        if col in present and parent in frames:
-            events.append(checks.relationship_events(df, contract.entity, col, frames[parent], field_name))
-    return events
+    return _union([_schema_and_row_rules(contract, frames), *_keyed_failures([contract], frames)])
 
 
 def check_contracts(frames: dict[str, DataFrame], contracts: list[Contract] | None = None) -> DataFrame:
@@ -269,11 +258,7 @@ def check_contracts(frames: dict[str, DataFrame], contracts: list[Contract] | No
     every contract share one shuffle of key events.
     """
     contracts = contracts or default_contracts()
-    parts = [_schema_and_row_rules(c, frames) for c in contracts]
-    events = [e for c in contracts for e in keyed_events(c, frames)]
-    if events:
-        parts.append(_keyed_failures(events))
-    report = _union(parts)
+    report = _union([_schema_and_row_rules(c, frames) for c in contracts] + _keyed_failures(contracts, frames))
     return report.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
 
 

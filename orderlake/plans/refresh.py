@@ -234,40 +234,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def run_tests(models: dict[str, DataFrame], suite=DEFAULT_SUITE) -> DataFrame:
-    """Run a suite over built models; one row (model, test, column, failures, status) per test.
-
-    failures: rows with NULL (not_null); distinct non-NULL values on more than
-    one row (unique); distinct non-NULL values outside the list
-    (accepted_values); child rows whose non-NULL key has no parent
-    (relationships). Each model is read once for all its row-level tests;
-    one shuffle of test events (relationship keys included, folded map-side)
-    serves every test.
-    """
-    spark = next(iter(models.values())).sparkSession
-    key = ["model", "test", "column"]
-    row_level: dict[str, list[tuple[str, str, object]]] = {}
-    for model, test, col, arg in suite:
-        if test != "relationships":
-            row_level.setdefault(model, []).append((test, col, arg))
-    events = [checks.check_events(models[mo], mo, tests) for mo, tests in row_level.items()]
-    events += [
-        checks.relationship_events(models[mo], mo, col, models[ref[0]], ref[1])
-        for mo, test, col, ref in suite
-        if test == "relationships"
-    ]
-    counts = checks.event_failures(_union(events))
-    order = spark.createDataFrame(
-        [(i, mo, t, c) for i, (mo, t, c, _) in enumerate(suite)], "position int, model string, test string, column string"
-    )
-    failures = F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
-    status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))
-    return (
-        order.join(counts, key, "left")
-        .select(*key, failures.alias("failures"), "position")
-        .select(*key, "failures", status.alias("status"), "position")
-        .orderBy("position")
-        .drop("position")
-    )
+    """Run a suite over built models; one row (model, test, column, failures, status) per test, in the suite's order."""
+    counted = checks.count_failures(models, suite)
+    return counted.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
 
 
 # The suite runner under its catalogue name.
