@@ -239,10 +239,6 @@ def run_tests(models: dict[str, DataFrame], suite=DEFAULT_SUITE) -> DataFrame:
     return counted.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
 
 
-# The suite runner under its catalogue name.
-run_checks = run_tests
-
-
 def catalog_models(spark: SparkSession) -> dict[str, DataFrame]:
     """The ten built models, read by name."""
     return {name: model_table(spark, name) for name, _, _ in MODELS}
