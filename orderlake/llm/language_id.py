@@ -141,11 +141,15 @@ def labelled_samples(
     """A bounded text per language from ``lang, text`` rows, the same on every run."""
     known = labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
     parts = known.select("lang", F.substring("text", 1, sample_chars).alias("text"))
-    best = (
-        parts.select("lang", "text", F.xxhash64("text").alias("mark"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY mark, text) AS place")
+    marked = parts.withColumn("mark", F.xxhash64("text"))
+    # Copies count once; only marks are numbered, so texts move for the chosen ones alone.
+    chosen = (
+        marked.select("lang", "mark")
+        .distinct()
+        .selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY mark) AS place")
         .filter(F.col("place") <= sample_docs)
     )
+    best = marked.join(F.broadcast(chosen), ["lang", "mark"]).select("lang", "place", "text").distinct()
     rows = sorted((r["lang"], r["place"], r["text"]) for r in best.collect())
     languages = sorted({r[0] for r in rows})
     return tuple((k, "\n".join(text for lang, _, text in rows if lang == k)) for k in languages)

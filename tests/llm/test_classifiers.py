@@ -1,7 +1,7 @@
 """Languages, URLs and quality: defined results on odd rows, accuracy on rows held out."""
 
 from orderlake.llm.corpus import read_table
-from orderlake.llm.language_id import document_languages, identify_language
+from orderlake.llm.language_id import document_languages, identify_language, labelled_samples
 from orderlake.llm.quality import score_quality, train_quality
 from orderlake.llm.url_filter import judge_urls, train_url_model
 
@@ -27,6 +27,15 @@ def test_languages_of_odd_texts(docs, no_docs, texts):
     assert identify_language(no_docs, samples).count() == 0
 
 
+def test_copies_are_learnt_once(spark):
+    """One text on a third of the rows takes one place, whatever its hash."""
+    texts = [f"text number {i}" for i in range(20)]
+    for copied in texts[:3]:
+        rows = [("aa", t) for t in [*texts, *[copied] * 10]]
+        ((_, sample),) = labelled_samples(spark.createDataFrame(rows, "lang string, text string"), sample_docs=20)
+        assert sorted(sample.split("\n")) == sorted(texts)
+
+
 def test_urls(spark):
     labelled = [(f"http://{w}{i}.example.com/a{i}", y) for i in range(8) for w, y in (("casino-", 1), ("garden-", 0))]
     model = train_url_model(spark.createDataFrame([*labelled, (None, 1)], "url string, blocked int"))
