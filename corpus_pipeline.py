@@ -15,7 +15,7 @@ from orderlake.llm.corpus import read_table
 from orderlake.llm.decontamination import contamination_report
 from orderlake.llm.exact_dedup import duplicate_groups
 from orderlake.llm.near_dedup import near_duplicate_groups
-from orderlake.llm.piece_encoding import piece_digests
+from orderlake.llm.piece_encoding import encode_pieces, piece_model
 from orderlake.llm.quality import score_quality, train_quality
 from orderlake.sources.tables import stored
 
@@ -48,8 +48,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token counts and digests of the ids and the decoded text of each document."""
-    return piece_digests(docs)
+    """Token ids of each whole document, their number and the text they decode to."""
+    return encode_pieces(docs, piece_model())
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -108,7 +109,7 @@ def encode_pieces(docs: DataFrame, model_path: str, digests: bool = False) -> Da
                 if digests:
                     values = hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
                 else:
-                    values = array("i", ids).tolist(), decoded
+                    values = np.frombuffer(ids, np.int32), decoded
                 rows.append((doc_id, len(ids) // 4, *values))
             yield pd.DataFrame(rows, columns=names)
 
@@ -122,9 +123,8 @@ def encode_pieces(docs: DataFrame, model_path: str, digests: bool = False) -> Da
 
 def document_piece_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; digests show whether two runs or two models agree."""
-    return piece_digests(read_table(spark, source_dir, "documents"), tokenizer_dir)
+    return encode_pieces(read_table(spark, source_dir, "documents"), piece_model(tokenizer_dir), digests=True)
 
 
-def piece_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_pieces(docs, path, digests=True)
+def piece_model(tokenizer_dir: str | None = None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
