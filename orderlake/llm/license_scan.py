@@ -20,16 +20,15 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.corpus import id_and_text, read_table
 from orderlake.llm.decontamination import FOLD, fold_words
+from orderlake.llm.license_texts import templates
 
 #: Words per run, and neighbouring runs of which one is indexed: RUN + WINNOW - 1 equal words are always found.
 RUN, WINNOW = 3, 2
-#: Words that a notice may have more or less than its template up to any point.
+#: Words that a notice may have more or less than its template up to any point; a hundredth of a long template's.
 BAND = 8
 
-# Public license notices: license identifier and wording.
-TEMPLATES: list[tuple[str, str]] = [
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Released under the MIT License."),
+#: Openings of texts that are often quoted without the rest.
+EXCERPTS: list[tuple[str, str]] = [
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -37,32 +36,18 @@ TEMPLATES: list[tuple[str, str]] = [
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
         "Software, and to permit persons to whom the Software is furnished to do so",
     ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation",
-    ),
     (
         "BSD",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
     ),
-    ("CC0-1.0", "Licensed under CC0 1.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
 ]
+TEMPLATES = EXCERPTS + templates()
 
 
 def winnowed(ids: list[int]) -> set[int]:
@@ -72,15 +57,20 @@ def winnowed(ids: list[int]) -> set[int]:
     return {min(range(w, min(w + WINNOW, len(runs))), key=lambda i: (runs[i], -i)) for w in windows}
 
 
+def band(template: list[int]) -> int:
+    return max(BAND, len(template) // 100)
+
+
 def align(template: list[int], words: list[int], start: int) -> tuple[int, int, int]:
     """Most template words found in order near ``start``: their number, first and last place in ``words``.
 
-    Template word i is looked for at most ``BAND`` places around ``start + i``.
+    Template word i is looked for at most ``band(template)`` places around ``start + i``.
     """
+    width = band(template)
     best: dict[int, tuple[int, int, int]] = {}  # by last place looked at: (found, first place, -last place)
     for i, wanted in enumerate(template):
         row, left = {}, (0, 0, 0)
-        for j in range(max(0, start + i - BAND), min(len(words), start + i + BAND + 1)):
+        for j in range(max(0, start + i - width), min(len(words), start + i + width + 1)):
             here = max(left, best.get(j, (0, 0, 0)))
             if words[j] == wanted:
                 found, first, _ = best.get(j - 1, (0, 0, 0))
@@ -91,42 +81,72 @@ def align(template: list[int], words: list[int], start: int) -> tuple[int, int,
     return found, first, -last
 
 
+def run_keys(ids: np.ndarray) -> np.ndarray:
+    """One number for each run of ``RUN`` word numbers, which have 21 bits each."""
+    n = max(0, len(ids) - RUN + 1)
+    return sum((ids[k : k + n] << (21 * k) for k in range(RUN)), np.zeros(n, np.int64))
+
+
 class LicenseIndex:
     def __init__(self, templates: list[tuple[str, str]]) -> None:
         self.number: dict[bytes, int] = {}
         self.templates = [
             (name, [self.number.setdefault(w, len(self.number) + 1) for w in fold_words(text)]) for name, text in templates
         ]
-        self.runs: dict[tuple[int, ...], list[tuple[int, int]]] = {}
+        runs: dict[int, list[tuple[int, int]]] = {}
+        self.indexed = []
         for t, (_, ids) in enumerate(self.templates):
-            for place in sorted(winnowed(ids)):
-                self.runs.setdefault(tuple(ids[place : place + RUN]), []).append((t, place))
-
-    def candidates(self, ids: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Templates and the places where they may begin, one for all hits within half a band."""
-        strange = np.concatenate(([0], np.cumsum(ids == 0)))
-        known = np.flatnonzero(strange[RUN:] == strange[: max(0, len(strange) - RUN)]).tolist()
-        hits = sorted((t, i - place) for i in known for t, place in self.runs.get(tuple(ids[i : i + RUN].tolist()), ()))
-        last = (-1, 0)
-        for t, start in hits:
-            if t != last[0] or start > last[1] + BAND // 2:
-                last = t, start
-                yield last
+            places, keys = sorted(winnowed(ids)), run_keys(np.array(ids, np.int64)).tolist()
+            self.indexed.append(len(places))
+            for place in places:
+                runs.setdefault(keys[place], []).append((t, place))
+        self.keys = np.array(sorted(runs), np.int64)
+        self.places = [runs[k] for k in self.keys.tolist()]
+
+    def candidates(self, ids: np.ndarray, coverage: float) -> Iterator[tuple[int, int]]:
+        """Templates and the places where they may begin, one for all hits within half a band.
+
+        A missing word spoils ``RUN`` runs at most and a further word one less, so a
+        template that is covered has a least number of hits in its band.
+        """
+        keys = run_keys(ids)
+        if not len(keys) or not len(self.keys):
+            return
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        starts: dict[int, list[int]] = {}
+        for i in np.flatnonzero(self.keys[at] == keys).tolist():
+            for t, place in self.places[at[i]]:
+                starts.setdefault(t, []).append(i - place)
+        for t, found in sorted(starts.items()):
+            template = self.templates[t][1]
+            width = band(template)
+            least = self.indexed[t] - RUN * (1 - coverage) * len(template) - (RUN - 1) * width
+            if len(found) < least:
+                continue
+            found, last = np.sort(found), None
+            near = np.searchsorted(found, found + width, "right") - np.searchsorted(found, found - width)
+            for start in found[near >= least].tolist():
+                if last is None or start > last + width // 2:
+                    last = start
+                    words = ids[max(0, start - width) : start + len(template) + width]
+                    if np.isin(template, words).sum() >= coverage * len(template):
+                        yield t, start
 
     def scan(self, text: str, coverage: float) -> list[tuple[str, float, int, int]]:
         """License, share of the template found, and its first and last character (exclusive), in order of place.
 
-        Where matches overlap, the one with the most words stays.
+        Where matches overlap, the one stays that has the most words found, less those left over in template and text.
         """
         words = fold_words(text)
         ids = np.fromiter(map(self.number.get, words, repeat(0)), np.int64, len(words))
         plain, matches = None, []
-        for t, start in self.candidates(ids):
+        for t, start in self.candidates(ids, coverage):
             plain = ids.tolist() if plain is None else plain
             name, template = self.templates[t]
             found, first, last = align(template, plain, start)
             if found >= coverage * len(template):
-                matches.append((found, found / len(template), name, first, last))
+                over = len(template) - found + last + 1 - first - found
+                matches.append((found - over, found / len(template), name, first, last))
         kept: list[tuple[int, int, str, float]] = []
         taken = np.zeros(len(words), bool) if matches else None
         for _, share, name, first, last in sorted(matches, key=lambda m: (-m[0], -m[1], m[3], m[2])):

@@ -3,7 +3,8 @@
 import re
 
 from orderlake.llm.decontamination import contamination_report, find_contamination, remove_passages
-from orderlake.llm.license_scan import scan_licenses
+from orderlake.llm.license_scan import LicenseIndex, TEMPLATES, scan_licenses
+from orderlake.llm.license_texts import full_texts
 
 ITEM_SCHEMA = "item_id long, text string, doc_id int"
 
@@ -72,3 +73,21 @@ def test_license_notices(spark, docs, no_docs):
     assert texts[2][notices[2][0]["begin"] : notices[2][0]["end"]] == permission
     assert 0.85 <= notices[2][0]["coverage"] < 1
     assert scan_licenses(docs).count() == docs.count() and scan_licenses(no_docs).count() == 0
+
+
+def test_related_licenses_are_told_apart():
+    index = LicenseIndex(TEMPLATES)
+    names = lambda text: [found[0] for found in index.scan(text, 0.85)]
+    notices = {
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.": "AGPL-3.0",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-NC-SA 3.0.": "CC-BY-NC-SA-3.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    }
+    assert {text: names(f"Some words before. {text} And after.") for text in notices} == {t: [n] for t, n in notices.items()}
+    for name, text in full_texts():
+        assert names(f"Copyright by nobody.\n{text}") == [name]
