@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import duckdb
 import pytest
-from conftest import assert_same_rows, duck_rows, spark_rows
+from helpers import assert_same_rows, duck_rows, spark_rows
 
 from orderlake.plans import arrivals
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck_rows, spark_rows
+from helpers import assert_same_rows, duck_rows, spark_rows
 
 from orderlake.plans import baskets
 

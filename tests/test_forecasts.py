@@ -6,7 +6,7 @@ import math
 from datetime import datetime
 
 import pytest
-from conftest import data_root, spark_rows
+from helpers import data_root, spark_rows
 from pyspark.sql import functions as F
 
 from orderlake.plans import forecasts, reports

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import spark_rows
+from helpers import spark_rows
 
 from orderlake.plans import identities
 from orderlake.plans.staged import staged

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, spark_rows
+from helpers import assert_same_rows, spark_rows
 from pyspark.sql import functions as F
 
 from orderlake.plans import contracts, estimates, marts, quality, reports

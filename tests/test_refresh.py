@@ -7,7 +7,7 @@ import shutil
 import tempfile
 
 import pytest
-from conftest import assert_same_rows, duck_rows, spark_rows
+from helpers import assert_same_rows, duck_rows, spark_rows
 
 from orderlake.plans import marts, refresh
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
-from conftest import assert_same_rows, spark_rows
+from helpers import assert_same_rows, spark_rows
 
 from orderlake import schemas
 from orderlake.plans import reports

@@ -7,7 +7,7 @@ import shutil
 import tempfile
 
 import pandas as pd
-from conftest import assert_same_rows, spark_rows
+from helpers import assert_same_rows, spark_rows
 
 from orderlake.plans import marts, restatement
 from orderlake.schemas import EXTRACT_NAMES

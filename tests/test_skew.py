@@ -11,7 +11,7 @@ import shutil
 import tempfile
 
 import pytest
-from conftest import assert_same_rows, duck_rows, spark_rows
+from helpers import assert_same_rows, duck_rows, spark_rows
 from pyspark.sql import functions as F
 
 from orderlake.plans import marts, quality, refresh, reports

@@ -9,7 +9,7 @@ import tempfile
 
 import duckdb
 import pytest
-from conftest import assert_same_rows, spark_rows
+from helpers import assert_same_rows, spark_rows
 
 from orderlake.plans import marts, quality, refresh
 from orderlake.schemas import EXTRACT_NAMES
