@@ -13,17 +13,18 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.llm.corpus import id_and_text, read_table
 
 MARKER = "▁"
-MAX_REMEMBERED = 400_000
+#: Characters of words that a worker remembers, about 100 MB with their ids and the table itself.
+MAX_REMEMBERED_CHARS = 2_000_000
 
 
 class WordTable(dict):
@@ -45,6 +46,7 @@ class WordTable(dict):
         self.begin = array("I", [self.model.bos_id()]).tobytes()
         self.end = array("I", [self.model.eos_id()]).tobytes()
         self.runs = re.compile(" +[^ ]*").findall
+        self.chars = 0
 
     def split(self, text: str) -> list[str]:
         """The words of a text, each without its first marker; the model itself puts one before the text."""
@@ -55,9 +57,11 @@ class WordTable(dict):
 
     def learn(self, words: set[str]) -> None:
         """Segment the words that are not in the table yet, in one call."""
-        if len(self) + len(words) > MAX_REMEMBERED:
-            self.clear()  # frequent words are soon back
         new = [w for w in words if w not in self]
+        self.chars += sum(map(len, new))
+        if self.chars > MAX_REMEMBERED_CHARS:
+            self.clear()  # frequent words are soon back
+            new, self.chars = list(words), sum(map(len, words))
         encoded = self.model.encode(new, num_threads=1)
         for word, ids, decoded in zip(new, encoded, self.model.decode(encoded, num_threads=1) if new else []):
             self[word] = (array("I", ids).tobytes(), " " + decoded) if word else self.lone
@@ -72,17 +76,16 @@ class WordTable(dict):
             yield ids, "".join([e[1] for e in entries])[1:]
 
 
-def slices(texts: list[str], chars: int = 1_000_000) -> Iterator[list[str]]:
-    """Consecutive texts in lists of about ``chars`` characters."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text)
-        if size >= chars:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+def slices(texts: pa.StringArray, size: int = 1_000_000) -> Iterator[tuple[int, list[str]]]:
+    """Consecutive texts in lists of about ``size`` bytes, each with its length."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = int(np.searchsorted(ends, before + size)) + 1
+        part = texts[start:stop].to_pylist()
+        yield len(part), part
+        start = stop
 
 
 @lru_cache(maxsize=2)
@@ -100,25 +103,32 @@ def encode_pieces(docs: DataFrame, model_path: str, digests: bool = False) -> Da
     rows are encoded each. ``model_path`` must be readable on every worker.
     """
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _table(model_path)
         for batch in batches:
-            rows = []
-            encoded = chain.from_iterable(map(table.encode, slices(batch["text"].tolist())))
-            for doc_id, (ids, decoded) in zip(batch["doc_id"], encoded):
+            start = 0
+            # A slice at a time, so that a worker holds the ids and words of a few texts only.
+            for n, texts in slices(batch["text"]):
+                encoded = list(table.encode(texts))
+                lengths = np.array([len(ids) // 4 for ids, _ in encoded])
                 if digests:
-                    values = hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
+                    values = [
+                        pa.array([hashlib.sha256(ids).hexdigest() for ids, _ in encoded]),
+                        pa.array([hashlib.sha256(decoded.encode()).hexdigest() for _, decoded in encoded]),
+                    ]
                 else:
-                    values = np.frombuffer(ids, np.int32), decoded
-                rows.append((doc_id, len(ids) // 4, *values))
-            yield pd.DataFrame(rows, columns=names)
+                    ends = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+                    ids = np.frombuffer(b"".join([ids for ids, _ in encoded]), np.int32)
+                    values = [pa.ListArray.from_arrays(ends, ids), pa.array([decoded for _, decoded in encoded])]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(start, n), pa.array(lengths), *values], names)
+                start += n
 
     kinds = (
         ["ids_sha256 string", "decoded_sha256 string"] if digests else ["ids array<int>", "decoded string"]
     )
     schema = ["doc_id long", "n_tokens long", *kinds]
     names = [s.split()[0] for s in schema]
-    return id_and_text(docs).mapInPandas(encode, ", ".join(schema))
+    return id_and_text(docs).mapInArrow(encode, ", ".join(schema))
 
 
 def document_piece_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import new_run_dir
+
 GRAM_SIZES = (3, 4, 5)
 FEATURES = 1 << 16
 
@@ -59,12 +61,18 @@ def _with_features(parts: DataFrame) -> DataFrame:
 
 
 def train_url_model(labelled: DataFrame, regularisation: float = 0.01) -> LogisticRegressionModel:
-    """Fit on ``url, blocked`` rows (1: block, 0: allow); rows with a null in either are left out."""
+    """Fit on ``url, blocked`` rows (1: block, 0: allow); rows with a null in either are left out.
+
+    The model comes back from the shared folder. A freshly fitted one keeps its training
+    summary and with it the session, which can't be sent to executors.
+    """
     host, path = url_parts(F.col("url"))
     rows = labelled.filter("url IS NOT NULL AND blocked IS NOT NULL").select(
         host.alias("host"), path.alias("path"), F.col("blocked").cast("double").alias("label")
     )
-    return LogisticRegression(regParam=regularisation, maxIter=100).fit(_with_features(rows))
+    path = new_run_dir(labelled.sparkSession, "url-model")
+    LogisticRegression(regParam=regularisation, maxIter=100).fit(_with_features(rows)).save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def judge_urls(

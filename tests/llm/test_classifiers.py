@@ -1,9 +1,12 @@
 """Languages, URLs and quality: defined results on odd rows, accuracy on rows held out."""
 
+import itertools
+
 from orderlake.llm.corpus import read_table
 from orderlake.llm.language_id import document_languages, identify_language, labelled_samples
 from orderlake.llm.quality import score_quality, train_quality
 from orderlake.llm.url_filter import judge_urls, train_url_model
+from orderlake.sources.tables import export_parquet
 
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block")]
 
@@ -59,6 +62,36 @@ def test_urls(spark):
     assert judge_urls(pages.limit(0), model).count() == 0
 
 
+def fitting_rule(url, rules):
+    """The longest rule that fits, found rule by rule: (host, path, rule, verdict)."""
+    _, mark, rest = url.partition("://")
+    cut = min([rest.find(c) for c in "?#" if c in rest], default=len(rest)) if mark else 0
+    host, slash, path = rest[:cut].partition("/")
+    host, path = "".join(c.lower() if c.isascii() else c for c in host), slash + path
+    fits = []
+    for rule, verdict in rules:
+        name, _, start = rule.partition("/")
+        labels = host.split(".")
+        if name in (".".join(labels[i:]) for i in range(len(labels))) and path.startswith("/" + start):
+            fits.append((len(rule), rule, verdict))
+    return host, path, *(max(fits)[1:] if fits else (None, None))
+
+
+def test_rules_against_each_url_and_rule(spark, tmp_path):
+    """All combinations of hosts and paths, in a session that has counted rows during a write."""
+    export_parquet(spark.range(3), str(tmp_path / "counted"))
+    hosts = ["example.net", "a.example.net", "notexample.net", "EXAMPLE.com", "x.org", "org", "net", "example.net.com", ""]
+    paths = ["", "/", "/en/", "/en", "/en/a/b", "/de/?x=/en/", "/DE/", "/fr/#", "?/de/", "#/en/", "/de/x"]
+    urls = [f"{s}{h}{p}" for s, h, p in itertools.product(["http://", "x://", "", "a://b://"], hosts, paths)]
+    rules = [*RULES, ("org/fr/", "allow"), ("example.net/en/a", "block")]
+    model = train_url_model(spark.createDataFrame([("http://bad.com", 1), ("http://good.com", 0)], "url string, blocked int"))
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for row in judge_urls(pages, model, rules).collect():
+        host, path, rule, verdict = fitting_rule(urls[row["page_id"]], rules)
+        assert (row["host"], row["path"], row["rule"]) == (host, path, rule), urls[row["page_id"]]
+        assert row["verdict"] == verdict or rule is None
+
+
 def test_quality_held_out(spark, sf01):
     documents, labels = read_table(spark, sf01, "documents"), read_table(spark, sf01, "labels")
     model = train_quality(documents, labels.filter("doc_id % 4 <> 1"))

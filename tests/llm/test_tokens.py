@@ -5,11 +5,13 @@ import os
 import random
 from array import array
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from orderlake.llm.piece_encoding import WordTable, encode_pieces
+from orderlake.llm import piece_encoding
+from orderlake.llm.piece_encoding import WordTable, encode_pieces, slices
 from orderlake.llm.token_counts import TokenCounter, count_tokens
 
 ODD = [*"aé '\n\t ▁1.Ⅷ٣字\x85\xa0　\x1c😀​ ", "<|endoftext|>", "'ll", "՘", "  ", "<s>", "word", " the"]
@@ -64,3 +66,25 @@ def test_pieces_of_documents(docs, no_docs, texts, piece_path):
         assert found[i]["n_tokens"] == digests[i]["n_tokens"] == len(ids)
         assert digests[i]["ids_sha256"] == hashlib.sha256(array("I", ids).tobytes()).hexdigest()
     assert encode_pieces(no_docs, piece_path).count() == 0
+
+
+def test_slices_keep_every_text_in_order():
+    texts = ["a" * 30, "", "bb", "c" * 5, "", "d" * 100, "e"]
+    for size in (1, 6, 30, 1000):
+        found = list(slices(pa.array(texts), size))
+        assert [t for _, part in found for t in part] == texts
+        assert all(n == len(part) for n, part in found)
+    assert list(slices(pa.array([], pa.string()))) == []
+
+
+def test_a_batch_of_very_long_texts(spark, piece_path, monkeypatch):
+    words = [f"w{i:x}" for i in range(5000)]
+    rng = random.Random(3)
+    long = [" ".join(rng.choices(words, k=300_000)) for _ in range(4)] + ["x" * 100_000]
+    table = WordTable(piece_path)
+    monkeypatch.setattr(piece_encoding, "MAX_REMEMBERED_CHARS", 1000)  # forget words between texts
+    library = sentencepiece.SentencePieceProcessor(model_file=piece_path)
+    expected = [library.encode(t, add_bos=True, add_eos=True) for t in long]
+    assert [array("I", table.encode([t]).__next__()[0]).tolist() for t in long] == expected
+    rows = encode_pieces(spark.createDataFrame(list(enumerate(long)), "doc_id long, text string").coalesce(1), piece_path)
+    assert {r["doc_id"]: r["ids"] for r in rows.collect()} == dict(enumerate(expected))
