@@ -19,9 +19,12 @@ from orderlake.functions.money import CENTS
 from orderlake.session import ensure_checkpoint_dir
 
 
-def check_not_null(df: DataFrame, col: str) -> DataFrame:
-    """Rows where ``col`` is NULL."""
-    return df.where(F.col(col).isNull())
+def check_not_null(df: DataFrame, cols: str | list[str]) -> DataFrame:
+    """Rows where a column is NULL; of several columns, one row for each that is, named in ``column``, from one scan."""
+    if isinstance(cols, str):
+        return df.where(F.col(cols).isNull())
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]))
+    return df.where(F.size(missing) > 0).select("*", F.explode(missing).alias("column"))
 
 
 def check_unique(df: DataFrame, cols: str | list[str]) -> DataFrame:

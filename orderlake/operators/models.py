@@ -16,12 +16,14 @@ Scale notes
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import day_of_week, month_and_year, truncate_date
 from orderlake.functions.money import cents_sum, money_mean, money_sum
-from orderlake.functions.segments import customer_segment
+from orderlake.functions.segments import customer_segment, default_nulls
 from orderlake.schemas import HIGH_VALUE_THRESHOLD
 
 DELIVERED = "delivered"
@@ -280,15 +282,20 @@ def fct_orders_from_staged(orders: DataFrame, lines: DataFrame, customers: DataF
     return _with_calendar(enrich_orders(orders, order_rollup(lines), customers))
 
 
-def order_models(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
-    """The enriched orders, customer summary, fact, dimension and daily mart from one plan.
+def order_models(
+    orders: DataFrame,
+    lines: DataFrame,
+    customers: DataFrame,
+    keep: Callable[[DataFrame], DataFrame] = lambda df: df,
+) -> dict[str, DataFrame]:
+    """The enriched orders, customer summary, fact, dimension and daily mart from one rollup of the lines.
 
-    All five share one rollup of the lines, so a job that needs several of
-    them aggregates the lines once.
+    ``keep`` may store the enriched orders and the summary, from which all else follows.
+    Jobs that read several of the models then aggregate the lines once.
     """
-    enriched_all = enrich_orders(orders, order_rollup(lines), customers)
+    enriched_all = keep(enrich_orders(orders, order_rollup(lines), customers))
     enriched = enriched_all.select(*ENRICHED_COLUMNS)
-    summary = int_customer_orders_summary(enriched)
+    summary = keep(int_customer_orders_summary(enriched))
     fct = _with_calendar(enriched_all)
     return {
         "int_orders_enriched": enriched,
@@ -322,11 +329,9 @@ def dim_customers(
     customers: DataFrame, summary: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD
 ) -> DataFrame:
     """Customer dimension with order behaviour and a segment (no_orders, one_time, repeat, high_value)."""
-    joined = attach_customer_summary(customers, summary)
-    zero = F.lit(0).cast("bigint")
-    total_orders = F.coalesce("total_orders", zero)
-    total_revenue = F.coalesce("total_revenue", F.lit(0.0))
-    is_repeat = F.coalesce("is_repeat_buyer", F.lit(False))
+    defaults = {"total_orders": 0, "delivered_orders": 0, "cancelled_orders": 0, "total_revenue": 0.0, "is_repeat_buyer": False}
+    joined = default_nulls(attach_customer_summary(customers, summary), defaults)
+    segment = customer_segment(F.col("total_orders"), F.col("is_repeat_buyer"), F.col("total_revenue"), threshold)
     return joined.select(
         "customer_id",
         "first_name",
@@ -341,12 +346,8 @@ def dim_customers(
         "first_order_at",
         "last_order_at",
         "days_between_first_and_last_order",
-        total_orders.alias("total_orders"),
-        F.coalesce("delivered_orders", zero).alias("delivered_orders"),
-        F.coalesce("cancelled_orders", zero).alias("cancelled_orders"),
-        total_revenue.alias("total_revenue"),
-        is_repeat.alias("is_repeat_buyer"),
-        customer_segment(total_orders, is_repeat, total_revenue, threshold).alias("customer_segment"),
+        *defaults,
+        segment.alias("customer_segment"),
     )
 
 

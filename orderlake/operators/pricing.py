@@ -18,6 +18,11 @@ from orderlake.operators.models import order_totals
 RATE = "decimal(18,6)"
 
 
+def currency_by_country(rates: DataFrame) -> dict[str, str]:
+    """The rate table's currency of each country; its size is checked before it comes to the driver."""
+    return {r["country"]: r["currency"] for r in broadcast_rates(rates).select("country", "currency").collect()}
+
+
 def with_expected_currency(df: DataFrame, rates: DataFrame, name: str = "expected_currency") -> DataFrame:
     """Add the currency that each row's country uses, NULL when the country has no rate.
 

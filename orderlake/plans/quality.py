@@ -15,40 +15,19 @@ from orderlake import schemas
 from orderlake.functions.money import CENTS
 from orderlake.operators import checks
 from orderlake.operators import pricing as pr
+from orderlake.plans.column_tests import declared
 from orderlake.plans.staged import STAGING_CTES, staged, staged_all, with_ctes
 from orderlake.sources.extracts import read_entity, read_extracts, read_rates
 from orderlake.sources.tables import publish_table, stored
 
 QUALITY_NAMESPACE = "QUALITY"
 
-# Columns the staging tests declare not null, unique, and domain-checked.
-NOT_NULL_COLUMNS: dict[str, list[str]] = {
-    "stg_customers": ["customer_id", "email", "country", "currency", "registered_at"],
-    "stg_products": ["product_id", "product_name", "category", "base_price_usd"],
-    "stg_orders": ["order_id", "customer_id", "status", "placed_at"],
-    "stg_order_lines": ["order_line_id", "order_id", "product_id", "quantity", "unit_price", "line_total"],
-    "stg_payments": ["payment_id", "order_id", "amount", "payment_method", "status"],
-}
-UNIQUE_COLUMNS: dict[str, list[str]] = {
-    "stg_customers": ["customer_id", "email"],
-    "stg_products": ["product_id"],
-    "stg_orders": ["order_id"],
-    "stg_order_lines": ["order_line_id"],
-    "stg_payments": ["payment_id"],
-}
-ACCEPTED_VALUES: dict[str, dict[str, list]] = {
-    "stg_customers": {"country": schemas.COUNTRIES, "currency": schemas.CURRENCIES},
-    "stg_products": {"category": schemas.CATEGORIES, "is_active": [True]},
-    "stg_orders": {"status": schemas.ORDER_STATUSES},
-    "stg_payments": {"payment_method": schemas.PAYMENT_METHODS, "status": schemas.PAYMENT_STATUSES},
-}
-# (child model, child column, parent model, parent column)
-RELATIONSHIPS: list[tuple[str, str, str, str]] = [
-    ("stg_orders", "customer_id", "stg_customers", "customer_id"),
-    ("stg_order_lines", "order_id", "stg_orders", "order_id"),
-    ("stg_order_lines", "product_id", "stg_products", "product_id"),
-    ("stg_payments", "order_id", "stg_orders", "order_id"),
-]
+# Columns the staging tests declare not null, unique and domain-checked, and their references.
+NOT_NULL_COLUMNS: dict[str, list[str]] = {model: list(columns) for model, columns in declared("not_null").items()}
+UNIQUE_COLUMNS: dict[str, list[str]] = {model: list(columns) for model, columns in declared("unique").items()}
+ACCEPTED_VALUES: dict[str, dict[str, list]] = declared("accepted_values")
+# Inactive products are no failed test, but the report names them.
+REPORTED_VALUES = ACCEPTED_VALUES | {"stg_products": ACCEPTED_VALUES["stg_products"] | {"is_active": [True]}}
 _MODEL_ENTITY = {
     "stg_customers": "customers",
     "stg_products": "products",
@@ -76,30 +55,13 @@ def _text(c: Column | str) -> Column:
 # ---------------------------------------------------------------- declared staging tests
 
 
-def null_rows(df: DataFrame, model: str, cols: list[str]) -> DataFrame:
-    """(model, column, row_id) for each row and listed column holding NULL; one scan of ``df``."""
-    flagged = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]), lambda x: x.isNotNull())
-    any_null = F.lit(False)
-    for c in cols:
-        any_null = any_null | F.col(c).isNull()
-    return df.where(any_null).select(
-        F.lit(model).alias("model"), F.explode(flagged).alias("column"), _text(df.columns[0]).alias("row_id")
-    )
-
-
 def null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every staged row holding NULL in a column the staging tests declare not null."""
     models = _staged_models(spark, source_dir, NOT_NULL_COLUMNS)
-    return _union([null_rows(models[m], m, cols) for m, cols in NOT_NULL_COLUMNS.items()])
-
-
-def keyed_values(models: dict[str, DataFrame], columns: dict[str, list[str]]) -> DataFrame:
-    """(model, column, value) for every non-NULL value of the listed columns, as text."""
     return _union(
         [
-            models[m].where(F.col(c).isNotNull()).select(F.lit(m).alias("model"), F.lit(c).alias("column"), _text(c).alias("value"))
-            for m, cols in columns.items()
-            for c in cols
+            checks.check_not_null(models[m], cols).select(F.lit(m).alias("model"), "column", _text(models[m].columns[0]).alias("row_id"))
+            for m, cols in NOT_NULL_COLUMNS.items()
         ]
     )
 
@@ -107,48 +69,43 @@ def keyed_values(models: dict[str, DataFrame], columns: dict[str, list[str]]) ->
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every value of a declared unique staging column found on more than one row, with its row count."""
     models = _staged_models(spark, source_dir, UNIQUE_COLUMNS)
-    values = keyed_values(models, UNIQUE_COLUMNS)
-    return values.groupBy("model", "column", "value").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+    values = [
+        models[m].select(F.lit(m).alias("model"), F.lit(c).alias("column"), _text(c).alias("value"))
+        for m, cols in UNIQUE_COLUMNS.items()
+        for c in cols
+    ]
+    return checks.check_unique(_union(values), ["model", "column", "value"]).withColumnRenamed("count", "rows")
 
 
-def outside_values(models: dict[str, DataFrame], accepted: dict[str, dict[str, list]]) -> DataFrame:
-    """(model, column, value) for every non-NULL value outside its accepted list."""
+def unexpected_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct value of a domain-checked staging column outside its accepted list, with its row count."""
+    models = _staged_models(spark, source_dir, REPORTED_VALUES)
     return _union(
         [
-            models[m]
-            .where(F.col(c).isNotNull() & ~F.col(c).isin(values))
-            .select(F.lit(m).alias("model"), F.lit(c).alias("column"), _text(c).alias("value"))
-            for m, cols in accepted.items()
+            checks.check_accepted_values(models[m], c, values).select(
+                F.lit(m).alias("model"), F.lit(c).alias("column"), _text(c).alias("value"), F.col("count").alias("rows")
+            )
+            for m, cols in REPORTED_VALUES.items()
             for c, values in cols.items()
         ]
     )
 
 
-def unexpected_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every distinct value of a domain-checked staging column outside its accepted list, with its row count."""
-    models = _staged_models(spark, source_dir, ACCEPTED_VALUES)
-    return (
-        outside_values(models, ACCEPTED_VALUES)
-        .groupBy("model", "column", "value")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-
-
 def broken_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every staged child row whose non-NULL foreign key matches no parent row."""
     models = _staged_models(spark, source_dir, _MODEL_ENTITY)
-    frames = []
-    for child, col, parent, field in RELATIONSHIPS:
-        broken = checks.check_relationship(models[child], col, models[parent], field)
-        frames.append(
-            broken.select(
+    return _union(
+        [
+            checks.check_relationship(models[child], col, models[parent], field).select(
                 F.lit(child).alias("child_model"),
                 F.lit(col).alias("child_column"),
                 _text(models[child].columns[0]).alias("child_id"),
                 _text(col).alias("missing_value"),
             )
-        )
-    return _union(frames)
+            for child, columns in declared("relationships").items()
+            for col, (parent, field) in columns.items()
+        ]
+    )
 
 
 # ---------------------------------------------------------------- contract rules on staged rows
@@ -177,12 +134,14 @@ def currency_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer and order rows whose currency is not their country's, or whose country has no rate."""
     s = staged_all(spark, source_dir, ["customers", "orders"])
     rates = read_rates(spark, source_dir)
+    currencies = pr.currency_by_country(rates)
     frames = []
     for model, df, key in [("stg_customers", s["customers"], "customer_id"), ("stg_orders", s["orders"], "order_id")]:
-        expected = pr.with_expected_currency(df.select(key, "country", "currency"), rates)
-        bad = expected.where(~F.col("currency").eqNullSafe(F.col("expected_currency")) | F.col("expected_currency").isNull())
+        bad = checks.check_mapping(df.select(key, "country", "currency"), "country", "currency", currencies)
         frames.append(
-            bad.select(F.lit(model).alias("model"), F.col(key).alias("row_id"), "country", "currency", "expected_currency")
+            pr.with_expected_currency(bad, rates).select(
+                F.lit(model).alias("model"), F.col(key).alias("row_id"), "country", "currency", "expected_currency"
+            )
         )
     return _union(frames)
 
@@ -452,7 +411,7 @@ UNEXPECTED_VALUES_SQL = with_ctes(
         [
             f"SELECT '{m}' AS model, '{c}' AS \"column\", CAST({c} AS VARCHAR) AS value FROM {m} "
             f"WHERE {c} IS NOT NULL AND {c} NOT IN ({_sql_list(values)})"
-            for m, cols in ACCEPTED_VALUES.items()
+            for m, cols in REPORTED_VALUES.items()
             for c, values in cols.items()
         ]
     )
@@ -466,7 +425,8 @@ BROKEN_REFERENCES_SQL = with_ctes(
             f"SELECT '{child}' AS child_model, '{col}' AS child_column, CAST({_FIRST_COLUMN[child]} AS VARCHAR) AS child_id, "
             f"CAST({col} AS VARCHAR) AS missing_value FROM {child} c "
             f"WHERE {col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{field} = c.{col})"
-            for child, col, parent, field in RELATIONSHIPS
+            for child, columns in declared("relationships").items()
+            for col, (parent, field) in columns.items()
         ]
     ),
 )

@@ -5,8 +5,8 @@
   the five writes then run as concurrent jobs.
 * ``build_models`` publishes the five staging and two intermediate models as
   catalog views (STAGING, INTERMEDIATE) and stores the three marts (MARTS).
-  The fact and the dimension are written concurrently; the daily mart is
-  computed from the stored fact table, which cuts lineage.
+  One run aggregates the order lines once: the enriched orders are stored in
+  the shared folder, and marts, row counts and tests follow from them.
 * ``run_data_tests`` runs the 64 declared tests reading each model once: rows
   emit test events (NULLs, key values, values outside a list, child and parent
   keys) and one shuffle over all events yields every failure count.
@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.operators import checks
 from orderlake.operators import models as m
+from orderlake.plans.column_tests import DEFAULT_SUITE
 from orderlake.plans.marts import LINE_CTES
 from orderlake.plans.staged import with_ctes
 from orderlake.session import new_run_dir
 from orderlake.sources.extracts import normalize_raw, read_extracts
 from orderlake.sources.tables import export_entities as write_entities
-from orderlake.sources.tables import ensure_namespace, publish_sql_view, qualified_name, write_table
+from orderlake.sources.tables import ensure_namespace, publish_view, read_source, stored, write_table
 
 RAW_NAMESPACE = "RAW"
 STAGING_NAMESPACE = "STAGING"
@@ -139,7 +140,27 @@ FROM (SELECT {", ".join(m.CUSTOMER_KEYS)}, {named(m.CUSTOMER_COUNTS, m.CUSTOMER_
 
 def model_table(spark: SparkSession, model: str, prefix: str = "") -> DataFrame:
     """A built model, read by name from the catalog; ``prefix`` as in ``build_models``."""
-    return spark.table(qualified_name(model, prefix + MODEL_NAMESPACE[model]))
+    return read_source(spark, prefix + MODEL_NAMESPACE[model], model)
+
+
+def build(spark: SparkSession, raw_namespace: str = RAW_NAMESPACE, prefix: str = "") -> dict[str, tuple[DataFrame, int]]:
+    """Publish the seven views and store the three marts; {model: (its rows, their number)}.
+
+    The enriched orders and the customer summary are stored once for the run. The marts,
+    the counts and later tests read those instead of going through the order lines again.
+    """
+    names = {"raw": raw_namespace.upper(), "staging": prefix + STAGING_NAMESPACE, "intermediate": prefix + INTERMEDIATE_NAMESPACE}
+    views = {v: publish_view(sql.format(**names), v, prefix + MODEL_NAMESPACE[v]) for v, sql in VIEW_SQL.items()}
+    built = views | m.order_models(
+        views["stg_orders"], views["stg_order_lines"], views["stg_customers"], keep=lambda df: stored(df, "refresh")
+    )
+    ensure_namespace(spark, prefix + MARTS_NAMESPACE)
+    rows = _write_all({mart: (built[mart], prefix + MARTS_NAMESPACE) for mart, kind, _ in MODELS if kind == "table"})
+    counts = [built[v].agg(F.count("*").alias("rows")).select(F.lit(v).alias("model"), "rows") for v in views]
+    rows |= {r["model"]: r["rows"] for r in _union(counts).collect()}
+    return {
+        model: (model_table(spark, model, prefix) if kind == "table" else built[model], rows[model]) for model, kind, _ in MODELS
+    }
 
 
 def build_models(spark: SparkSession, raw_namespace: str = RAW_NAMESPACE, prefix: str = "") -> DataFrame:
@@ -147,26 +168,8 @@ def build_models(spark: SparkSession, raw_namespace: str = RAW_NAMESPACE, prefix
 
     ``prefix`` goes before the models' namespaces, to keep a second set beside the first.
     """
-    marts_namespace = prefix + MARTS_NAMESPACE
-    names = {"raw": raw_namespace.upper(), "staging": prefix + STAGING_NAMESPACE, "intermediate": prefix + INTERMEDIATE_NAMESPACE}
-    for model, sql in VIEW_SQL.items():
-        publish_sql_view(spark, model, prefix + MODEL_NAMESPACE[model], sql.format(**names))
-    stg = {name: model_table(spark, name, prefix) for name in ("stg_customers", "stg_orders", "stg_order_lines")}
-    fct = m.fct_orders_from_staged(stg["stg_orders"], stg["stg_order_lines"], stg["stg_customers"])
-    dim = m.dim_customers(stg["stg_customers"], model_table(spark, "int_customer_orders_summary", prefix))
-    ensure_namespace(spark, marts_namespace)
-    written = _write_all({"fct_orders": (fct, marts_namespace), "dim_customers": (dim, marts_namespace)})
-    mart = m.mart_sales_daily(model_table(spark, "fct_orders", prefix))
-    views = [name for name, kind, _ in MODELS if kind == "view"]
-    view_counts = _union(
-        [model_table(spark, v, prefix).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(v).alias("model"), "rows") for v in views]
-    )
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        mart_written = pool.submit(write_table, mart, "mart_sales_daily", marts_namespace)
-        counted = pool.submit(view_counts.collect)
-        written["mart_sales_daily"] = mart_written.result()[1]
-        written.update({r["model"]: r["rows"] for r in counted.result()})
-    rows = [(model, kind, prefix + namespace, written[model]) for model, kind, namespace in MODELS]
+    built = build(spark, raw_namespace, prefix)
+    rows = [(model, kind, prefix + namespace, built[model][1]) for model, kind, namespace in MODELS]
     return _report(spark, rows, "model string, kind string, namespace string, rows bigint")
 
 
@@ -178,54 +181,6 @@ def build_all_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- data tests
 
-# The default suite: (model, test, column, argument), 64 tests.
-DEFAULT_SUITE: list[tuple[str, str, str, object]] = (
-    [("stg_customers", "unique", c, None) for c in ["customer_id", "email"]]
-    + [("stg_customers", "not_null", c, None) for c in ["customer_id", "email", "country", "currency", "registered_at"]]
-    + [
-        ("stg_customers", "accepted_values", "country", schemas.COUNTRIES),
-        ("stg_customers", "accepted_values", "currency", schemas.CURRENCIES),
-        ("stg_products", "unique", "product_id", None),
-    ]
-    + [("stg_products", "not_null", c, None) for c in ["product_id", "product_name", "category", "base_price_usd"]]
-    + [("stg_products", "accepted_values", "category", schemas.CATEGORIES), ("stg_orders", "unique", "order_id", None)]
-    + [("stg_orders", "not_null", c, None) for c in ["order_id", "customer_id", "status", "placed_at"]]
-    + [
-        ("stg_orders", "accepted_values", "status", schemas.ORDER_STATUSES),
-        ("stg_orders", "relationships", "customer_id", ("stg_customers", "customer_id")),
-        ("stg_order_lines", "unique", "order_line_id", None),
-    ]
-    + [
-        ("stg_order_lines", "not_null", c, None)
-        for c in ["order_line_id", "order_id", "product_id", "quantity", "unit_price", "line_total"]
-    ]
-    + [
-        ("stg_order_lines", "relationships", "order_id", ("stg_orders", "order_id")),
-        ("stg_order_lines", "relationships", "product_id", ("stg_products", "product_id")),
-        ("stg_payments", "unique", "payment_id", None),
-    ]
-    + [("stg_payments", "not_null", c, None) for c in ["payment_id", "order_id", "amount", "payment_method", "status"]]
-    + [
-        ("stg_payments", "accepted_values", "payment_method", schemas.PAYMENT_METHODS),
-        ("stg_payments", "accepted_values", "status", schemas.PAYMENT_STATUSES),
-        ("stg_payments", "relationships", "order_id", ("stg_orders", "order_id")),
-        ("int_orders_enriched", "unique", "order_id", None),
-    ]
-    + [("int_orders_enriched", "not_null", c, None) for c in ["order_id", "customer_id", "order_total", "status"]]
-    + [
-        ("int_orders_enriched", "accepted_values", "status", schemas.ORDER_STATUSES),
-        ("int_customer_orders_summary", "unique", "customer_id", None),
-    ]
-    + [("int_customer_orders_summary", "not_null", c, None) for c in ["customer_id", "total_orders", "total_revenue"]]
-    + [("fct_orders", "unique", "order_id", None)]
-    + [("fct_orders", "not_null", c, None) for c in ["order_id", "customer_id", "status", "order_total", "placed_at"]]
-    + [("fct_orders", "accepted_values", "status", schemas.ORDER_STATUSES), ("dim_customers", "unique", "customer_id", None)]
-    + [("dim_customers", "not_null", c, None) for c in ["customer_id", "customer_segment"]]
-    + [("dim_customers", "accepted_values", "customer_segment", schemas.SEGMENTS)]
-    + [("mart_sales_daily", "not_null", c, None) for c in ["date", "country", "total_revenue"]]
-)
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -239,15 +194,10 @@ def run_tests(models: dict[str, DataFrame], suite=DEFAULT_SUITE) -> DataFrame:
     return counted.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
 
 
-def catalog_models(spark: SparkSession) -> dict[str, DataFrame]:
-    """The ten built models, read by name."""
-    return {name: model_table(spark, name) for name, _, _ in MODELS}
-
-
 def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build all models from the extracts, then run the default suite of 64 tests on them."""
-    build_all_models(spark, source_dir)
-    return run_tests(catalog_models(spark))
+    load_raw_tables(spark, source_dir)
+    return run_tests({model: rows for model, (rows, _) in build(spark).items()})
 
 
 # ---------------------------------------------------------------- freshness
@@ -290,10 +240,10 @@ def nightly_refresh(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_A
     sources are reported and leave the build in place.
     """
     load_raw_tables(spark, source_dir)
-    build_models(spark)
-    raw = {entity: spark.table(qualified_name(RAW_TABLES[entity], RAW_NAMESPACE)) for _, entity, _ in FRESHNESS_SOURCES}
+    models = {model: rows for model, (rows, _) in build(spark).items()}
+    raw = {entity: read_source(spark, RAW_NAMESPACE, RAW_TABLES[entity]) for _, entity, _ in FRESHNESS_SOURCES}
     with ThreadPoolExecutor(max_workers=2) as pool:
-        tests = pool.submit(run_tests(catalog_models(spark)).where(F.col("status") == "fail").count)
+        tests = pool.submit(run_tests(models).where(F.col("status") == "fail").count)
         freshness = pool.submit(freshness_report(raw, as_of).where(F.col("status") != "pass").count)
         failed_tests, stale = tests.result(), freshness.result()
     stages = [("load", 0), ("build", 0), ("test", failed_tests), ("freshness", stale)]

@@ -4,7 +4,6 @@ from orderlake.sources.extracts import normalize_raw, read_entity, read_extracts
 from orderlake.sources.tables import (
     ensure_namespace,
     export_parquet,
-    publish_sql_view,
     publish_table,
     publish_view,
     read_source,
@@ -15,7 +14,6 @@ __all__ = [
     "ensure_namespace",
     "export_parquet",
     "normalize_raw",
-    "publish_sql_view",
     "publish_table",
     "publish_view",
     "read_entity",

@@ -88,18 +88,19 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose ``df`` to SQL under ``name`` for this session without storing it."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
-
-def publish_sql_view(spark: SparkSession, name: str, namespace: str, sql: str) -> str:
-    """Create or replace the catalog view ``NAMESPACE.NAME`` defined by ``sql``."""
-    ensure_namespace(spark, namespace)
-    qualified = qualified_name(name, namespace)
-    spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {sql}")
-    return qualified
+def publish_view(view: DataFrame | str, name: str, namespace: str | None = None) -> DataFrame:
+    """Expose ``view`` to SQL without storing its rows, and return it as a table.
+
+    A DataFrame becomes a view of this session called ``name``. SQL text becomes, or
+    replaces, the catalog view ``NAMESPACE.NAME``, which all sessions see.
+    """
+    if isinstance(view, DataFrame):
+        view.createOrReplaceTempView(name)
+        return view.sparkSession.table(name)
+    spark, qualified = SparkSession.active(), qualified_name(name, namespace)
+    ensure_namespace(spark, qualified.split(".")[0])
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {view}")
+    return spark.table(qualified)
 
 
 def read_source(spark: SparkSession, namespace: str, table: str) -> DataFrame:

@@ -45,6 +45,15 @@ def test_build_all_models_matches_sql_and_models(spark, folder, odd, sf01):
         assert_same_rows(spark_rows(refresh.model_table(spark, name)), spark_rows(expected))
 
 
+def test_one_run_aggregates_the_lines_once(spark, sf001):
+    """Behind the staging views, nothing that a run counts, stores or tests reads the order lines again."""
+    refresh.load_raw_tables(spark, sf001)
+    lines = set(spark.table("RAW.ORDER_LINES").inputFiles())
+    built = refresh.build(spark)
+    assert {name for name, (rows, _) in built.items() if lines & set(rows.inputFiles())} == {"stg_order_lines"}
+    assert all(rows.count() == n for rows, n in built.values())
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_run_data_tests_matches_sql(spark, folder, odd, sf01):
     source = odd if folder == "odd" else sf01
