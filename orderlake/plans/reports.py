@@ -26,6 +26,7 @@ from orderlake.plans.marts import (
     build_mart_sales_daily,
 )
 from orderlake.operators.joins import broadcast_rates
+from orderlake.operators.pricing import RATE
 from orderlake.plans.staged import STAGING_CTES, staged, staged_all, with_ctes
 from orderlake.sources.extracts import read_rates
 
@@ -334,6 +335,31 @@ def monthly_revenue_usd(spark: SparkSession, source_dir: str, fct: DataFrame | N
     )
 
 
+def sales_by_level(spark: SparkSession, source_dir: str, fct: DataFrame | None = None) -> DataFrame:
+    """Delivered orders, distinct customers and revenue in USD at every level of month, country and category.
+
+    One row per combination of the levels, up to the grand total, and the values found; ``level``
+    names the grouped columns (``total`` for none). Orders are first summed per customer, so that only
+    those sums are repeated for the eight combinations. Amounts are added as exact decimals.
+    """
+    levels = ["month", "country", "category"]
+    rates = read_rates(spark, source_dir).select("currency", F.col("rate_from_usd").cast(RATE).alias("rate")).distinct()
+    in_usd = F.coalesce(cents("order_total") / F.col("rate"), F.lit(0))
+    by_customer = (
+        _delivered_fct(spark, source_dir, fct)
+        .join(broadcast_rates(rates), "currency", "left")
+        .groupBy(F.col("placed_month").alias("month"), "country", F.col("primary_category").alias("category"), "customer_id")
+        .agg(F.count("*").alias("orders"), F.sum(in_usd).alias("revenue"))
+    )
+    named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in levels])
+    return by_customer.cube(*levels).agg(
+        named.alias("level"),
+        F.sum("orders").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("revenue").cast("double").alias("revenue_usd"),
+    ).select(F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"), *levels, "orders", "customers", "revenue_usd")
+
+
 # ---------------------------------------------------------------- payments
 
 
@@ -664,3 +690,13 @@ FROM (SELECT placed_month, currency, CAST(COUNT(order_id) AS BIGINT) AS orders,
       FROM {_DELIVERED_FCT} GROUP BY placed_month, currency) m
 LEFT JOIN (SELECT DISTINCT currency, rate_from_usd FROM fx_rates) r ON m.currency = r.currency""",
 )
+
+SALES_BY_LEVEL_SQL = """
+SELECT COALESCE(NULLIF(CONCAT_WS(',', CASE WHEN GROUPING(placed_month) = 0 THEN 'month' END,
+                                 CASE WHEN GROUPING(f.country) = 0 THEN 'country' END,
+                                 CASE WHEN GROUPING(primary_category) = 0 THEN 'category' END), ''), 'total') AS level,
+       placed_month AS month, f.country AS country, primary_category AS category, COUNT(*) AS orders,
+       COUNT(DISTINCT customer_id) AS customers, SUM(COALESCE(order_total / rate_from_usd, 0)) AS revenue_usd
+FROM fct_orders f LEFT JOIN (SELECT DISTINCT currency, rate_from_usd FROM fx_rates) r ON f.currency = r.currency
+WHERE status = 'delivered'
+GROUP BY CUBE (placed_month, f.country, primary_category)"""

@@ -6,16 +6,17 @@ import glob
 import os
 import shutil
 import tempfile
+from datetime import datetime, timedelta
 
 import duckdb
 import pytest
 from helpers import assert_same_rows, spark_rows
 
 from orderlake.plans import marts, quality, refresh
-from orderlake.schemas import EXTRACT_NAMES
+from orderlake.schemas import ENTITY_SCHEMAS, EXTRACT_NAMES
 from orderlake.session import job_dir
 from orderlake.sources.extracts import normalize_raw, read_entity
-from orderlake.streaming import ingest, reconcile, sales
+from orderlake.streaming import ingest, overdue, reconcile, sales
 from orderlake.streaming import quality as stream_quality
 
 PIECES = 3
@@ -149,3 +150,45 @@ def duck_counts(folder: str) -> list[tuple]:
     for name in EXTRACT_NAMES.values():
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet/*.parquet')")
     return con.execute(sql).fetchall()
+
+
+@pytest.mark.parametrize("hours", [0, 4])
+def test_overdue_alerts_follow_the_last_rows(spark, split_source, hours):
+    """Orders and payments in three deliveries with a stop between, against a loop over all rows."""
+    start = overdue.start_overdue_payments
+    alerts, live = _run_in_two_parts(spark, split_source, start, lambda s, state: overdue.read_alerts(s, state, hours).collect())
+    order_rows, paid, now = {}, {}, []
+    for path in sorted(glob.glob(f"{live}/shop_orders.parquet/*.parquet"), key=lambda f: (os.path.getmtime(f), f)):
+        for r in duckdb.connect().execute(f"SELECT order_id, customer_id, placed_at, lower(status) FROM '{path}'").fetchall():
+            order_rows[r[0]] = r
+            now.append(r[2])
+    for order_id, at in duckdb.connect().execute(f"SELECT order_id, paid_at FROM '{live}/shop_payments.parquet/*.parquet'").fetchall():
+        paid[order_id] = min(at, paid.get(order_id, at))
+        now.append(at)
+    due = {i: r[2] + timedelta(hours=hours) for i, r in order_rows.items()}
+    expected = {
+        (i, r[1], r[2], due[i])
+        for i, r in order_rows.items()
+        if r[3] != "cancelled" and due[i] < max(now) and not (i in paid and paid[i] <= due[i])
+    }
+    assert {tuple(r) for r in alerts} == expected and len(alerts) == len(expected) > 0
+
+
+def test_alerts_are_raised_and_withdrawn(spark, tmp_path):
+    """Made-up orders: each delivery changes which of them are overdue."""
+    day = datetime(2023, 6, 1)
+    state, live = str(tmp_path / "state"), str(tmp_path / "live")
+
+    def deliver(n, orders, payments):
+        for entity, rows in (("orders", orders), ("payments", payments)):
+            schema = ENTITY_SCHEMAS[entity]
+            rows = [{f: r.get(f) for f in schema.fieldNames()} for r in rows]
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{live}/{EXTRACT_NAMES[entity]}.parquet")
+        return sorted(r["order_id"] for r in overdue.overdue_payment_alerts(spark, live, state_dir=state).collect())
+
+    order = lambda i, hour, status="delivered": {"order_id": i, "customer_id": "c", "status": status, "placed_at": day + timedelta(hours=hour)}
+    payment = lambda i, hour: {"order_id": i, "payment_id": f"p{i}", "paid_at": day + timedelta(hours=hour)}
+    assert deliver(1, [order("a", 0), order("b", 1), order("c", 1, None), order("d", 8)], [payment("x", 2)]) == ["a", "b", "c"]
+    assert deliver(2, [order("b", 1, "Cancelled")], [payment("a", 4), payment("c", 6)]) == ["c"]
+    assert deliver(3, [order("b", 1), order("e", 13)], []) == ["b", "c", "d"]
+    assert sorted(r["order_id"] for r in overdue.overdue_payment_alerts(spark, live, state_dir=state).collect()) == ["b", "c", "d"]
