@@ -13,16 +13,19 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.corpus import id_and_text, read_table
+from orderlake.sources.tables import stored
 
 WORD_BYTES = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
 #: A-Z to a-z, and every byte that is not part of a word to a blank.
 FOLD = bytes(b if b in WORD_BYTES else 32 for b in bytes(range(256)).lower())
-#: Benchmark words that one pass over the documents holds on each worker (about 1 GB at most).
-WORDS_PER_PASS = 4_000_000
+#: Benchmark words that one pass over the documents holds on each worker (about 250 MB at most).
+WORDS_PER_PASS = 1_000_000
+FOUND = "struct<n_words: bigint, hits: array<int>, items: array<string>>"
 
 
 def fold_words(text: str) -> list[bytes]:
@@ -76,14 +79,48 @@ def remove_words(text: str, hit: np.ndarray) -> str:
 
 def _passes(benchmark: DataFrame, width: int, words_per_pass: int) -> Iterator[Windows]:
     """The benchmark's windows in parts of a bounded size; an item larger than a part has one of its own."""
-    windows = Windows(width)
+    windows, first = Windows(width), True
     rows = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string").alias("text"))
     for row in rows.filter("text IS NOT NULL").toLocalIterator():
         windows.add(row["item"] or "", row["text"])
         if windows.size >= words_per_pass:
             yield windows
-            windows = Windows(width)
-    yield windows
+            windows, first = Windows(width), False
+    if windows.size or first:
+        yield windows
+
+
+def _marked(docs: DataFrame, benchmark: DataFrame, width: int, words_per_pass: int) -> DataFrame:
+    """``docs`` with what all passes have found in ``text``, as a struct in a last column of its own name.
+
+    A pass adds its hits to those before it. The result is stored before the next pass begins, so that workers
+    hold one part of the benchmark at a time.
+    """
+
+    def one_pass(docs: DataFrame, found: str, shared: Broadcast) -> DataFrame:
+        @F.pandas_udf(FOUND)
+        def scan(texts: pd.Series, before: pd.DataFrame) -> pd.DataFrame:
+            rows = []
+            for text, hits, items in zip(texts, before["hits"], before["items"]):
+                words = fold_words(text or "")
+                hit, new = shared.value.scan(words)
+                hits = np.flatnonzero(hit) if hits is None else np.union1d(hits, np.flatnonzero(hit))
+                rows.append((len(words), hits.astype(np.int32), sorted(new.union(() if items is None else items))))
+            return pd.DataFrame(rows, columns=["n_words", "hits", "items"])
+
+        return docs.withColumn(found, scan(F.col("text").cast("string"), found))
+
+    found = "found"
+    while found in docs.columns:
+        found += "_"
+    marked, shared = docs.withColumn(found, F.lit(None).cast(FOUND)), None
+    for windows in _passes(benchmark, width, words_per_pass):
+        if shared:
+            marked = stored(marked, "decontamination")
+            shared.destroy()
+        shared = docs.sparkSession.sparkContext.broadcast(windows)
+        marked = one_pass(marked, found, shared)
+    return marked
 
 
 def find_contamination(
@@ -92,58 +129,34 @@ def find_contamination(
     """The words of each document that lie in benchmark windows of ``width`` words.
 
     Returns ``doc_id, n_words, hits array<int>`` (word positions) and ``items
-    array<string>``, one row per document. An item shorter than ``width`` is one
+    array<string>``, one row per input row, repeated ids included. An item shorter than ``width`` is one
     window; an item without words, a null text and an empty table match nothing.
     Repeated items count once, an item without an id goes by the empty string. A
-    benchmark of more than ``words_per_pass`` words is matched in several passes,
-    whose hits are merged by ``doc_id``.
+    benchmark of more than ``words_per_pass`` words is matched in several passes, with the same result.
     """
-    context = docs.sparkSession.sparkContext
-
-    def one_pass(windows: Windows) -> DataFrame:
-        shared = context.broadcast(windows)
-
-        def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                rows = []
-                for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                    words = fold_words(text)
-                    hit, items = shared.value.scan(words)
-                    rows.append((doc_id, len(words), np.flatnonzero(hit).tolist(), sorted(items)))
-                yield pd.DataFrame(rows, columns=["doc_id", "n_words", "hits", "items"])
-
-        schema = "doc_id long, n_words long, hits array<int>, items array<string>"
-        return id_and_text(docs).mapInPandas(scan, schema)
+    marked = _marked(id_and_text(docs), benchmark, width, words_per_pass)
+    return marked.select("doc_id", f"{marked.columns[-1]}.*")
 
-    found = [one_pass(w) for w in _passes(benchmark, width, words_per_pass)]
-    if len(found) == 1:
-        return found[0]
-    merged = found[0]
-    for part in found[1:]:
-        merged = merged.unionByName(part)
-    union = lambda c: F.array_distinct(F.flatten(F.collect_list(c))).alias(c)
-    return merged.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), union("hits"), union("items"))
 
-
-def remove_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
-    """``docs`` with the benchmark passages cut out of their texts; other columns and clean texts stay as they are.
-
-    The benchmark must fit one pass (``WORDS_PER_PASS``).
-    """
-    windows = list(_passes(benchmark, width, WORDS_PER_PASS))
-    if len(windows) > 1 and windows[1].size:
-        raise ValueError(f"the benchmark has more than {WORDS_PER_PASS} words; remove its parts one after another")
-    shared = docs.sparkSession.sparkContext.broadcast(windows[0])
+def remove_passages(
+    docs: DataFrame, benchmark: DataFrame, width: int = 10, words_per_pass: int = WORDS_PER_PASS
+) -> DataFrame:
+    """``docs`` with the benchmark passages cut out of their texts; other columns and clean texts stay as they are."""
+    marked = _marked(docs, benchmark, width, words_per_pass)
 
     @F.pandas_udf("string")
-    def clean(texts: pd.Series) -> pd.Series:
-        def one(text: str | None) -> str | None:
-            hit = shared.value.scan(fold_words(text))[0] if text else np.zeros(0, bool)
-            return remove_words(text, hit) if hit.any() else text
-
-        return texts.map(one)
-
-    return docs.withColumn("text", clean("text"))
+    def clean(texts: pd.Series, hits: pd.Series) -> pd.Series:
+        def one(text: str | None, at: np.ndarray) -> str | None:
+            if not len(at):
+                return text
+            hit = np.zeros(len(fold_words(text)), bool)
+            hit[at] = True
+            return remove_words(text, hit)
+
+        return pd.Series([one(t, at) for t, at in zip(texts, hits)], dtype=object)
+
+    hits = F.col(f"{marked.columns[-1]}.hits")
+    return marked.withColumn("text", F.when(F.size(hits) > 0, clean("text", hits)).otherwise(F.col("text"))).select(docs.columns)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from orderlake.llm.corpus import id_and_text, read_table
 
 UNDETERMINED = "und"
-#: Labelled documents per language, and characters of each, that the automata are built from.
-SAMPLE_DOCS, SAMPLE_CHARS = 60, 600
+#: Labelled documents per language that the automata are built from, and the length up to which one may be among them.
+SAMPLE_DOCS, SAMPLE_LENGTH = 20, 8000
 #: Texts are parsed in stretches of so many letters side by side; each begins a new phrase.
 STRETCH = 512
 
@@ -136,20 +136,24 @@ def _model(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
 
 
 def labelled_samples(
-    labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS
+    labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_length: int = SAMPLE_LENGTH
 ) -> tuple[tuple[str, str], ...]:
-    """A bounded text per language from ``lang, text`` rows, the same on every run."""
+    """Whole texts of a bounded sample of ``lang, text`` rows per language, the same on every run.
+
+    The sample is drawn from the texts of at most ``sample_length`` characters, so that a worker's
+    memory is bounded; a language that has longer ones only is learnt from its shortest.
+    """
     known = labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
-    parts = known.select("lang", F.substring("text", 1, sample_chars).alias("text"))
-    marked = parts.withColumn("mark", F.xxhash64("text"))
+    over = F.greatest(F.length("text") - sample_length, F.lit(0))
+    marked = known.select("lang", "text", F.xxhash64("text").alias("mark"), over.alias("over"))
     # Copies count once; only marks are numbered, so texts move for the chosen ones alone.
     chosen = (
-        marked.select("lang", "mark")
+        marked.select("lang", "mark", "over")
         .distinct()
-        .selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY mark) AS place")
-        .filter(F.col("place") <= sample_docs)
+        .selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY over, mark) AS place")
+        .filter((F.col("place") <= sample_docs) & ((F.col("over") == 0) | (F.col("place") == 1)))
     )
-    best = marked.join(F.broadcast(chosen), ["lang", "mark"]).select("lang", "place", "text").distinct()
+    best = marked.join(F.broadcast(chosen.drop("over")), ["lang", "mark"]).select("lang", "place", "text").distinct()
     rows = sorted((r["lang"], r["place"], r["text"]) for r in best.collect())
     languages = sorted({r[0] for r in rows})
     return tuple((k, "\n".join(text for lang, _, text in rows if lang == k)) for k in languages)
@@ -160,7 +164,8 @@ def identify_language(docs: DataFrame, samples: tuple[tuple[str, str], ...]) ->
 
     Returns ``doc_id, lang_pred, score``, one row per input row. A text that is
     null or has no letter, and every text if there are no samples, is ``und``
-    with the score 0. Ties go to the language that sorts first.
+    with the score 0. Ties go to the language that sorts first. Long texts are parsed
+    in stretches of ``STRETCH`` letters, each of which begins a new phrase.
     """
 
     def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

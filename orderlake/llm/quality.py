@@ -1,50 +1,61 @@
 """Document quality by co-training two classifiers that see different things.
 
 One classifier sees a document's text, the other its metadata. Both start from
-the same labelled documents. In each round, either one labels the documents it is
-surest of for the other. At the end their scores are calibrated on labelled
+the same labelled documents. In each round, either one goes through all unlabelled documents and
+labels those it is surest of for the other. At the end their scores are calibrated on labelled
 documents kept back, and combined to score every document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.corpus import read_table
+from orderlake.sources.tables import stored
 
-#: Labelled and unlabelled documents, at most, that the classifiers are fitted on.
-MAX_LABELLED, MAX_UNLABELLED = 6000, 6000
+#: Labelled documents, at most, that the classifiers are fitted on.
+MAX_LABELLED = 6000
 BUCKETS = 16
+#: Buckets for hashed runs of three bytes, as a power of two.
+GRAM_BITS = 6
 #: Byte classes: lower case, upper case, digits, blanks, line ends, the marks of ordinary prose, other marks, beyond ASCII.
 CLASSES = np.full(256, 6)
 for _i, _bytes in enumerate([range(97, 123), range(65, 91), range(48, 58), b" \t", b"\r\n", b".,;:'\"-?()", b"", range(128, 256)]):
     CLASSES[list(_bytes)] = _i
 
 
-def text_view(text: str) -> list[float]:
-    """What the text classifier sees: kinds of characters, word lengths and repetition."""
+def text_view(text: str) -> np.ndarray:
+    """What the text classifier sees: hashed character trigrams, kinds of characters, word lengths and repetition."""
     data = text.encode()
-    shares = np.bincount(CLASSES, np.bincount(np.frombuffer(data, np.uint8), minlength=256), 8) / max(1, len(data))
+    codes = np.frombuffer(data, np.uint8)
+    shares = np.bincount(CLASSES, np.bincount(codes, minlength=256), 8) / max(1, len(data))
+    folded = np.frombuffer(data.lower(), np.uint8).astype(np.uint32)
+    grams = (folded[:-2] << 16 | folded[1:-1] << 8 | folded[2:]) * np.uint32(0x9E3779B1) >> np.uint32(32 - GRAM_BITS)
     words = data.split()
     lines = data.split(b"\n")
     n = max(1, len(words))
-    return [
-        *shares.tolist(),
-        len(data) / n / 10,
-        sum(map(eq, words, words[1:])) / n,
-        (n - len(set(words))) / n,
-        (len(lines) - len(set(lines))) / len(lines),
-        max(map(len, words), default=0) ** 0.5 / 10,
-        np.log1p(len(words)) / 10,
-        1 / n,
-    ]
+    return np.concatenate(
+        [
+            np.sqrt(np.bincount(grams, minlength=1 << GRAM_BITS) / max(1, len(grams))),
+            shares,
+            [
+                len(data) / n / 10,
+                sum(map(eq, words, words[1:])) / n,
+                (n - len(set(words))) / n,
+                (len(lines) - len(set(lines))) / len(lines),
+                max(map(len, words), default=0) ** 0.5 / 10,
+                np.log1p(len(words)) / 10,
+                1 / n,
+            ],
+        ]
+    )
 
 
 def metadata_view(frame: pd.DataFrame) -> np.ndarray:
@@ -66,7 +77,7 @@ class Logistic:
 
     mean: np.ndarray
     scale: np.ndarray
-    weights: np.ndarray
+    weights: np.ndarray | None  # None: nothing learnt, even odds for all
 
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 30) -> Logistic:
@@ -82,6 +93,8 @@ class Logistic:
         return cls(mean, scale, weights)
 
     def log_odds(self, x: np.ndarray) -> np.ndarray:
+        if self.weights is None:
+            return np.zeros(len(x))
         return np.clip((x - self.mean) / self.scale @ self.weights[:-1] + self.weights[-1], -30, 30)
 
 
@@ -98,38 +111,32 @@ class QualityModel:
         return 1 / (1 + np.exp(-self.combined.log_odds(both)))
 
 
-def co_train(
-    views: tuple[np.ndarray, np.ndarray],
-    label: np.ndarray,
-    rounds: int = 5,
-    per_round: int = 200,
-    confidence: float = 0.98,
-) -> QualityModel:
-    """Fit from rows of both views; ``label`` is 1, 0, or -1 where unknown.
+Rows = tuple[np.ndarray, np.ndarray, np.ndarray]
+#: From both classifiers (text, metadata): for each, the unlabelled rows that it is surest of, as views and labels.
+Teacher = Callable[[list[Logistic]], list[Rows]]
 
-    In each round a classifier passes on at most ``per_round`` labels, all with
-    at least ``confidence``. Every fourth labelled row is kept for calibration.
+
+def co_train(text: np.ndarray, metadata: np.ndarray, label: np.ndarray, teach: Teacher, rounds: int = 5) -> QualityModel:
+    """Fit from labelled rows of both views and what the classifiers teach each other.
+
+    Every fourth labelled row is kept for calibration. Without labels of both kinds there is nothing to learn.
     """
-    labelled = np.flatnonzero(label >= 0)
-    if len(np.unique(label[labelled])) < 2:
-        raise ValueError("quality labels of both kinds are needed")
-    kept_back = labelled[3::4] if len(np.unique(label[labelled[3::4]])) == 2 else labelled
-    known = np.setdiff1d(labelled, kept_back) if len(kept_back) < len(labelled) else labelled
-    if len(np.unique(label[known])) < 2:
-        known = labelled
-    taught = [label.astype(float), label.astype(float)]
-    for own in taught:
-        own[np.setdiff1d(labelled, known)] = -1
-    models: list[Logistic] = []
-    for _ in range(rounds + 1):
-        models = [Logistic.fit(x[own >= 0], own[own >= 0]) for x, own in zip(views, taught)]
-        for model, x, other in zip(models, views, taught[::-1]):
-            odds = model.log_odds(x)
-            free = np.flatnonzero((other < 0) & (label < 0) & (abs(odds) >= np.log(confidence / (1 - confidence))))
-            sure = free[np.argsort(-abs(odds[free]), kind="stable")[:per_round]]
-            other[sure] = odds[sure] > 0
-    odds = np.column_stack([model.log_odds(x[kept_back]) for model, x in zip(models, views)])
-    return QualityModel(*models, Logistic.fit(odds, label[kept_back].astype(float)))
+    if len(np.unique(label)) < 2:
+        return QualityModel(*[Logistic(np.zeros(1), np.ones(1), None)] * 3)
+    back = np.arange(len(label)) % 4 == 3
+    if len(np.unique(label[back])) < 2 or len(np.unique(label[~back])) < 2:
+        back = np.ones(len(label), bool)
+    known = ~back if not back.all() else back
+    views = text, metadata
+    taught = [(view[known], label[known]) for view in views]
+    models = [Logistic.fit(*rows) for rows in taught]
+    for _ in range(rounds):
+        for own, lesson in enumerate(teach(models)):
+            x, y = taught[1 - own]
+            taught[1 - own] = np.vstack([x, lesson[1 - own]]), np.concatenate([y, lesson[2]])
+        models = [Logistic.fit(*rows) for rows in taught]
+    odds = np.column_stack([model.log_odds(view[back]) for model, view in zip(models, views)])
+    return QualityModel(*models, Logistic.fit(odds, label[back]))
 
 
 def _views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
@@ -138,40 +145,71 @@ def _views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text, *named)
 
 
+def _arrays(rows: list[Row]) -> tuple[np.ndarray, np.ndarray]:
+    return np.array([r["text"] for r in rows]), np.array([r["metadata"] for r in rows])
+
+
+def _surest(unlabelled: DataFrame, models: list[Logistic], taught: set[tuple[int, int]], per_round: int, confidence: float) -> list[Row]:
+    """Per classifier (``own``), the ``per_round`` documents that it is surest of and has not taught yet."""
+    least = np.log(confidence / (1 - confidence))
+
+    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for own, view in enumerate(("text", "metadata")):
+                odds = models[own].log_odds(np.stack(batch[view])) if len(batch) else np.zeros(0)
+                sure = [i for i in np.flatnonzero(abs(odds) >= least) if (own, batch["doc_id"].iat[i]) not in taught]
+                best = sorted(sure, key=lambda i: (-abs(odds[i]), batch["doc_id"].iat[i]))[:per_round]
+                yield batch.iloc[best].assign(own=own, odds=odds[best])
+
+    found = unlabelled.mapInPandas(look, "doc_id long, text array<float>, metadata array<float>, own int, odds double")
+    ranked = found.selectExpr("*", "row_number() OVER (PARTITION BY own ORDER BY abs(odds) DESC, doc_id) AS place")
+    return sorted(ranked.filter(F.col("place") <= per_round).collect(), key=lambda r: (r["own"], r["place"]))
+
+
 def train_quality(
     docs: DataFrame,
     labels: DataFrame,
     metadata: Sequence[str] = ("lang", "source", "n_chars"),
     max_labelled: int = MAX_LABELLED,
-    max_unlabelled: int = MAX_UNLABELLED,
+    rounds: int = 5,
+    per_round: int = 200,
+    confidence: float = 0.98,
 ) -> QualityModel:
-    """Co-train on at most ``max_labelled`` documents with a ``quality`` of 0 or 1 and ``max_unlabelled`` without.
+    """Co-train on documents with a ``quality`` of 0 or 1 and on all those without.
 
-    Both samples are the same on every run: the smallest hashes of the ids.
+    At most ``max_labelled`` labelled documents are used, the same on every run. In each round a
+    classifier teaches the other at most ``per_round`` documents, out of all that it is sure of
+    with at least ``confidence``. A document with contradicting labels counts as unlabelled. If no
+    labels are left, or of one kind only, all documents get even odds.
     """
-    ids = docs.select(F.col("doc_id").cast("long").alias("id"))
-    known = labels.filter("quality IN (0, 1)").select(
-        F.col("doc_id").cast("long").alias("id"), F.col("quality").cast("int").alias("quality")
-    )
-    in_order = [F.xxhash64("id"), F.col("id")]
-    labelled = known.join(ids, "id", "left_semi").orderBy(*in_order, "quality").limit(max_labelled)
-    others = ids.join(known, "id", "left_anti").orderBy(*in_order).limit(max_unlabelled)
-    sample = labelled.unionByName(others.withColumn("quality", F.lit(-1)))
-    chosen = _views(docs, metadata).join(F.broadcast(sample), F.col("doc_id") == F.col("id")).drop("id")
+    known = labels.filter("quality IN (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    known = known.agg(F.min("quality").cast("int").alias("quality"), F.max("quality").alias("other")).filter("quality = other").drop("other")
     columns = [f"metadata_{i}" for i in range(len(metadata))]
 
     def see(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            view = metadata_view(batch[columns])
-            texts = [text_view(t or "") for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "text": texts, "metadata": list(view)})
-
-    seen = chosen.mapInPandas(see, "doc_id long, quality int, text array<double>, metadata array<double>")
-    rows = sorted((r["doc_id"], r["quality"], r["text"], r["metadata"]) for r in seen.collect())
-    if not rows:
-        raise ValueError("no document has a quality label")
-    views = np.array([r[2] for r in rows]), np.array([r[3] for r in rows])
-    return co_train(views, np.array([r[1] for r in rows]))
+            for start in range(0, len(batch), 1000):
+                part = batch.iloc[start : start + 1000]
+                texts = [text_view(t or "") for t in part["text"]]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "text": texts, "metadata": list(metadata_view(part[columns]))})
+
+    seen = _views(docs, metadata).mapInPandas(see, "doc_id long, text array<float>, metadata array<float>")
+    seen = stored(seen.join(known, "doc_id", "left"), "quality")
+    labelled = seen.filter("quality IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).collect()
+    unlabelled = seen.filter("quality IS NULL AND doc_id IS NOT NULL").drop("quality")
+    taught: set[tuple[int, int]] = set()
+
+    def teach(models: list[Logistic]) -> list[Rows]:
+        rows = _surest(unlabelled, models, taught, per_round, confidence)
+        taught.update((r["own"], r["doc_id"]) for r in rows)
+        lessons = []
+        for own in range(2):
+            mine = [r for r in rows if r["own"] == own]
+            views = _arrays(mine) if mine else [np.zeros((0, len(model.mean))) for model in models]
+            lessons.append((*views, np.array([float(r["odds"] > 0) for r in mine])))
+        return lessons
+
+    return co_train(*_arrays(labelled), np.array([float(r["quality"]) for r in labelled]), teach, rounds)
 
 
 def score_quality(
@@ -183,7 +221,7 @@ def score_quality(
     """Probability that each document is good, and whether it reaches ``threshold``.
 
     Returns ``doc_id, quality_score, accepted``, one row per input row. A text
-    that is null, empty or blank scores 0.
+    that is null, empty or blank scores 0. Where nothing could be learnt, the others score 0.5.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     columns = [f"metadata_{i}" for i in range(len(metadata))]

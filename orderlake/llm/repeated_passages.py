@@ -25,8 +25,8 @@ from orderlake.sources.tables import stored
 GRAM = 24
 #: Bits of the filter that leaves out anchors which occur once; a fuller filter lets more of them through.
 FILTER_BITS = 1 << 28
-#: A text is limited to so many bytes, since a position shares 64 bits with a hash.
-POSITION_BITS = 28
+#: Bytes that a task goes through at a time, and bits for a position among them, which shares 64 with a hash.
+SLICE, POSITION_BITS = 1 << 20, 28
 SPAN = "doc_id long, begin long, end long"
 RUN = "part int, shared binary, rest_sizes binary, rest binary, left_sizes binary, left binary, docs binary, places binary"
 
@@ -84,28 +84,33 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
     return anchor[first], starts[first], starts[last], hashes[anchor[first]]
 
 
-def _slices(batch: pd.DataFrame, size: int = 1 << 20) -> Iterator[tuple[np.ndarray, bytes, np.ndarray]]:
-    """Ids, joined bytes and ends of consecutive texts, about ``size`` bytes at a time."""
-    ids, texts, total = [], [], 0
+def _slices(batch: pd.DataFrame, length: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, bytes, np.ndarray]]:
+    """Ids, places in the document, joined bytes and ends of consecutive stretches of text, about ``size`` bytes at a time.
+
+    A longer text is cut into stretches that overlap by a byte less than a passage, so each passage lies in exactly one.
+    """
+    ids, places, parts, total = [], [], [], 0
     for doc_id, text in zip(batch["doc_id"], batch["text"]):
-        ids.append(doc_id)
-        texts.append(text.encode())
-        total += len(texts[-1])
-        if total >> POSITION_BITS:
-            raise ValueError(f"document {doc_id} is longer than {(1 << POSITION_BITS) - size} bytes")
-        if total >= size:
-            yield np.array(ids), b"".join(texts), np.cumsum([len(t) for t in texts])
-            ids, texts, total = [], [], 0
+        data = text.encode()
+        for place in range(0, max(1, len(data) - length + 1), size):
+            part = data[place : place + size + length - 1]
+            ids.append(doc_id)
+            places.append(place)
+            parts.append(part)
+            total += len(part)
+            if total >= size:
+                yield np.array(ids), np.array(places), b"".join(parts), np.cumsum([len(p) for p in parts])
+                ids, places, parts, total = [], [], [], 0
     if ids:
-        yield np.array(ids), b"".join(texts), np.cumsum([len(t) for t in texts])
+        yield np.array(ids), np.array(places), b"".join(parts), np.cumsum([len(p) for p in parts])
 
 
-def repeated_gram_filter(docs: DataFrame, length: int) -> bytes:
+def repeated_gram_filter(docs: DataFrame, length: int, size: int) -> bytes:
     """A bitmap of ``FILTER_BITS`` by anchor hash: set where an anchor occurs more than once in the corpus."""
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [anchors(np.frombuffer(d, np.uint8), ends, length)[3] for _, d, ends in _slices(batch)]
+            found = [anchors(np.frombuffer(d, np.uint8), ends, length)[3] for _, _, d, ends in _slices(batch, length, size)]
             if found:
                 values, counts = np.unique(np.concatenate(found), return_counts=True)
                 yield pd.DataFrame({"gram": values.view(np.int64), "times": np.minimum(counts, 2)})
@@ -266,28 +271,29 @@ def _spans(docs: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pd.DataFra
     return pd.DataFrame({"doc_id": docs[at], "begin": begins[at], "end": ends})
 
 
-def repeated_spans(docs: DataFrame, length: int = 100, parts: int | None = None) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 100, parts: int | None = None, size: int = SLICE) -> DataFrame:
     """Spans ``doc_id, begin, end`` of bytes in passages of ``length`` bytes that also start earlier.
 
-    Spans may overlap. ``docs`` has ``doc_id`` and ``text`` without nulls.
+    Spans may overlap. ``docs`` has ``doc_id`` and ``text`` without nulls, of any length; a task
+    goes through about ``size`` bytes at a time.
     """
     spark = docs.sparkSession
     parts = parts or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    seen = spark.sparkContext.broadcast(repeated_gram_filter(docs, length))
+    seen = spark.sparkContext.broadcast(repeated_gram_filter(docs, length, size))
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bitmap = np.frombuffer(seen.value, np.uint8)
         for batch in batches:
             first: dict[tuple[bytes, bytes], tuple[int, int, int]] = {}
             copies = []
-            for ids, data, ends in _slices(batch):
+            for ids, places, data, ends in _slices(batch, length, size):
                 at, low, high, grams = anchors(np.frombuffer(data, np.uint8), ends, length)
                 slots = grams & np.uint64(FILTER_BITS - 1)
                 known = (bitmap[(slots >> np.uint64(3)).astype(np.int64)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1
                 keep = np.flatnonzero(known)
                 at, low, high = at[keep], low[keep], high[keep]
                 row = np.searchsorted(ends, at, side="right")
-                begin = np.concatenate(([0], ends))[row]
+                begin = np.concatenate(([0], ends))[row] - places[row]
                 part = ((grams[keep] >> np.uint64(32)) % np.uint64(parts)).tolist()
                 columns = zip(at.tolist(), low.tolist(), high.tolist(), ids[row].tolist(), begin.tolist(), part)
                 for a, lo, hi, doc, zero, p in columns:
@@ -337,7 +343,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, parts: int | None = None)
     return docs.mapInPandas(runs, f"{RUN}, spans binary").groupBy("part").applyInPandas(merge, SPAN)
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 100, size: int = SLICE) -> DataFrame:
     """Every text without the bytes of passages that occurred earlier in the corpus.
 
     A byte goes if any ``length`` consecutive bytes of its document that hold it
@@ -349,7 +355,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     Ids must be unique: rows that share one are cut alike.
     """
     texts = id_and_text(docs)
-    spans = repeated_spans(texts, length).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    spans = repeated_spans(texts, length, size=size).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     spans = stored(spans, "repeated-passages")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -136,7 +136,7 @@ def _aligned(texts: DataFrame, byte_level_path: str, piece_path: str, digests: b
         aligner = _aligner(byte_level_path, piece_path)
         for batch in batches:
             start = 0
-            for n, part in slices(batch["text"]):
+            for n, part in slices(batch["text"], 250_000):
                 counts, groups, (lengths, *pairs) = aligner.align(part)
                 if digests:
                     written = [hashlib.sha256(g).hexdigest() if g else "" for g in groups]

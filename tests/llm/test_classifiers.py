@@ -2,9 +2,11 @@
 
 import itertools
 
+import numpy as np
+
 from orderlake.llm.corpus import read_table
 from orderlake.llm.language_id import document_languages, identify_language, labelled_samples
-from orderlake.llm.quality import score_quality, train_quality
+from orderlake.llm.quality import metadata_view, score_quality, text_view, train_quality
 from orderlake.llm.url_filter import judge_urls, train_url_model
 from orderlake.sources.tables import export_parquet
 
@@ -39,6 +41,13 @@ def test_copies_are_learnt_once(spark):
         assert sorted(sample.split("\n")) == sorted(texts)
 
 
+def test_whole_texts_are_learnt(spark):
+    """Long texts are no part of the sample, unless a language has nothing else."""
+    rows = [("aa", "short one"), ("aa", "x" * 50), ("bb", "y" * 60), ("bb", "z" * 40), (None, "none"), ("cc", None)]
+    samples = labelled_samples(spark.createDataFrame(rows, "lang string, text string"), sample_length=20)
+    assert samples == (("aa", "short one"), ("bb", "z" * 40))
+
+
 def test_urls(spark):
     labelled = [(f"http://{w}{i}.example.com/a{i}", y) for i in range(8) for w, y in (("casino-", 1), ("garden-", 0))]
     model = train_url_model(spark.createDataFrame([*labelled, (None, 1)], "url string, blocked int"))
@@ -100,6 +109,27 @@ def test_quality_held_out(spark, sf01):
     assert sum(r["accepted"] == (r["quality"] == 1) for r in rows) / len(rows) > 0.95
 
 
+def test_each_view_learns(spark, sf01):
+    """Either view alone tells good from bad better than the more frequent label does."""
+    documents, labels = read_table(spark, sf01, "documents"), read_table(spark, sf01, "labels")
+    model = train_quality(documents, labels.filter("doc_id % 4 <> 1"))
+    held_out = documents.join(labels.filter("doc_id % 4 = 1 AND quality IS NOT NULL"), "doc_id").toPandas()
+    text = model.text.log_odds(np.array([text_view(t or "") for t in held_out["text"]]))
+    other = model.metadata.log_odds(metadata_view(held_out[["lang", "source", "n_chars"]]))
+    truth = held_out["quality"] == 1
+    usual = max(truth.mean(), 1 - truth.mean())
+    print("text", ((text > 0) == truth).mean(), "metadata", ((other > 0) == truth).mean(), "usual", usual)
+    assert ((text > 0) == truth).mean() > max(0.9, usual)
+
+
+def test_nothing_to_learn_accepts_all(spark, docs, no_docs, texts):
+    for labels in ([], [(1, 1), (2, 1)], [(1, 0), (1, 1)]):
+        model = train_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+        rows = score_quality(docs, model).collect()
+        assert {r["quality_score"] for r in rows} == {0.0, 0.5} and len(rows) == len(texts)
+    assert train_quality(no_docs, spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, quality int")).text.weights is None
+
+
 def test_quality_of_odd_texts(spark, docs, no_docs, texts):
     labels = spark.createDataFrame([(i, i % 2) for i in range(0, 40, 3)] + [(1, None)], "doc_id long, quality int")
     rows = {r["doc_id"]: r["quality_score"] for r in score_quality(docs, train_quality(docs, labels)).collect()}

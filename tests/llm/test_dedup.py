@@ -102,7 +102,7 @@ def without_repeats(texts, length):
 
 
 def test_repeated_passages(docs, no_docs, texts):
-    for length in (100, 30):
-        rows = remove_repeated_passages(docs, length).collect()
+    for length, size in ((100, 1 << 20), (30, 1 << 20), (30, 700)):  # the last cuts most texts into stretches
+        rows = remove_repeated_passages(docs, length, size).collect()
         assert {r[0]: (*r[1:4], bytes(r[4])) for r in rows} == without_repeats(texts, length)
     assert remove_repeated_passages(no_docs).count() == 0

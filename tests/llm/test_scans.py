@@ -40,6 +40,8 @@ def test_contamination(spark, docs, no_docs, texts):
     for found in (one_pass, many):
         rows = {r["doc_id"]: (r["n_words"], set(r["hits"]), set(r["items"])) for r in found.collect()}
         assert rows == {i: slow_hits(t, items, 10) for i, t in texts.items()}
+    repeated = find_contamination(docs.union(docs), benchmark, words_per_pass=5)
+    assert repeated.count() == 2 * len(texts)
     assert contamination_report(docs, benchmark).filter("contaminated").count() > 2
     assert contamination_report(no_docs, benchmark).count() == 0
     assert contamination_report(docs, benchmark.limit(0)).filter("contaminated").count() == 0
@@ -48,8 +50,11 @@ def test_contamination(spark, docs, no_docs, texts):
 def test_removed_passages(spark):
     benchmark = spark.createDataFrame([(1, "one two three four", 0)], ITEM_SCHEMA)
     rows = [(1, "Été: One, two\nthree  FOUR! End", 7), (2, "one two three", 8), (3, None, 9)]
-    cleaned = remove_passages(spark.createDataFrame(rows, "doc_id long, text string, hits int"), benchmark)
-    assert [tuple(r) for r in cleaned.orderBy("doc_id").collect()] == [(1, "Été: ! End", 7), rows[1], rows[2]]
+    table = spark.createDataFrame(rows, "doc_id long, text string, found int")
+    for more in ([], [(2, "end", 0), (3, "été", 0)]):
+        items = benchmark.union(spark.createDataFrame(more, ITEM_SCHEMA))
+        cleaned = remove_passages(table, items, words_per_pass=4).orderBy("doc_id").collect()
+        assert [tuple(r) for r in cleaned] == [(1, "Été: " if more else "Été: ! End", 7), rows[1], rows[2]]
 
 
 def test_license_notices(spark, docs, no_docs):
