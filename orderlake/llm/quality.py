@@ -195,7 +195,9 @@ def train_quality(
 
     seen = _views(docs, metadata).mapInPandas(see, "doc_id long, text array<float>, metadata array<float>")
     seen = stored(seen.join(known, "doc_id", "left"), "quality")
-    labelled = seen.filter("quality IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).collect()
+    # Only ids are ranked, since every task sends its own first ones.
+    first = seen.filter("quality IS NOT NULL").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    labelled = sorted(seen.join(F.broadcast(first), "doc_id", "left_semi").collect(), key=lambda r: r["doc_id"])
     unlabelled = seen.filter("quality IS NULL AND doc_id IS NOT NULL").drop("quality")
     taught: set[tuple[int, int]] = set()
 
