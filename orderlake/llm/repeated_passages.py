@@ -7,6 +7,9 @@ and sends them front-coded (each without the prefix it shares with the one
 before); the runs of a part are merged by a loser tree that never compares a
 known common prefix again. The merged suffixes' common prefixes, with those of
 the text before the anchors, tell which passages are equal.
+
+An anchor so common that its surroundings might not fit in one task is left out of the
+sort. Its passages are compared by their digests, which Spark spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +29,8 @@ from orderlake.sources.tables import stored
 GRAM = 24
 #: Bits of the filter that leaves out anchors which occur once; a fuller filter lets more of them through.
 FILTER_BITS = 1 << 28
+#: Occurrences of an anchor from which on its passages are spread over all tasks.
+HOT = 100_000
 #: Bytes that a task goes through at a time, and bits for a position among them, which shares 64 with a hash.
 SLICE, POSITION_BITS = 1 << 20, 28
 SPAN = "doc_id long, begin long, end long"
@@ -105,29 +111,67 @@ def _slices(batch: pd.DataFrame, length: int, size: int) -> Iterator[tuple[np.nd
         yield np.array(ids), np.array(places), b"".join(parts), np.cumsum([len(p) for p in parts])
 
 
-def repeated_gram_filter(docs: DataFrame, length: int, size: int) -> bytes:
-    """A bitmap of ``FILTER_BITS`` by anchor hash: set where an anchor occurs more than once in the corpus."""
+def slots_of(grams: np.ndarray) -> np.ndarray:
+    """The places of anchor hashes in the filter."""
+    return (grams & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+
+
+def repeated_gram_filter(docs: DataFrame, length: int, size: int, hot: int) -> tuple[bytes, np.ndarray]:
+    """A bitmap of ``FILTER_BITS`` by anchor hash, set where an anchor occurs more than once in the corpus.
+
+    Also the slots of anchors that occur ``hot`` times or more; at most one anchor in ``hot`` has one.
+    """
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [anchors(np.frombuffer(d, np.uint8), ends, length)[3] for _, _, d, ends in _slices(batch, length, size)]
             if found:
                 values, counts = np.unique(np.concatenate(found), return_counts=True)
-                yield pd.DataFrame({"gram": values.view(np.int64), "times": np.minimum(counts, 2)})
+                yield pd.DataFrame({"gram": values.view(np.int64), "times": counts})
 
     counted = docs.mapInPandas(grams, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
     slot = F.col("gram").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1  # bitmaps count from 1
     rows = (
         counted.filter("times > 1")
-        .select(slot.alias("slot"))
+        .select(slot.alias("slot"), "times")
         .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+        .agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"),
+            F.collect_set(F.when(F.col("times") >= hot, F.col("slot") - 1)).alias("hot"),
+        )
     )
-    bitmap = bytearray(FILTER_BITS // 8)
+    bitmap, common = bytearray(FILTER_BITS // 8), []
     for row in rows.toLocalIterator():
         size = len(row["bits"])
         bitmap[(row["bucket"] - 1) * size : row["bucket"] * size] = row["bits"]
-    return bytes(bitmap)
+        common += row["hot"]
+    return bytes(bitmap), np.array(sorted(common), np.int64)
+
+
+def common_anchor_spans(docs: DataFrame, common: np.ndarray, length: int, size: int) -> DataFrame:
+    """Spans of the passages at ``common`` anchors that also start earlier, one for each passage.
+
+    Passages are equal if their 128-bit digests are. Only digests and places are shuffled, and the
+    first place of each is found within the tasks before that.
+    """
+    slots = docs.sparkSession.sparkContext.broadcast(common)
+
+    def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for ids, places, data, ends in _slices(batch, length, size):
+                _, low, high, grams = anchors(np.frombuffer(data, np.uint8), ends, length)
+                keep = np.isin(slots_of(grams), slots.value)
+                low, count = low[keep], (high - low + 1)[keep]
+                at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+                row = np.searchsorted(ends, at, side="right")
+                begin = at - np.concatenate(([0], ends))[row] + places[row]
+                digests = [xxhash.xxh3_128_digest(data[a : a + length]) for a in at.tolist()]
+                yield pd.DataFrame({"passage": digests, "doc_id": ids[row], "begin": begin})
+
+    found = stored(docs.mapInPandas(passages, "passage binary, doc_id long, begin long"), "repeated-passages")
+    first = found.groupBy("passage").agg(F.min(F.struct("doc_id", "begin")).alias("first"))
+    later = found.join(first, "passage").filter(F.struct("doc_id", "begin") > F.col("first"))
+    return later.select("doc_id", "begin", (F.col("begin") + length).alias("end"))
 
 
 def common_prefixes(strings: list[bytes]) -> np.ndarray:
@@ -271,26 +315,29 @@ def _spans(docs: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pd.DataFra
     return pd.DataFrame({"doc_id": docs[at], "begin": begins[at], "end": ends})
 
 
-def repeated_spans(docs: DataFrame, length: int = 100, parts: int | None = None, size: int = SLICE) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, length: int = 100, parts: int | None = None, size: int = SLICE, hot: int = HOT
+) -> DataFrame:
     """Spans ``doc_id, begin, end`` of bytes in passages of ``length`` bytes that also start earlier.
 
     Spans may overlap. ``docs`` has ``doc_id`` and ``text`` without nulls, of any length; a task
-    goes through about ``size`` bytes at a time.
+    goes through about ``size`` bytes at a time. Anchors that occur ``hot`` times are not sorted in one task.
     """
     spark = docs.sparkSession
     parts = parts or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    seen = spark.sparkContext.broadcast(repeated_gram_filter(docs, length, size))
+    bits, common = repeated_gram_filter(docs, length, size, hot)
+    seen = spark.sparkContext.broadcast((bits, common))
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bitmap = np.frombuffer(seen.value, np.uint8)
+        bitmap, left_out = np.frombuffer(seen.value[0], np.uint8), seen.value[1]
         for batch in batches:
             first: dict[tuple[bytes, bytes], tuple[int, int, int]] = {}
             copies = []
             for ids, places, data, ends in _slices(batch, length, size):
                 at, low, high, grams = anchors(np.frombuffer(data, np.uint8), ends, length)
-                slots = grams & np.uint64(FILTER_BITS - 1)
-                known = (bitmap[(slots >> np.uint64(3)).astype(np.int64)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1
-                keep = np.flatnonzero(known)
+                slots = slots_of(grams)
+                known = (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1
+                keep = np.flatnonzero(known & ~np.isin(slots, left_out))
                 at, low, high = at[keep], low[keep], high[keep]
                 row = np.searchsorted(ends, at, side="right")
                 begin = np.concatenate(([0], ends))[row] - places[row]
@@ -340,10 +387,11 @@ def repeated_spans(docs: DataFrame, length: int = 100, parts: int | None = None,
             found.append(_spans(doc[by_age][row], at - high, at - low + length))
         return pd.concat(found)
 
-    return docs.mapInPandas(runs, f"{RUN}, spans binary").groupBy("part").applyInPandas(merge, SPAN)
+    spans = docs.mapInPandas(runs, f"{RUN}, spans binary").groupBy("part").applyInPandas(merge, SPAN)
+    return spans.union(common_anchor_spans(docs, common, length, size)) if len(common) else spans
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 100, size: int = SLICE) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 100, size: int = SLICE, hot: int = HOT) -> DataFrame:
     """Every text without the bytes of passages that occurred earlier in the corpus.
 
     A byte goes if any ``length`` consecutive bytes of its document that hold it
@@ -355,7 +403,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, size: int = SLI
     Ids must be unique: rows that share one are cut alike.
     """
     texts = id_and_text(docs)
-    spans = repeated_spans(texts, length, size=size).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    spans = repeated_spans(texts, length, size=size, hot=hot).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     spans = stored(spans, "repeated-passages")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

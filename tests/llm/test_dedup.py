@@ -106,3 +106,21 @@ def test_repeated_passages(docs, no_docs, texts):
         rows = remove_repeated_passages(docs, length, size).collect()
         assert {r[0]: (*r[1:4], bytes(r[4])) for r in rows} == without_repeats(texts, length)
     assert remove_repeated_passages(no_docs).count() == 0
+
+
+def test_one_phrase_in_a_third_of_the_documents(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 9)))
+    phrase = "this very common phrase stands in a third of all documents "
+    texts = {}
+    for i in range(240):
+        around = [" ".join(word() for _ in range(rng.randint(0, 30))) + " " for _ in range(2)]
+        texts[i] = around[0] + (phrase if i % 3 == 0 else "") + around[1]
+        if i % 30 == 15:  # a copy of some surroundings, and of the phrase twice in a document
+            texts[i] = texts[i - 15][-90:] + texts[i - 15]
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    expected = without_repeats(texts, 70)
+    assert sum(removed for _, removed, _, _ in expected.values()) > 500
+    for hot in (2, 20, 10**6):
+        rows = remove_repeated_passages(docs, 70, hot=hot).collect()
+        assert {r[0]: (*r[1:4], bytes(r[4])) for r in rows} == expected
