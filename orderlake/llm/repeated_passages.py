@@ -151,8 +151,8 @@ def repeated_gram_filter(docs: DataFrame, length: int, size: int, hot: int) -> t
 def common_anchor_spans(docs: DataFrame, common: np.ndarray, length: int, size: int) -> DataFrame:
     """Spans of the passages at ``common`` anchors that also start earlier, one for each passage.
 
-    Passages are equal if their 128-bit digests are. Only digests and places are shuffled, and the
-    first place of each is found within the tasks before that.
+    Passages are equal if their 128-bit digests are. Only digests and places are shuffled, and of the
+    equal ones among ``size`` bytes only the first: the others are known to be repeated.
     """
     slots = docs.sparkSession.sparkContext.broadcast(common)
 
@@ -166,12 +166,15 @@ def common_anchor_spans(docs: DataFrame, common: np.ndarray, length: int, size:
                 row = np.searchsorted(ends, at, side="right")
                 begin = at - np.concatenate(([0], ends))[row] + places[row]
                 digests = [xxhash.xxh3_128_digest(data[a : a + length]) for a in at.tolist()]
-                yield pd.DataFrame({"passage": digests, "doc_id": ids[row], "begin": begin})
-
-    found = stored(docs.mapInPandas(passages, "passage binary, doc_id long, begin long"), "repeated-passages")
-    first = found.groupBy("passage").agg(F.min(F.struct("doc_id", "begin")).alias("first"))
-    later = found.join(first, "passage").filter(F.struct("doc_id", "begin") > F.col("first"))
-    return later.select("doc_id", "begin", (F.col("begin") + length).alias("end"))
+                rows = pd.DataFrame({"passage": digests, "doc_id": ids[row], "begin": begin}).sort_values(["doc_id", "begin"])
+                rows["known"] = rows.duplicated("passage")
+                yield rows
+
+    found = stored(docs.mapInPandas(passages, "passage binary, doc_id long, begin long, known boolean"), "repeated-passages")
+    ahead = found.filter("NOT known")
+    first = ahead.groupBy("passage").agg(F.min(F.struct("doc_id", "begin")).alias("first"))
+    later = ahead.join(first, "passage").filter(F.struct("doc_id", "begin") > F.col("first")).select(found.columns)
+    return found.filter("known").union(later).select("doc_id", "begin", (F.col("begin") + length).alias("end"))
 
 
 def common_prefixes(strings: list[bytes]) -> np.ndarray:
