@@ -1,9 +1,11 @@
 """Benchmark windows against brute force; planted license notices."""
 
+import random
 import re
+from itertools import combinations
 
 from orderlake.llm.decontamination import contamination_report, find_contamination, remove_passages
-from orderlake.llm.license_scan import LicenseIndex, TEMPLATES, scan_licenses
+from orderlake.llm.license_scan import LicenseIndex, TEMPLATES, align, scan_licenses
 from orderlake.llm.license_texts import full_texts
 
 ITEM_SCHEMA = "item_id long, text string, doc_id int"
@@ -96,3 +98,23 @@ def test_related_licenses_are_told_apart():
     assert {text: names(f"Some words before. {text} And after.") for text in notices} == {t: [n] for t, n in notices.items()}
     for name, text in full_texts():
         assert names(f"Copyright by nobody.\n{text}") == [name]
+
+
+def most_in_order(template, words):
+    """Every choice of template words, longest first, looked for in the same order."""
+    for n in range(len(template), 0, -1):
+        for chosen in combinations(template, n):
+            rest = iter(words)
+            if all(w in rest for w in chosen):
+                return n
+    return 0
+
+
+def test_alignment_against_every_choice_of_words():
+    rng = random.Random(11)
+    for _ in range(300):
+        template, words = (rng.choices(range(1, 5), k=rng.randint(0, 8)) for _ in range(2))
+        found, first, last = align(template, words, 0)
+        assert found == most_in_order(template, words)
+        if found:
+            assert most_in_order(template, words[first : last + 1]) == found
