@@ -10,6 +10,7 @@ import pytest
 from orderlake.plans import recommendations
 from orderlake.plans.staged import staged, staged_all
 from orderlake.schemas import CATEGORIES
+from orderlake.sources.tables import stored
 
 
 def by_customer(df):
@@ -48,6 +49,24 @@ def test_tastes_are_learnt_where_there_are_any(spark):
         assert own > 0.95 if keen else own < 0.5
 
 
+def test_choosing_moves_no_candidates(spark, monkeypatch):
+    """Made-up purchases: a customer's row is enough to choose from, and joining all to the whole ranking gives the same."""
+    rng = random.Random(5)
+    products = [(f"p{i:02}", CATEGORIES[i % 3], i % 7 > 0) for i in range(60)]
+    catalogue = spark.createDataFrame(products, "product_id string, category string, is_active boolean")
+    rows = [(f"c{c:02}", f"p{min(rng.randrange(60), rng.randrange(60)) // (1 + c % 2):02}") for c in range(40) for _ in range(c)]
+    bought = spark.createDataFrame(rows, "customer_id string, product_id string")
+    customers = spark.createDataFrame([(f"c{c:02}",) for c in range(45)], "customer_id string")
+    people = stored(recommendations.with_leanings(recommendations.shoppers(customers, catalogue, bought)), "tests")
+    ranked = stored(recommendations.ranking(catalogue, people), "tests")
+    listed = recommendations.best_listed(people, ranked, 5)
+    assert "Exchange" not in listed._jdf.queryExecution().executedPlan().toString()
+    expected = by_customer(recommendations.best_ranked(people, ranked, 5))
+    assert len(expected) == 45 and by_customer(listed) == expected
+    monkeypatch.setattr(recommendations, "LISTED", 4)
+    assert by_customer(recommendations.recommend(customers, catalogue, bought, 5)) == expected
+
+
 def test_later_purchases(spark, sf01):
     """Of what is bought in the next 90 days, nearly as much is recommended as by the most popular products, or more."""
     as_of, until = "2023-11-01 00:00:00", "2024-01-30 00:00:00"
