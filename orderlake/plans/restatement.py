@@ -14,22 +14,35 @@ from orderlake.functions.money import cents
 from orderlake.plans.marts import build_mart_sales_daily
 from orderlake.plans.refresh import RAW_NAMESPACE, build_models, model_table, store_raw
 from orderlake.sources.extracts import read_extracts
+from orderlake.sources.tables import stored
 
 PREFIX = "RESTATED_"
 
+# Where a row of a file scan stands: its file, as a digest of the path, and its number there.
+PLACE = ["xxhash64(_metadata.file_path) AS _file", "_metadata.row_index AS _row"]
+
 
 def current_rows(extract: DataFrame) -> DataFrame:
     """The last row of each key (the first column) of a file scan, whose rows stand in arrival order.
 
-    All rows of a key must be in one file. Spark keeps one row per key and task
-    before it shuffles, so a key with very many rows is no burden.
+    All rows of a key must be in one file. Only the places of superseded rows are looked for and
+    left out, so that the rows themselves stay where they are read unless very many are superseded.
     """
-    newest_first = Window.partitionBy(extract.columns[0]).orderBy(F.desc("_row"))
+    left_out = stored(superseded(extract), "restatement")
+    return extract.selectExpr("*", *PLACE).join(left_out, ["_file", "_row"], "left_anti").select(*extract.columns)
+
+
+def superseded(extract: DataFrame) -> DataFrame:
+    """The places (``PLACE``) of all rows but the last of each key; 64-bit digests first tell which keys may repeat."""
+    key = extract.columns[0]
+    keys = extract.selectExpr(f"`{key}` AS key", f"xxhash64(`{key}`) AS digest", *PLACE)
+    repeated = stored(keys.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"), "restatement")
+    newest_first = Window.partitionBy("key").orderBy(F.desc("_row"))
     return (
-        extract.select("*", F.col("_metadata.row_index").alias("_row"))
-        .withColumn("_age", F.row_number().over(newest_first))
-        .where("_age = 1")
-        .select(*extract.columns)
+        keys.join(repeated, "digest", "left_semi")
+        .withColumn("age", F.row_number().over(newest_first))
+        .where("age > 1")
+        .select("_file", "_row")
     )
 
 

@@ -4,6 +4,7 @@ Each write goes to a new folder inside the table's own, and only then does the
 catalog point at it. Readers that began earlier keep their files, so builds,
 loads and kept results never break each other. Old versions stay until the
 storage's own expiry rule removes them.
+Tables are compressed with zstd, which halves long random keys; Spark's default hardly shrinks them.
 Row counts come from ``DataFrame.observe`` during the write, not from a
 second scan.
 """
@@ -57,7 +58,7 @@ def write_table(
     version = uuid.uuid4().hex
     counted = Observation(f"rows_{ns}_{table}_{version}")
     path = f"{location}/{table.lower()}/{version}"
-    df.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    df.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(path, compression="zstd")
     if spark.catalog.tableExists(qualified) and spark.table(qualified).schema == spark.read.parquet(path).schema:
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
     else:

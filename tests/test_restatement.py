@@ -37,6 +37,16 @@ def test_last_row_of_each_key_stays(spark):
     assert sorted(spark_rows(rows)) == [("A", "other"), ("a", "new"), ("b", "only")]
 
 
+def test_rows_stay_where_they_are_read(spark):
+    """Made-up files with a repeated key each: only the places of superseded rows are exchanged, not the rows."""
+    folder = tempfile.mkdtemp(prefix="orderlake-places-")
+    for name, keys in {"a": ["k1", "k2", "k1", None, None], "b": ["k3", "k4", "k5", "k4", "k4"]}.items():
+        pd.DataFrame({"order_id": keys, "n": range(5)}).to_parquet(f"{folder}/{name}.parquet")
+    rows = restatement.current_rows(spark.read.parquet(folder))
+    assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert set(spark_rows(rows)) == {("k2", 1), ("k1", 2), (None, 4), ("k3", 0), ("k5", 2), ("k4", 4)} and rows.count() == 6
+
+
 def test_months_of_one_side_only(spark):
     schema = "date timestamp_ntz, currency string, total_orders bigint, total_revenue double"
     day = pd.Timestamp("2023-02-03").to_pydatetime()
